@@ -26,6 +26,16 @@ FACT_COLUMNS = [
 ]
 
 
+DETAIL_EXTRA = [
+    "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state",
+    "product_id", "product_category_name", "product_category_name_english", "product_weight_g",
+    "product_length_cm", "product_height_cm", "product_width_cm",
+    "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state",
+    "order_status", "purchase_ts", "approved_ts", "carrier_ts", "delivered_ts", "estimated_ts",
+    "payment_type", "payment_sequential", "keyed_review_score",
+]
+
+
 def with_surrogate_key(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     """Prepend ``name``: MD5 hex of the columns as text joined by '-'."""
     return df.select(md5_key(*cols).alias(name), *df.columns)
@@ -132,19 +142,44 @@ def dim_geolocation(stg_geolocation: DataFrame) -> DataFrame:
 def order_payment_rollup(stg_payments: DataFrame) -> DataFrame:
     """Per order: total paid, largest installment count and the key of the
     lowest-sequence payment."""
-    return stg_payments.groupBy("order_id").agg(
-        F.sum("payment_value").alias("total_payment_value"),
-        F.max("payment_installments").alias("max_payment_installments"),
-        F.min(F.struct(F.col("payment_sequential"), md5_key("order_id", "payment_sequential").alias("sk")))
-        .getField("sk")
-        .alias("payment_sk"),
+    first = F.min(
+        F.struct(
+            F.col("payment_sequential").alias("seq"),
+            md5_key("order_id", "payment_sequential").alias("sk"),
+            F.col("payment_type").alias("ptype"),
+        )
+    )
+    return (
+        stg_payments.groupBy("order_id")
+        .agg(
+            F.sum("payment_value").alias("total_payment_value"),
+            F.max("payment_installments").alias("max_payment_installments"),
+            first.alias("_first"),
+        )
+        .select(
+            "order_id",
+            "total_payment_value",
+            "max_payment_installments",
+            F.col("_first.sk").alias("payment_sk"),
+            F.col("_first.seq").alias("payment_sequential"),
+            F.col("_first.ptype").alias("payment_type"),
+        )
     )
 
 
 def order_review_rollup(stg_reviews: DataFrame) -> DataFrame:
-    """Per order: highest score and, independently, the largest review key."""
-    return stg_reviews.groupBy("order_id").agg(
-        F.max("review_score").alias("review_score"), F.max(md5_key("review_id")).alias("review_sk")
+    """Per order: highest score and, independently, the largest review key
+    (with that review's own score, which the marts show)."""
+    top = F.max(F.struct(md5_key("review_id").alias("sk"), F.col("review_score").alias("score")))
+    return (
+        stg_reviews.groupBy("order_id")
+        .agg(F.max("review_score").alias("review_score"), top.alias("_top"))
+        .select(
+            "order_id",
+            "review_score",
+            F.col("_top.sk").alias("review_sk"),
+            F.col("_top.score").alias("keyed_review_score"),
+        )
     )
 
 
@@ -184,7 +219,14 @@ def fact_order_items_detail(
     and otherwise keeps a sort-merge join, splitting skewed partitions.
     """
     orders = stg_orders.where(F.col("purchase_ts").isNotNull()).select(
-        "order_id", "customer_id", "purchase_ts"
+        "order_id",
+        "customer_id",
+        "purchase_ts",
+        "order_status",
+        "approved_ts",
+        "carrier_ts",
+        "delivered_ts",
+        "estimated_ts",
     )
     items = (
         stg_items.select("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
@@ -194,9 +236,20 @@ def fact_order_items_detail(
         .join(order_payment_rollup(stg_payments), on="order_id", how="left")
         .join(order_review_rollup(stg_reviews), on="order_id", how="left")
     )
-    cust = dim_customer_df.select("customer_sk", "customer_id", "customer_zip_code_prefix")
-    prod = dim_product_df.select("product_sk", "product_id")
-    sell = dim_seller_df.select("seller_sk", "seller_id", "seller_zip_code_prefix")
+    cust = dim_customer_df.select(
+        "customer_sk", "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
+    )
+    prod = dim_product_df.select(
+        "product_sk",
+        "product_id",
+        "product_category_name",
+        "product_category_name_english",
+        "product_weight_g",
+        "product_length_cm",
+        "product_height_cm",
+        "product_width_cm",
+    )
+    sell = dim_seller_df.select("seller_sk", "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
     geo_c = dim_geo.select(
         F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
         F.col("geolocation_sk").alias("customer_geography_sk"),
@@ -232,11 +285,9 @@ def fact_order_items_detail(
         "payment_value",
         F.col("max_payment_installments").alias("payment_installments"),
         "review_score",
-        # Natural keys and the purchase time, for layers built in the same run.
-        "customer_id",
-        "product_id",
-        "seller_id",
-        "purchase_ts",
+        # Attributes the marts read, carried from the joins above so the
+        # marts need no second round of dimension joins.
+        *DETAIL_EXTRA,
         F.to_date("purchase_ts").alias("order_date"),
     )
 
