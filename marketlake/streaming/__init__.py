@@ -1,0 +1 @@
+"""Streaming and incremental maintenance of staged orders and the fact."""
