@@ -1,10 +1,428 @@
-"""Independent DuckDB SQL stating what some queries return.
+"""Independent DuckDB SQL stating what the fully specified queries return.
 
-Each entry reads the raw tables as DuckDB views under their own names and
-computes the query's result from scratch, so tests can compare it with the
-Spark job on any folder of raw exports.
+Each statement reads the raw tables as views under their own names and
+computes the result from scratch with window ranking and CASE, the way a
+SQL analyst would, so tests can compare it with the Spark job. Staging
+choices follow the same preference order as the jobs; where the order
+leaves rows tied, the remaining columns decide, largest or smallest as the
+job's aggregate does.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+STATES26 = "'AC','AL','AM','AP','BA','CE','DF','ES','GO','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO'"
+STATES27 = "'AC','AL','AM','AP','BA','CE','DF','ES','GO','MA','MG','MS','MT','PA','PB','PE','PI','PR','RJ','RN','RO','RR','RS','SC','SE','SP','TO'"
+STATUSES = "'delivered','shipped','processing','canceled','created','approved','invoiced','unavailable'"
+AS_OF = "TIMESTAMP '2018-11-01 00:00:00'"
+
+
+def parse_ts(c: str) -> str:
+    """Real YYYY-MM-DD date with an optional valid time, else NULL."""
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}}( \\d{{2}}:\\d{{2}}:\\d{{2}})?') "
+        f"THEN coalesce(try_strptime({c}, '%Y-%m-%d %H:%M:%S'), try_strptime({c}, '%Y-%m-%d')) END)"
+    )
+
+
+def flag(pred: str) -> str:
+    return f"coalesce({pred}, false)"
+
+
+STG_CUSTOMERS = f"""
+stg_customers AS (
+  SELECT customer_id, customer_unique_id,
+    substr(lpad(CAST(customer_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) AS customer_zip_code_prefix,
+    customer_city, customer_state,
+    {flag("customer_zip_code_prefix < 1 OR customer_zip_code_prefix > 99999")} AS zip_invalid_range,
+    {flag("trim(customer_city, ' ') = ''")} AS city_is_empty,
+    {flag(f"customer_state NOT IN ({STATES26})")} AS state_invalid,
+    n > 1 AS had_duplicates
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY customer_id) AS n,
+      row_number() OVER (PARTITION BY customer_id ORDER BY customer_unique_id IS NULL,
+        customer_unique_id NULLS FIRST, customer_zip_code_prefix NULLS FIRST, customer_city NULLS FIRST,
+        customer_state NULLS FIRST) AS rn
+    FROM customers) WHERE rn = 1)"""
+
+STG_ORDERS = f"""
+stg_orders AS (
+  SELECT order_id, customer_id, order_status,
+    {parse_ts("order_purchase_timestamp")} AS purchase_ts,
+    {parse_ts("order_approved_at")} AS approved_ts,
+    {parse_ts("order_delivered_carrier_date")} AS carrier_ts,
+    {parse_ts("order_delivered_customer_date")} AS delivered_ts,
+    {parse_ts("order_estimated_delivery_date")} AS estimated_ts,
+    order_purchase_timestamp IS NOT NULL AND {parse_ts("order_purchase_timestamp")} IS NULL AS invalid_purchase_timestamp,
+    {flag(f"order_status NOT IN ({STATUSES})")} AS invalid_order_status,
+    {flag(parse_ts("order_approved_at") + " < " + parse_ts("order_purchase_timestamp"))} AS approval_before_purchase,
+    {flag(parse_ts("order_delivered_carrier_date") + " < " + parse_ts("order_approved_at"))} AS carrier_before_approval,
+    {flag(parse_ts("order_delivered_customer_date") + " < " + parse_ts("order_delivered_carrier_date"))} AS delivery_before_carrier,
+    {flag(parse_ts("order_delivered_customer_date") + " > " + parse_ts("order_estimated_delivery_date"))} AS delivered_after_estimated,
+    n > 1 AS had_duplicates,
+    order_delivered_customer_date
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY order_id) AS n,
+      row_number() OVER (PARTITION BY order_id ORDER BY order_purchase_timestamp IS NOT NULL DESC,
+        order_purchase_timestamp DESC NULLS LAST, order_approved_at IS NOT NULL DESC, order_approved_at DESC NULLS LAST,
+        customer_id DESC NULLS LAST, order_status DESC NULLS LAST, order_delivered_carrier_date DESC NULLS LAST,
+        order_delivered_customer_date DESC NULLS LAST, order_estimated_delivery_date DESC NULLS LAST) AS rn
+    FROM order_headers) WHERE rn = 1)"""
+
+STG_ORDER_ITEMS = f"""
+stg_order_items AS (
+  SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+    {flag("trim(product_id, ' ') = ''")} AS product_id_is_empty,
+    {flag("shipping_limit_date < TIMESTAMPTZ '2016-01-01 00:00:00+00'")} AS shipping_limit_too_old,
+    {flag("shipping_limit_date > TIMESTAMPTZ '2018-11-01 00:00:00+00'")} AS shipping_limit_is_future,
+    {flag("price < 0")} AS price_is_negative, {flag("price = 0")} AS price_is_zero,
+    {flag("price > 10000")} AS price_suspiciously_high, {flag("freight_value < 0")} AS freight_is_negative,
+    {flag("freight_value > 1000")} AS freight_suspiciously_high, n > 1 AS had_duplicates
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY order_id, order_item_id) AS n,
+      row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY shipping_limit_date IS NULL,
+        shipping_limit_date DESC NULLS LAST, product_id NULLS FIRST, seller_id NULLS FIRST, price NULLS FIRST,
+        freight_value NULLS FIRST) AS rn
+    FROM order_items) WHERE rn = 1)"""
+
+STG_ORDER_PAYMENTS = f"""
+stg_order_payments AS (
+  SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value,
+    {flag("payment_value < 0")} AS negative_payment_value, {flag("payment_installments < 1")} AS invalid_installments,
+    n > 1 AS had_duplicates
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY order_id, payment_sequential) AS n,
+      row_number() OVER (PARTITION BY order_id, payment_sequential ORDER BY payment_value IS NULL,
+        payment_value DESC NULLS LAST, payment_type NULLS FIRST, payment_installments NULLS FIRST) AS rn
+    FROM order_payments) WHERE rn = 1)"""
+
+STG_ORDER_REVIEWS = f"""
+stg_order_reviews AS (
+  SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+    {parse_ts("review_creation_date")} AS created_ts, {parse_ts("review_answer_timestamp")} AS answered_ts,
+    review_creation_date IS NOT NULL AND {parse_ts("review_creation_date")} IS NULL AS invalid_creation_date,
+    {flag("review_score < 1 OR review_score > 5")} AS score_out_of_range,
+    {flag(parse_ts("review_answer_timestamp") + " < " + parse_ts("review_creation_date"))} AS answer_before_creation,
+    {flag("length(review_comment_title) > 200")} AS title_too_long,
+    {flag("length(review_comment_message) > 1000")} AS message_too_long,
+    n > 1 AS had_duplicates, review_creation_date, review_answer_timestamp
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY review_id) AS n,
+      row_number() OVER (PARTITION BY review_id ORDER BY review_creation_date IS NOT NULL DESC,
+        review_creation_date DESC NULLS LAST, review_answer_timestamp IS NOT NULL DESC,
+        review_answer_timestamp DESC NULLS LAST, order_id DESC NULLS LAST, review_score DESC NULLS LAST,
+        review_comment_title DESC NULLS LAST, review_comment_message DESC NULLS LAST) AS rn
+    FROM order_reviews) WHERE rn = 1)"""
+
+STG_PRODUCTS = f"""
+stg_products AS (
+  SELECT product_id, coalesce(product_category_name, 'unknown') AS product_category_name,
+    coalesce(product_name_lenght, -1) AS product_name_length,
+    coalesce(product_description_lenght, -1) AS product_description_length,
+    coalesce(product_photos_qty, 0) AS product_photos_qty,
+    product_weight_g, product_length_cm, product_height_cm, product_width_cm,
+    product_category_name IS NULL AS category_is_missing,
+    {flag("trim(product_category_name, ' ') = ''")} AS category_is_empty,
+    {flag("product_weight_g = 0")} AS weight_is_zero, {flag("product_weight_g > 50000")} AS weight_too_high,
+    {flag("product_name_lenght > 500")} AS name_too_long, {flag("product_photos_qty > 50")} AS photos_too_many,
+    n > 1 AS had_duplicates
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS n,
+      row_number() OVER (PARTITION BY product_id ORDER BY product_category_name IS NULL, product_weight_g IS NULL,
+        product_weight_g DESC NULLS LAST, product_category_name NULLS FIRST, product_name_lenght NULLS FIRST,
+        product_description_lenght NULLS FIRST, product_photos_qty NULLS FIRST, product_length_cm NULLS FIRST,
+        product_height_cm NULLS FIRST, product_width_cm NULLS FIRST) AS rn
+    FROM products) WHERE rn = 1)"""
+
+STG_SELLERS = f"""
+stg_sellers AS (
+  SELECT seller_id, substr(lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) AS seller_zip_code_prefix,
+    seller_city, seller_state,
+    {flag("seller_zip_code_prefix < 1 OR seller_zip_code_prefix > 99999")} AS zip_invalid_range,
+    {flag("trim(seller_city, ' ') = ''")} AS city_is_empty,
+    {flag(f"seller_state NOT IN ({STATES26})")} AS state_invalid, n > 1 AS had_duplicates
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY seller_id) AS n,
+      row_number() OVER (PARTITION BY seller_id ORDER BY seller_city IS NULL, seller_state IS NULL,
+        seller_city NULLS FIRST, seller_state NULLS FIRST, seller_zip_code_prefix NULLS FIRST) AS rn
+    FROM sellers) WHERE rn = 1)"""
+
+STG_CATEGORY_TRANSLATION = """
+stg_category_translation AS (
+  SELECT product_category_name, product_category_name_english, is_manually_added, n > 1 AS had_duplicates,
+    coalesce(length(product_category_name) > 100, false) AS name_too_long,
+    coalesce(length(product_category_name_english) > 100, false) AS english_too_long,
+    product_category_name_english IS NULL AS english_is_missing
+  FROM (
+    SELECT *, count(*) OVER (PARTITION BY product_category_name) AS n,
+      row_number() OVER (PARTITION BY product_category_name ORDER BY product_category_name_english IS NULL,
+        is_manually_added DESC, length(product_category_name_english) DESC NULLS LAST,
+        product_category_name_english NULLS FIRST) AS rn
+    FROM (
+      SELECT product_category_name, product_category_name_english, false AS is_manually_added
+      FROM product_category_name_translation
+      UNION ALL
+      SELECT * FROM (VALUES
+        ('portateis_cozinha_e_preparadores_de_alimentos', 'portable_kitchen_and_food_preparators', true),
+        ('pc_gamer', 'pc_gamer', true)) m(product_category_name, product_category_name_english, is_manually_added)
+      WHERE m.product_category_name NOT IN (
+        SELECT product_category_name FROM product_category_name_translation WHERE product_category_name IS NOT NULL)
+    )) WHERE rn = 1)"""
+
+
+def with_ctes(*ctes: str, body: str) -> str:
+    return "WITH " + ",".join(ctes) + "\n" + body
+
+
+STAGING = [STG_CUSTOMERS, STG_ORDERS, STG_ORDER_ITEMS, STG_ORDER_PAYMENTS, STG_ORDER_REVIEWS, STG_PRODUCTS, STG_SELLERS,
+           STG_CATEGORY_TRANSLATION]
+
+# The fact without geography keys (those need the staged geolocation).
+FACT_CORE = """
+fact_core AS (
+  SELECT i.order_id, i.order_item_id, i.price, i.freight_value, i.shipping_limit_date,
+    o.customer_id, i.product_id, i.seller_id, o.purchase_ts, CAST(o.purchase_ts AS DATE) AS order_date,
+    o.order_status, c.customer_unique_id, c.customer_state, c.customer_city,
+    p.product_category_name,
+    coalesce(t.product_category_name_english, p.product_category_name) AS product_category_name_english,
+    s.seller_state,
+    CASE WHEN tot.total > 0 AND pay.total_paid IS NOT NULL
+         THEN round((i.price + i.freight_value) / tot.total * pay.total_paid, 2)
+         ELSE i.price + i.freight_value END AS payment_value,
+    pay.max_inst AS payment_installments, pay.first_sk AS payment_sk, pay.first_type AS payment_type,
+    rv.max_score AS review_score, rv.top_sk AS review_sk, rv.top_score AS keyed_review_score
+  FROM stg_order_items i
+  JOIN stg_orders o ON o.order_id = i.order_id AND o.purchase_ts IS NOT NULL
+  JOIN stg_customers c ON c.customer_id = o.customer_id
+  JOIN stg_products p ON p.product_id = i.product_id
+  JOIN stg_sellers s ON s.seller_id = i.seller_id
+  LEFT JOIN stg_category_translation t ON t.product_category_name = p.product_category_name
+  LEFT JOIN (SELECT order_id, sum(price + freight_value) AS total FROM stg_order_items GROUP BY 1) tot
+    ON tot.order_id = i.order_id
+  LEFT JOIN (SELECT order_id, sum(payment_value) AS total_paid, max(payment_installments) AS max_inst,
+               arg_min(md5(order_id || '-' || coalesce(CAST(payment_sequential AS VARCHAR), '_dbt_utils_surrogate_key_null_')),
+                       coalesce(payment_sequential, -9223372036854775808)) AS first_sk,
+               arg_min_null(payment_type, coalesce(payment_sequential, -9223372036854775808)) AS first_type
+             FROM stg_order_payments GROUP BY 1) pay ON pay.order_id = i.order_id
+  LEFT JOIN (SELECT order_id, max(review_score) AS max_score, max(md5(review_id)) AS top_sk,
+               arg_max_null(review_score, md5(review_id)) AS top_score
+             FROM stg_order_reviews GROUP BY 1) rv ON rv.order_id = i.order_id)"""
+
+SALES = """
+sales AS (
+  SELECT * FROM fact_core
+  WHERE payment_sk IS NOT NULL AND order_date BETWEEN DATE '2016-01-01' AND DATE '2025-12-31')"""
+
+
+def _stg(name: str, cols: str) -> str:
+    return with_ctes(*STAGING, body=f"SELECT {cols} FROM {name}")
+
+
+ORACLE_SQL: dict[str, str] = {
+    "stg_customers": _stg("stg_customers", "*"),
+    "stg_orders": _stg("stg_orders", "* EXCLUDE (order_delivered_customer_date)"),
+    "stg_order_items": _stg("stg_order_items", "*"),
+    "stg_order_payments": _stg("stg_order_payments", "*"),
+    "stg_order_reviews": _stg("stg_order_reviews", "* EXCLUDE (review_creation_date, review_answer_timestamp)"),
+    "stg_products": _stg("stg_products", "*"),
+    "stg_sellers": _stg("stg_sellers", "*"),
+    "stg_category_translation": _stg("stg_category_translation", "*"),
+    "dim_customer": _stg(
+        "stg_customers",
+        "md5(coalesce(customer_id, '_dbt_utils_surrogate_key_null_')) AS customer_sk, customer_id, customer_unique_id, "
+        "customer_zip_code_prefix, customer_city, customer_state",
+    ),
+    "dim_seller": _stg(
+        "stg_sellers",
+        "md5(coalesce(seller_id, '_dbt_utils_surrogate_key_null_')) AS seller_sk, seller_id, seller_zip_code_prefix, "
+        "seller_city, seller_state",
+    ),
+    "dim_orders": _stg(
+        "stg_orders",
+        "md5(coalesce(order_id, '_dbt_utils_surrogate_key_null_')) AS order_sk, order_id, order_status, "
+        "purchase_ts AS order_purchase_timestamp, approved_ts AS order_approved_at, carrier_ts AS order_delivered_carrier_date, "
+        "delivered_ts AS order_delivered_customer_date, estimated_ts AS order_estimated_delivery_date",
+    ),
+    "dim_payment": _stg(
+        "stg_order_payments",
+        "md5(coalesce(order_id, '_dbt_utils_surrogate_key_null_') || '-' || coalesce(CAST(payment_sequential AS VARCHAR), "
+        "'_dbt_utils_surrogate_key_null_')) AS payment_sk, order_id, payment_sequential, payment_type",
+    ),
+    "dim_order_reviews": _stg(
+        "stg_order_reviews",
+        "md5(coalesce(review_id, '_dbt_utils_surrogate_key_null_')) AS review_sk, review_id, order_id, review_score, "
+        "review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp",
+    ),
+    "dim_product": with_ctes(*STAGING, body="""
+SELECT md5(coalesce(p.product_id, '_dbt_utils_surrogate_key_null_')) AS product_sk, p.product_id, p.product_category_name,
+  coalesce(t.product_category_name_english, p.product_category_name) AS product_category_name_english,
+  product_name_length, product_description_length, product_photos_qty, product_weight_g, product_length_cm,
+  product_height_cm, product_width_cm
+FROM stg_products p LEFT JOIN stg_category_translation t ON t.product_category_name = p.product_category_name"""),
+    "dim_date": """
+SELECT CAST(strftime(d, '%Y%m%d') AS BIGINT) AS date_sk, CAST(d AS DATE) AS date_value, year(d) AS year,
+  quarter(d) AS quarter, month(d) AS month, day(d) AS day_of_month, dayofweek(d) + 1 AS day_of_week,
+  dayofweek(d) IN (0, 6) AS is_weekend
+FROM generate_series(DATE '2016-01-01', DATE '2025-12-31', INTERVAL 1 DAY) g(d)""",
+    "order_fulfillment_stages": _stg("stg_orders", """order_id, order_status,
+  CASE WHEN purchase_ts IS NOT NULL AND approved_ts IS NOT NULL THEN CAST(trunc(epoch(approved_ts - purchase_ts) / 3600) AS BIGINT) END AS approval_time_hours,
+  CASE WHEN approved_ts IS NOT NULL AND carrier_ts IS NOT NULL THEN CAST(trunc(epoch(carrier_ts - approved_ts) / 86400) AS BIGINT) END AS carrier_pickup_days,
+  CASE WHEN carrier_ts IS NOT NULL AND delivered_ts IS NOT NULL THEN CAST(trunc(epoch(delivered_ts - carrier_ts) / 86400) AS BIGINT) END AS delivery_days,
+  CASE WHEN purchase_ts IS NOT NULL AND delivered_ts IS NOT NULL THEN CAST(trunc(epoch(delivered_ts - purchase_ts) / 86400) AS BIGINT) END AS total_fulfillment_days,
+  CASE WHEN order_status = 'delivered' AND delivered_ts IS NOT NULL AND estimated_ts IS NOT NULL THEN
+         CASE WHEN trunc(epoch(delivered_ts - estimated_ts) / 86400) <= -2 THEN 'early_delivery'
+              WHEN trunc(epoch(delivered_ts - estimated_ts) / 86400) <= 1 THEN 'on_time_delivery'
+              WHEN trunc(epoch(delivered_ts - estimated_ts) / 86400) <= 7 THEN 'slightly_late'
+              WHEN trunc(epoch(delivered_ts - estimated_ts) / 86400) <= 14 THEN 'late_delivery'
+              ELSE 'very_late_delivery' END
+       WHEN order_status = 'delivered' THEN 'delivered_no_estimate'
+       WHEN order_status = 'shipped' THEN 'in_transit'
+       WHEN order_status = 'canceled' THEN 'canceled'
+       ELSE 'processing' END AS delivery_performance,
+  CASE WHEN approved_ts IS NULL THEN 'pending_approval' WHEN carrier_ts IS NULL THEN 'approved_not_shipped'
+       WHEN delivered_ts IS NULL THEN 'shipped_not_delivered' ELSE 'completed' END AS fulfillment_stage"""),
+    "delivery_speed_tiers": _stg("stg_orders", """order_id,
+  date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) AS actual_delivery_days,
+  date_diff('day', CAST(purchase_ts AS DATE), CAST(estimated_ts AS DATE)) AS estimated_delivery_days,
+  date_diff('day', CAST(purchase_ts AS DATE), CAST(carrier_ts AS DATE)) AS processing_days,
+  date_diff('day', CAST(carrier_ts AS DATE), CAST(delivered_ts AS DATE)) AS shipping_days,
+  date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) AS delivery_vs_estimate_days,
+  CASE WHEN delivered_ts IS NULL OR purchase_ts IS NULL THEN 'unknown'
+       WHEN date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) <= 7 THEN 'excellent'
+       WHEN date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) <= 14 THEN 'good'
+       WHEN date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) <= 21 THEN 'average'
+       WHEN date_diff('day', CAST(purchase_ts AS DATE), CAST(delivered_ts AS DATE)) <= 30 THEN 'poor'
+       ELSE 'very_poor' END AS delivery_speed_tier,
+  CASE WHEN delivered_ts IS NULL OR estimated_ts IS NULL THEN 'no_estimate'
+       WHEN date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) <= -3 THEN 'early_delivery'
+       WHEN date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) <= 0 THEN 'on_time_delivery'
+       WHEN date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) <= 3 THEN 'slightly_late'
+       WHEN date_diff('day', CAST(estimated_ts AS DATE), CAST(delivered_ts AS DATE)) <= 7 THEN 'late_delivery'
+       ELSE 'very_late' END AS delivery_accuracy_tier"""),
+    "clean_by_flags": with_ctes(*STAGING, body=f"""
+SELECT i.order_id, i.order_item_id,
+  CASE WHEN c.customer_state IS NULL OR coalesce(c.state_invalid, false) THEN 'Unknown' ELSE c.customer_state END AS customer_state_clean,
+  CAST(CASE WHEN i.price < 0 THEN NULL WHEN i.price = 0 AND i.freight_value > 0 THEN i.freight_value * 0.1
+       WHEN i.price > 10000 THEN NULL ELSE i.price END AS DOUBLE) AS price_clean,
+  CASE WHEN o.purchase_ts > {AS_OF} THEN NULL ELSE o.purchase_ts END AS purchase_ts_final,
+  CASE WHEN coalesce(o.delivered_after_estimated, false) THEN 'Late Delivery'
+       WHEN o.order_status = 'delivered' AND o.order_delivered_customer_date IS NOT NULL THEN 'On Time'
+       WHEN coalesce(o.approval_before_purchase, false) THEN 'Data Error' ELSE 'Processing' END AS delivery_label
+FROM stg_order_items i LEFT JOIN stg_orders o ON o.order_id = i.order_id
+LEFT JOIN stg_customers c ON c.customer_id = o.customer_id"""),
+    "customer_value_segments": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT *,
+  round(total_spent / total_orders * (total_orders / days_as_customer * 365) *
+    CASE WHEN avg_review_score >= 4 THEN 2.5 WHEN avg_review_score >= 3 THEN 1.8 WHEN avg_review_score >= 2 THEN 1.2 ELSE 1.0 END, 2)
+    AS predicted_annual_clv,
+  CASE WHEN total_orders >= 5 AND total_spent >= 500 THEN 'champion'
+       WHEN total_orders >= 3 AND total_spent >= 300 THEN 'loyal_customer'
+       WHEN total_orders >= 2 AND total_spent >= 150 THEN 'potential_loyalist'
+       WHEN total_orders = 1 AND total_spent >= 100 THEN 'new_customer_high_value'
+       WHEN total_orders = 1 THEN 'new_customer_low_value'
+       WHEN days_since_last_order > 365 THEN 'hibernating' WHEN days_since_last_order > 180 THEN 'at_risk'
+       ELSE 'needs_attention' END AS customer_segment,
+  CASE WHEN days_since_last_order > 365 THEN 'high_churn_risk' WHEN days_since_last_order > 180 THEN 'medium_churn_risk'
+       WHEN days_since_last_order > 90 THEN 'low_churn_risk' ELSE 'active' END AS churn_risk_level
+FROM (
+  SELECT customer_unique_id, count(DISTINCT order_id) AS total_orders, sum(price) AS total_spent,
+    min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+    date_diff('day', min(order_date), max(order_date)) + 1 AS days_as_customer,
+    date_diff('day', max(order_date), DATE '2018-11-01') AS days_since_last_order,
+    avg(coalesce(keyed_review_score, 0)) AS avg_review_score
+  FROM sales GROUP BY customer_unique_id)"""),
+    "seller_performance_tiers": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT *,
+  CASE WHEN total_revenue >= 10000 AND avg_review_score >= 4.5 THEN 'top_performer'
+       WHEN total_revenue >= 5000 AND avg_review_score >= 4 THEN 'high_performer'
+       WHEN total_revenue >= 2000 AND avg_review_score >= 3.5 THEN 'good_performer'
+       WHEN total_revenue >= 500 AND avg_review_score >= 3 THEN 'average_performer'
+       WHEN avg_review_score < 3 AND total_orders >= 10 THEN 'underperformer' ELSE 'new_seller' END AS performance_tier,
+  CASE WHEN days_since_last_sale <= 7 THEN 'highly_active' WHEN days_since_last_sale <= 30 THEN 'active'
+       WHEN days_since_last_sale <= 90 THEN 'moderately_active' WHEN days_since_last_sale <= 180 THEN 'low_activity'
+       ELSE 'inactive' END AS activity_level,
+  CASE WHEN days_since_last_sale <= 30 AND total_orders >= 10 THEN 'growing'
+       WHEN days_since_last_sale <= 60 AND total_orders >= 5 THEN 'stable'
+       WHEN days_since_last_sale <= 90 THEN 'declining' ELSE 'at_risk' END AS growth_trend
+FROM (
+  SELECT seller_id, count(DISTINCT order_id) AS total_orders, sum(price) AS total_revenue,
+    count(DISTINCT customer_id) AS unique_customers, avg(coalesce(keyed_review_score, 0)) AS avg_review_score,
+    min(order_date) AS first_sale_date, max(order_date) AS last_sale_date,
+    date_diff('day', min(order_date), max(order_date)) + 1 AS days_active,
+    date_diff('day', max(order_date), DATE '2018-11-01') AS days_since_last_sale
+  FROM sales GROUP BY seller_id)"""),
+    "order_frequency": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT orders_per_customer, count(*) AS customers,
+  round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS percentage
+FROM (SELECT customer_unique_id, count(DISTINCT order_id) AS orders_per_customer FROM sales GROUP BY 1)
+GROUP BY 1"""),
+    "multi_state_customers": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT customer_unique_id, count(DISTINCT customer_state) AS states_count,
+  array_to_string(list_sort(list_distinct(list(customer_state))), ',') AS states_list,
+  sum(price) AS total_spent, count(DISTINCT order_id) AS orders
+FROM sales GROUP BY 1 HAVING count(DISTINCT customer_state) > 1"""),
+    "revenue_by_segment": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT product_category_name_english AS segment_value, count(*) AS items, count(DISTINCT order_id) AS orders,
+  sum(price) AS revenue, sum(payment_value) AS allocated_payment
+FROM sales WHERE customer_state = 'SP' GROUP BY 1"""),
+    "revenue_trend": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT a.year_month, a.customer_state, a.revenue, a.orders, a.customers,
+  round(a.revenue / sum(a.revenue) OVER (PARTITION BY a.year_month) * 100, 2) AS revenue_share_pct,
+  round((a.revenue - p.revenue) / nullif(p.revenue, 0) * 100, 2) AS growth_pct
+FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, customer_state, sum(price) AS revenue,
+        count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers
+      FROM sales GROUP BY 1, 2) a
+LEFT JOIN (SELECT strftime(order_date + INTERVAL 1 MONTH, '%Y-%m') AS next_month, customer_state, sum(price) AS revenue
+           FROM (SELECT date_trunc('month', order_date) AS order_date, customer_state, price FROM sales) GROUP BY 1, 2) p
+  ON p.next_month = a.year_month AND p.customer_state IS NOT DISTINCT FROM a.customer_state"""),
+    "customer_cohorts": with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT strftime(cohort, '%Y-%m') AS cohort_month, months_since, count(*) AS active_customers, cohort_size,
+  round(count(*) * 100.0 / cohort_size, 2) AS retention_pct
+FROM (
+  SELECT DISTINCT a.person, a.m, f.cohort, date_diff('month', f.cohort, a.m) AS months_since, s.cohort_size
+  FROM (SELECT DISTINCT coalesce(customer_unique_id, '<none>') AS person, date_trunc('month', order_date) AS m FROM sales) a
+  JOIN (SELECT coalesce(customer_unique_id, '<none>') AS person, min(date_trunc('month', order_date)) AS cohort
+        FROM sales GROUP BY 1) f USING (person)
+  JOIN (SELECT cohort, count(*) AS cohort_size FROM (
+          SELECT coalesce(customer_unique_id, '<none>') AS person, min(date_trunc('month', order_date)) AS cohort
+          FROM sales GROUP BY 1) GROUP BY 1) s USING (cohort))
+GROUP BY cohort, months_since, cohort_size"""),
+    "all_time_summary": with_ctes(*STAGING, FACT_CORE, body="""
+SELECT n AS total_sales_transactions, o AS total_unique_orders, c AS total_unique_customers, p AS total_unique_products,
+  st AS total_states_served, ci AS total_cities_served, round(rev, 2) AS total_revenue, round(pay, 2) AS total_payments_received,
+  round(fr, 2) AS total_freight_charges, round(avgp, 2) AS avg_item_price, d0 AS business_start_date, d1 AS business_end_date,
+  date_diff('day', d0, d1) AS total_business_days, year(d1) - year(d0) + 1 AS total_business_years,
+  round(CASE WHEN c > 0 THEN n / c ELSE 0 END, 2) AS avg_transactions_per_customer,
+  round(CASE WHEN o > 0 THEN n / o ELSE 0 END, 2) AS avg_items_per_order,
+  round(CASE WHEN c > 0 THEN rev / c ELSE 0 END, 2) AS revenue_per_customer,
+  round(CASE WHEN o > 0 THEN rev / o ELSE 0 END, 2) AS revenue_per_order,
+  round(CASE WHEN date_diff('day', d0, d1) > 0 THEN n / date_diff('day', d0, d1) ELSE 0 END, 2) AS avg_sales_per_day,
+  round(CASE WHEN date_diff('day', d0, d1) > 0 THEN rev / date_diff('day', d0, d1) ELSE 0 END, 2) AS avg_revenue_per_day
+FROM (SELECT count(*) AS n, count(DISTINCT order_id) AS o, count(DISTINCT customer_id) AS c,
+        count(DISTINCT product_id) AS p, count(DISTINCT customer_state) AS st, count(DISTINCT customer_city) AS ci,
+        sum(price) AS rev, sum(payment_value) AS pay, sum(freight_value) AS fr, avg(price) AS avgp,
+        min(order_date) AS d0, max(order_date) AS d1
+      FROM fact_core WHERE order_date BETWEEN DATE '2016-01-01' AND DATE '2025-12-31')"""),
+    "order_summary": with_ctes(*STAGING, FACT_CORE, body="""
+SELECT count(*) AS total_unique_orders, count(DISTINCT customer_id) AS total_unique_customers,
+  round(sum(r), 2) AS total_revenue_spent, round(sum(p), 2) AS total_payments_allocated,
+  round(sum(f), 2) AS total_freight_spent, CAST(sum(n) AS BIGINT) AS total_items_purchased,
+  round(avg(r), 2) AS average_order_value, round(min(r), 2) AS minimum_order_value, round(max(r), 2) AS maximum_order_value,
+  count(DISTINCT customer_state) AS states_with_orders, count(DISTINCT customer_city) AS cities_with_orders,
+  round(CASE WHEN count(DISTINCT customer_id) > 0 THEN sum(r) / count(DISTINCT customer_id) ELSE 0 END, 2) AS revenue_per_customer,
+  round(CASE WHEN count(*) > 0 THEN sum(r) / count(*) ELSE 0 END, 2) AS revenue_per_order,
+  round(CASE WHEN count(DISTINCT customer_id) > 0 THEN count(*) / count(DISTINCT customer_id) ELSE 0 END, 2) AS orders_per_customer
+FROM (SELECT order_id, any_value(customer_id) AS customer_id, any_value(customer_state) AS customer_state,
+        any_value(customer_city) AS customer_city, sum(price) AS r, sum(payment_value) AS p, sum(freight_value) AS f,
+        count(*) AS n FROM fact_core GROUP BY order_id)"""),
+}
+
+
+def register_views(con, root: str, names=None) -> None:
+    """Expose the raw Parquet tables of ``root`` to a DuckDB connection."""
+    import os
+
+    from marketlake.sources.schemas import RAW_TABLES
+
+    for name in names or RAW_TABLES:
+        path = os.path.join(root, f"{name}.parquet")
+        con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

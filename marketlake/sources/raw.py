@@ -60,9 +60,43 @@ def _compatible(got, want) -> bool:
     return False
 
 
+class RawTables(dict):
+    """The nine raw tables by name, each scanned (and schema-checked) on
+    first use only, so a job touching two tables does not open nine."""
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        super().__init__()
+        self.spark, self.root, self.fmt = spark, root, fmt
+
+    def __missing__(self, name: str) -> DataFrame:
+        if name not in RAW_SCHEMAS:
+            raise KeyError(name)
+        df = load_source(self.spark, self.root, name, self.fmt)
+        self[name] = df
+        return df
+
+    def __contains__(self, name) -> bool:
+        return name in RAW_SCHEMAS
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
+
+    def keys(self):
+        return list(RAW_TABLES)
+
+    def items(self):
+        return [(name, self[name]) for name in RAW_TABLES]
+
+    def values(self):
+        return [self[name] for name in RAW_TABLES]
+
+
 def load_raw_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """All nine raw tables by name."""
-    return {name: load_source(spark, root, name, fmt) for name in RAW_TABLES}
+    """All nine raw tables by name (scanned lazily, on first access)."""
+    return RawTables(spark, root, fmt)
 
 
 def register_raw_views(tables: dict[str, DataFrame]) -> None:
