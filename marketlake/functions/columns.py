@@ -77,6 +77,13 @@ def date_key(c) -> Column:
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("long")
 
 
+def money_sum(c) -> Column:
+    """Exact sum of money held as DOUBLE: summed as a decimal, so the total
+    does not depend on partitioning or row order (equal totals stay equal
+    and thresholds and ranks are stable), then returned as DOUBLE."""
+    return F.sum(col(c).cast("decimal(38,6)")).cast("double")
+
+
 def round2(c, scale: int = 2) -> Column:
     """Round halves away from zero (on the value's shortest decimal form)."""
     return F.round(col(c), scale)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import rules as R
 from marketlake.functions.columns import (
+    money_sum,
     bool01,
     date_lit,
     pct,
@@ -136,7 +137,7 @@ def item_context(df: DataFrame) -> DataFrame:
             {
                 "item_sequence_in_order": F.row_number().over(in_order).cast("long"),
                 "total_items_in_order": F.count(F.lit(1)).over(whole_order),
-                "total_order_value": F.sum("item_price").over(whole_order),
+                "total_order_value": F.sum(F.col("item_price").cast("decimal(38,6)")).over(whole_order).cast("double"),
                 "customer_order_sequence": F.row_number().over(per_record).cast("long"),
             }
         )
@@ -220,9 +221,9 @@ def customer_aggregates(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
         F.min("customer_state").alias("customer_state"),
         F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
         F.countDistinct("order_id").alias("total_orders"),
-        F.sum("item_price").alias("total_spent"),
-        F.sum("freight_cost").alias("total_freight_paid"),
-        F.sum("allocated_payment").alias("total_payments_made"),
+        money_sum("item_price").alias("total_spent"),
+        money_sum("freight_cost").alias("total_freight_paid"),
+        money_sum("allocated_payment").alias("total_payments_made"),
         first.alias("first_order_date"),
         last.alias("last_order_date"),
         F.countDistinct("product_category_english").alias("categories_purchased"),
@@ -319,9 +320,9 @@ def seller_aggregates(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
     agg = revenue.groupBy("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix").agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_items_sold"),
-        F.sum("item_price").alias("total_revenue"),
-        F.sum("freight_cost").alias("total_freight_revenue"),
-        F.sum("allocated_payment").alias("total_payment_received"),
+        money_sum("item_price").alias("total_revenue"),
+        money_sum("freight_cost").alias("total_freight_revenue"),
+        money_sum("allocated_payment").alias("total_payment_received"),
         F.countDistinct("customer_id").alias("unique_customers"),
         F.countDistinct("customer_state").alias("states_served"),
         F.countDistinct("customer_city").alias("cities_served"),
@@ -505,9 +506,9 @@ def city_aggregates(revenue: DataFrame) -> DataFrame:
         F.countDistinct("seller_id").alias("total_sellers"),
         F.countDistinct("product_id").alias("total_products_sold"),
         F.countDistinct("product_category_english").alias("total_categories_sold"),
-        F.sum("item_price").alias("total_revenue"),
-        F.sum("freight_cost").alias("total_freight_revenue"),
-        F.sum("allocated_payment").alias("total_payment_received"),
+        money_sum("item_price").alias("total_revenue"),
+        money_sum("freight_cost").alias("total_freight_revenue"),
+        money_sum("allocated_payment").alias("total_payment_received"),
         F.avg("item_price").alias("avg_item_price"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
@@ -539,9 +540,9 @@ def state_aggregates(cities: DataFrame) -> DataFrame:
         s("total_products_sold").alias("total_products_sold"),
         F.max("total_categories_sold").alias("total_categories_available"),
         F.countDistinct("customer_city").alias("total_cities"),
-        s("total_revenue").alias("total_revenue"),
-        s("total_freight_revenue").alias("total_freight_revenue"),
-        s("total_payment_received").alias("total_payment_received"),
+        money_sum("total_revenue").alias("total_revenue"),
+        money_sum("total_freight_revenue").alias("total_freight_revenue"),
+        money_sum("total_payment_received").alias("total_payment_received"),
         F.avg("avg_item_price").alias("avg_item_price"),
         F.min("first_order_date").alias("first_order_date"),
         F.max("last_order_date").alias("last_order_date"),
@@ -637,9 +638,9 @@ def order_aggregates(fact_rows: DataFrame) -> DataFrame:
         F.countDistinct("seller_id").alias("total_sellers"),
         F.countDistinct("product_id").alias("total_products"),
         F.countDistinct("product_category_name_english").alias("total_categories"),
-        F.sum("price").alias("total_item_value"),
-        F.sum("freight_value").alias("total_freight_value"),
-        F.sum("payment_value").alias("total_payment_value"),
+        money_sum("price").alias("total_item_value"),
+        money_sum("freight_value").alias("total_freight_value"),
+        money_sum("payment_value").alias("total_payment_value"),
         F.avg("price").alias("avg_item_price"),
         F.max("price").alias("max_item_price"),
         F.min("price").alias("min_item_price"),

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import date_lit, first_match, pct, ratio, ratio_or_zero, round2
+from marketlake.functions.columns import date_lit, first_match, money_sum, pct, ratio, ratio_or_zero, round2
 from marketlake.operators.marts import calendar_filter
 
 
@@ -30,9 +30,9 @@ def top_products(fact_detail: DataFrame, k: int = 10) -> DataFrame:
         F.first("product_category_name").alias("category_portuguese"),
         F.first("product_category_name_english").alias("category_english"),
         F.count(F.lit(1)).alias("total_units_sold"),
-        F.sum("price").alias("_revenue"),
-        F.sum("payment_value").alias("_payment"),
-        F.sum("freight_value").alias("_freight"),
+        money_sum("price").alias("_revenue"),
+        money_sum("payment_value").alias("_payment"),
+        money_sum("freight_value").alias("_freight"),
         F.countDistinct("order_id").alias("distinct_orders"),
         F.avg("price").alias("_avg_price"),
         F.min("price").alias("_min_price"),
@@ -64,17 +64,17 @@ def order_summary(fact_detail: DataFrame) -> DataFrame:
         F.first("customer_id").alias("customer_id"),
         F.first("customer_state").alias("customer_state"),
         F.first("customer_city").alias("customer_city"),
-        F.sum("price").alias("order_revenue"),
-        F.sum("payment_value").alias("order_payment"),
-        F.sum("freight_value").alias("order_freight"),
+        money_sum("price").alias("order_revenue"),
+        money_sum("payment_value").alias("order_payment"),
+        money_sum("freight_value").alias("order_freight"),
         F.count(F.lit(1)).alias("order_items"),
     )
     one = per_order.agg(
         F.count(F.lit(1)).alias("total_unique_orders"),
         F.countDistinct("customer_id").alias("total_unique_customers"),
-        F.sum("order_revenue").alias("_revenue"),
-        F.sum("order_payment").alias("_payment"),
-        F.sum("order_freight").alias("_freight"),
+        money_sum("order_revenue").alias("_revenue"),
+        money_sum("order_payment").alias("_payment"),
+        money_sum("order_freight").alias("_freight"),
         F.sum("order_items").alias("total_items_purchased"),
         F.avg("order_revenue").alias("_avg"),
         F.min("order_revenue").alias("_min"),
@@ -106,9 +106,9 @@ def state_rankings(fact_detail: DataFrame) -> DataFrame:
     agg = rows.groupBy(F.col("customer_state").alias("state_code")).agg(
         F.countDistinct("order_id").alias("total_orders"),
         F.count(F.lit(1)).alias("total_order_items"),
-        F.sum("price").alias("_revenue"),
-        F.sum("payment_value").alias("_payments"),
-        F.sum("freight_value").alias("_freight"),
+        money_sum("price").alias("_revenue"),
+        money_sum("payment_value").alias("_payments"),
+        money_sum("freight_value").alias("_freight"),
         F.countDistinct("customer_id").alias("unique_customers"),
         F.countDistinct("customer_city").alias("cities_in_state"),
         F.avg("price").alias("_avg_price"),
@@ -147,9 +147,9 @@ def all_time_summary(fact_detail: DataFrame) -> DataFrame:
         F.countDistinct("product_id").alias("total_unique_products"),
         F.countDistinct("customer_state").alias("total_states_served"),
         F.countDistinct("customer_city").alias("total_cities_served"),
-        F.sum("price").alias("_revenue"),
-        F.sum("payment_value").alias("_payments"),
-        F.sum("freight_value").alias("_freight"),
+        money_sum("price").alias("_revenue"),
+        money_sum("payment_value").alias("_payments"),
+        money_sum("freight_value").alias("_freight"),
         F.avg("price").alias("_avg_price"),
         F.min("order_date").alias("business_start_date"),
         F.max("order_date").alias("business_end_date"),
@@ -185,9 +185,9 @@ def _sales_figures():
         F.count(F.lit(1)).alias("units"),
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("customers"),
-        round2(F.sum("price")).alias("revenue"),
-        round2(F.sum("payment_value")).alias("payments"),
-        round2(F.sum("freight_value")).alias("freight"),
+        round2(money_sum("price")).alias("revenue"),
+        round2(money_sum("payment_value")).alias("payments"),
+        round2(money_sum("freight_value")).alias("freight"),
     ]
 
 
@@ -219,8 +219,8 @@ def top_products_in_state(fact_detail: DataFrame, state: str = "SP", year: int =
         F.first("product_category_name_english").alias("category_english"),
         F.count(F.lit(1)).alias("units"),
         F.countDistinct("order_id").alias("orders"),
-        round2(F.sum("price")).alias("revenue"),
-        round2(F.sum("payment_value")).alias("payments"),
+        round2(money_sum("price")).alias("revenue"),
+        round2(money_sum("payment_value")).alias("payments"),
         round2(F.avg("price")).alias("avg_price"),
         F.countDistinct("customer_city").alias("cities_reached"),
     )
@@ -252,8 +252,8 @@ def top_products_in_city(
         F.first("product_category_name_english").alias("category_english"),
         F.count(F.lit(1)).alias("units"),
         F.countDistinct("order_id").alias("orders"),
-        round2(F.sum("price")).alias("revenue"),
-        round2(F.sum("payment_value")).alias("payments"),
+        round2(money_sum("price")).alias("revenue"),
+        round2(money_sum("payment_value")).alias("payments"),
     )
     ranked = number_top_k(agg, [F.desc("units"), F.asc("product_id")], k, "product_rank")
     return ranked.select("product_rank", "product_id", "category_english", "units", "orders", "revenue", "payments")
@@ -277,7 +277,7 @@ def multi_state_customers(sales: DataFrame) -> DataFrame:
     agg = sales.groupBy("customer_unique_id").agg(
         F.countDistinct("customer_state").alias("states_count"),
         F.array_join(F.array_sort(F.collect_set("customer_state")), ",").alias("states_list"),
-        F.sum("price").alias("total_spent"),
+        money_sum("price").alias("total_spent"),
         F.countDistinct("order_id").alias("orders"),
     )
     return agg.where(F.col("states_count") > 1).select(
@@ -375,8 +375,8 @@ def revenue_by_segment(sales: DataFrame, state: str = "SP", label: str = "produc
     return rows.groupBy(F.col(source).alias("segment_value")).agg(
         F.count(F.lit(1)).alias("items"),
         F.countDistinct("order_id").alias("orders"),
-        F.sum("price").alias("revenue"),
-        F.sum("payment_value").alias("allocated_payment"),
+        money_sum("price").alias("revenue"),
+        money_sum("payment_value").alias("allocated_payment"),
     )
 
 
@@ -388,11 +388,11 @@ def revenue_trend(sales: DataFrame) -> DataFrame:
     state's share of the month and growth over the previous calendar month."""
     month = F.date_format("order_date", "yyyy-MM")
     agg = sales.groupBy(month.alias("year_month"), "customer_state").agg(
-        F.sum("price").alias("revenue"),
+        money_sum("price").alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_unique_id").alias("customers"),
     )
-    totals = agg.groupBy(F.col("year_month").alias("_m")).agg(F.sum("revenue").alias("_month_revenue"))
+    totals = agg.groupBy(F.col("year_month").alias("_m")).agg(money_sum("revenue").alias("_month_revenue"))
     prev = agg.select(
         F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM").alias("_next"),
         F.col("customer_state").alias("_state"),
@@ -489,7 +489,7 @@ def product_mart(sales: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
     from marketlake.operators.ranking import rank_within_groups
 
     agg = sales.groupBy("product_id").agg(
-        F.first("product_category_name_english").alias("category_en"), F.sum("price").alias("total_revenue")
+        F.first("product_category_name_english").alias("category_en"), money_sum("price").alias("total_revenue")
     )
     rev = F.col("total_revenue")
     seg = first_match([(rev >= c, name) for c, name in zip(cutoffs, PRODUCT_SEGMENTS)], "underperforming_product")
@@ -507,7 +507,7 @@ def revenue_forecast(sales: DataFrame, horizon: int = 6, as_of: _dt.datetime | N
     rough band.
     """
     month = F.trunc("order_date", "month")
-    monthly = sales.groupBy(month.alias("month")).agg(F.sum("price").alias("revenue"))
+    monthly = sales.groupBy(month.alias("month")).agg(money_sum("price").alias("revenue"))
     if as_of is not None:
         monthly = monthly.where(F.col("month") < F.trunc(date_lit(as_of), "month"))
     base = monthly.agg(F.min("month").alias("_m0"), F.max("month").alias("_m1"))
@@ -517,7 +517,7 @@ def revenue_forecast(sales: DataFrame, horizon: int = 6, as_of: _dt.datetime | N
     fit = indexed.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("t").alias("st"),
-        F.sum("revenue").alias("sy"),
+        money_sum("revenue").alias("sy"),
         F.sum(F.col("t") * F.col("t")).alias("stt"),
         F.sum(F.col("t") * F.col("revenue")).alias("sty"),
         F.first("_m0").alias("_m0"),

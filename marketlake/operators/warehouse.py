@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import date_key, date_lit, md5_key
+from marketlake.functions.columns import date_key, date_lit, md5_key, money_sum
 from marketlake.operators.locations import one_point_per_prefix
 
 CALENDAR_START = _dt.date(2016, 1, 1)
@@ -152,7 +152,7 @@ def order_payment_rollup(stg_payments: DataFrame) -> DataFrame:
     return (
         stg_payments.groupBy("order_id")
         .agg(
-            F.sum("payment_value").alias("total_payment_value"),
+            money_sum("payment_value").alias("total_payment_value"),
             F.max("payment_installments").alias("max_payment_installments"),
             first.alias("_first"),
         )
@@ -186,7 +186,7 @@ def order_review_rollup(stg_reviews: DataFrame) -> DataFrame:
 def order_item_totals(stg_items: DataFrame) -> DataFrame:
     """Per order: sum of price + freight over its staged items."""
     return stg_items.groupBy("order_id").agg(
-        F.sum(F.col("price") + F.col("freight_value")).alias("total_order_value")
+        money_sum(F.col("price") + F.col("freight_value")).alias("total_order_value")
     )
 
 

@@ -196,9 +196,9 @@ fact_core AS (
   JOIN stg_products p ON p.product_id = i.product_id
   JOIN stg_sellers s ON s.seller_id = i.seller_id
   LEFT JOIN stg_category_translation t ON t.product_category_name = p.product_category_name
-  LEFT JOIN (SELECT order_id, sum(price + freight_value) AS total FROM stg_order_items GROUP BY 1) tot
+  LEFT JOIN (SELECT order_id, CAST(sum(CAST(price + freight_value AS DECIMAL(38,6))) AS DOUBLE) AS total FROM stg_order_items GROUP BY 1) tot
     ON tot.order_id = i.order_id
-  LEFT JOIN (SELECT order_id, sum(payment_value) AS total_paid, max(payment_installments) AS max_inst,
+  LEFT JOIN (SELECT order_id, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS total_paid, max(payment_installments) AS max_inst,
                arg_min(md5(order_id || '-' || coalesce(CAST(payment_sequential AS VARCHAR), '_dbt_utils_surrogate_key_null_')),
                        coalesce(payment_sequential, -9223372036854775808)) AS first_sk,
                arg_min_null(payment_type, coalesce(payment_sequential, -9223372036854775808)) AS first_type
@@ -324,7 +324,7 @@ SELECT *,
   CASE WHEN days_since_last_order > 365 THEN 'high_churn_risk' WHEN days_since_last_order > 180 THEN 'medium_churn_risk'
        WHEN days_since_last_order > 90 THEN 'low_churn_risk' ELSE 'active' END AS churn_risk_level
 FROM (
-  SELECT customer_unique_id, count(DISTINCT order_id) AS total_orders, sum(price) AS total_spent,
+  SELECT customer_unique_id, count(DISTINCT order_id) AS total_orders, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS total_spent,
     min(order_date) AS first_order_date, max(order_date) AS last_order_date,
     date_diff('day', min(order_date), max(order_date)) + 1 AS days_as_customer,
     date_diff('day', max(order_date), DATE '2018-11-01') AS days_since_last_order,
@@ -344,7 +344,7 @@ SELECT *,
        WHEN days_since_last_sale <= 60 AND total_orders >= 5 THEN 'stable'
        WHEN days_since_last_sale <= 90 THEN 'declining' ELSE 'at_risk' END AS growth_trend
 FROM (
-  SELECT seller_id, count(DISTINCT order_id) AS total_orders, sum(price) AS total_revenue,
+  SELECT seller_id, count(DISTINCT order_id) AS total_orders, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS total_revenue,
     count(DISTINCT customer_id) AS unique_customers, avg(coalesce(keyed_review_score, 0)) AS avg_review_score,
     min(order_date) AS first_sale_date, max(order_date) AS last_sale_date,
     date_diff('day', min(order_date), max(order_date)) + 1 AS days_active,
@@ -358,20 +358,20 @@ GROUP BY 1"""),
     "multi_state_customers": with_ctes(*STAGING, FACT_CORE, SALES, body="""
 SELECT customer_unique_id, count(DISTINCT customer_state) AS states_count,
   array_to_string(list_sort(list_distinct(list(customer_state))), ',') AS states_list,
-  sum(price) AS total_spent, count(DISTINCT order_id) AS orders
+  CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS total_spent, count(DISTINCT order_id) AS orders
 FROM sales GROUP BY 1 HAVING count(DISTINCT customer_state) > 1"""),
     "revenue_by_segment": with_ctes(*STAGING, FACT_CORE, SALES, body="""
 SELECT product_category_name_english AS segment_value, count(*) AS items, count(DISTINCT order_id) AS orders,
-  sum(price) AS revenue, sum(payment_value) AS allocated_payment
+  CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS revenue, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS allocated_payment
 FROM sales WHERE customer_state = 'SP' GROUP BY 1"""),
     "revenue_trend": with_ctes(*STAGING, FACT_CORE, SALES, body="""
 SELECT a.year_month, a.customer_state, a.revenue, a.orders, a.customers,
   round(a.revenue / sum(a.revenue) OVER (PARTITION BY a.year_month) * 100, 2) AS revenue_share_pct,
   round((a.revenue - p.revenue) / nullif(p.revenue, 0) * 100, 2) AS growth_pct
-FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, customer_state, sum(price) AS revenue,
+FROM (SELECT strftime(order_date, '%Y-%m') AS year_month, customer_state, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS revenue,
         count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers
       FROM sales GROUP BY 1, 2) a
-LEFT JOIN (SELECT strftime(order_date + INTERVAL 1 MONTH, '%Y-%m') AS next_month, customer_state, sum(price) AS revenue
+LEFT JOIN (SELECT strftime(order_date + INTERVAL 1 MONTH, '%Y-%m') AS next_month, customer_state, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS revenue
            FROM (SELECT date_trunc('month', order_date) AS order_date, customer_state, price FROM sales) GROUP BY 1, 2) p
   ON p.next_month = a.year_month AND p.customer_state IS NOT DISTINCT FROM a.customer_state"""),
     "customer_cohorts": with_ctes(*STAGING, FACT_CORE, SALES, body="""
@@ -399,7 +399,7 @@ SELECT n AS total_sales_transactions, o AS total_unique_orders, c AS total_uniqu
   round(CASE WHEN date_diff('day', d0, d1) > 0 THEN rev / date_diff('day', d0, d1) ELSE 0 END, 2) AS avg_revenue_per_day
 FROM (SELECT count(*) AS n, count(DISTINCT order_id) AS o, count(DISTINCT customer_id) AS c,
         count(DISTINCT product_id) AS p, count(DISTINCT customer_state) AS st, count(DISTINCT customer_city) AS ci,
-        sum(price) AS rev, sum(payment_value) AS pay, sum(freight_value) AS fr, avg(price) AS avgp,
+        CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS rev, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS pay, CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS fr, avg(price) AS avgp,
         min(order_date) AS d0, max(order_date) AS d1
       FROM fact_core WHERE order_date BETWEEN DATE '2016-01-01' AND DATE '2025-12-31')"""),
     "order_summary": with_ctes(*STAGING, FACT_CORE, body="""
@@ -412,7 +412,7 @@ SELECT count(*) AS total_unique_orders, count(DISTINCT customer_id) AS total_uni
   round(CASE WHEN count(*) > 0 THEN sum(r) / count(*) ELSE 0 END, 2) AS revenue_per_order,
   round(CASE WHEN count(DISTINCT customer_id) > 0 THEN count(*) / count(DISTINCT customer_id) ELSE 0 END, 2) AS orders_per_customer
 FROM (SELECT order_id, any_value(customer_id) AS customer_id, any_value(customer_state) AS customer_state,
-        any_value(customer_city) AS customer_city, sum(price) AS r, sum(payment_value) AS p, sum(freight_value) AS f,
+        any_value(customer_city) AS customer_city, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS r, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS p, CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS f,
         count(*) AS n FROM fact_core GROUP BY order_id)"""),
 }
 
@@ -426,3 +426,85 @@ def register_views(con, root: str, names=None) -> None:
     for name in names or RAW_TABLES:
         path = os.path.join(root, f"{name}.parquet")
         con.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+
+
+GEO_PREFIXES = f"""
+geo_prefixes AS (
+  SELECT DISTINCT CASE
+      WHEN NOT regexp_full_match(z, '[0-9]{{5}}') AND regexp_matches(z, '^[0-9]+')
+        THEN lpad(regexp_extract(z, '^([0-9]+)', 1), 5, '0')
+      WHEN regexp_full_match(z, '[0-9]{{5}}') AND CAST(z AS BIGINT) < 1000 THEN NULL
+      ELSE z END AS prefix
+  FROM (
+    SELECT substr(lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) AS z FROM geolocation
+    UNION ALL
+    SELECT customer_zip_code_prefix FROM stg_customers
+    WHERE customer_zip_code_prefix IS NOT NULL AND customer_city IS NOT NULL AND customer_state IS NOT NULL
+    UNION ALL
+    SELECT seller_zip_code_prefix FROM stg_sellers
+    WHERE seller_zip_code_prefix IS NOT NULL AND seller_city IS NOT NULL AND seller_state IS NOT NULL)
+  WHERE z IS NOT NULL)"""
+
+ORACLE_SQL["fact_order_items"] = with_ctes(*STAGING, FACT_CORE, GEO_PREFIXES, body="""
+SELECT md5(f.order_id || '-' || coalesce(CAST(f.order_item_id AS VARCHAR), '_dbt_utils_surrogate_key_null_')) AS order_item_sk, f.order_id, f.order_item_id,
+  md5(f.order_id) AS order_sk, md5(f.customer_id) AS customer_sk, md5(f.product_id) AS product_sk,
+  md5(f.seller_id) AS seller_sk, f.payment_sk, f.review_sk,
+  CAST(strftime(f.order_date, '%Y%m%d') AS BIGINT) AS order_date_sk,
+  CAST(strftime(CAST(f.shipping_limit_date AS DATE), '%Y%m%d') AS BIGINT) AS shipping_limit_date_sk,
+  CASE WHEN gc.prefix IS NOT NULL THEN md5(gc.prefix) END AS customer_geography_sk,
+  CASE WHEN gs.prefix IS NOT NULL THEN md5(gs.prefix) END AS seller_geography_sk,
+  f.price, f.freight_value, f.payment_value, f.payment_installments, f.review_score
+FROM fact_core f
+JOIN stg_customers c ON c.customer_id = f.customer_id
+JOIN stg_sellers s ON s.seller_id = f.seller_id
+LEFT JOIN geo_prefixes gc ON gc.prefix = c.customer_zip_code_prefix
+LEFT JOIN geo_prefixes gs ON gs.prefix = s.seller_zip_code_prefix""")
+
+ORACLE_SQL["product_mart"] = with_ctes(*STAGING, FACT_CORE, SALES, body="""
+SELECT product_id, category_en, total_revenue, product_segment,
+  rank() OVER (PARTITION BY product_segment ORDER BY total_revenue DESC NULLS LAST) AS category_rank_in_seg
+FROM (
+  SELECT product_id, any_value(product_category_name_english) AS category_en, CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS total_revenue,
+    CASE WHEN CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) >= 5000 THEN 'star_product' WHEN CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) >= 2000 THEN 'strong_product'
+         WHEN CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) >= 1000 THEN 'steady_product' WHEN CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) >= 500 THEN 'developing_product'
+         WHEN CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) >= 100 THEN 'niche_product' ELSE 'underperforming_product' END AS product_segment
+  FROM sales GROUP BY product_id)""")
+
+MISSING_CTES = """
+picked AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY geolocation_zip_code_prefix ORDER BY geolocation_city IS NULL,
+      geolocation_state IS NULL, geolocation_lat IS NULL, geolocation_lng IS NULL, geolocation_city NULLS FIRST,
+      geolocation_lat NULLS FIRST, geolocation_lng NULLS FIRST, geolocation_state NULLS FIRST) AS rn
+    FROM geolocation) WHERE rn = 1),
+means AS (
+  SELECT lower(trim(geolocation_city, ' ')) AS city, upper(trim(geolocation_state, ' ')) AS state,
+    avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM picked WHERE geolocation_lat BETWEEN -35 AND 5 AND geolocation_lng BETWEEN -75 AND -30
+  GROUP BY 1, 2 HAVING count(*) >= 2),
+states(state, lat, lng) AS (VALUES
+  ('SP', -23.5505, -46.6333), ('RJ', -22.9068, -43.1729), ('MG', -19.9167, -43.9345), ('RS', -30.0346, -51.2177),
+  ('PR', -25.4284, -49.2733), ('SC', -27.2423, -50.2189), ('BA', -12.9714, -38.5014), ('GO', -16.6864, -49.2643),
+  ('ES', -20.3155, -40.3128), ('PE', -8.0476, -34.8770), ('CE', -3.7172, -38.5433), ('PB', -7.1195, -34.8450),
+  ('PA', -1.4558, -48.4902), ('RN', -5.7945, -35.2110), ('AL', -9.6658, -35.7350), ('MT', -15.6014, -56.0979),
+  ('MS', -20.4697, -54.6201), ('DF', -15.7942, -47.8822), ('PI', -8.7744, -42.7019), ('SE', -10.9472, -37.0731),
+  ('RO', -11.2451, -62.4693), ('TO', -10.1753, -48.2982), ('AC', -10.0336, -67.8099), ('AM', -3.4168, -65.8561),
+  ('AP', 1.4093, -51.7929), ('RR', 1.8890, -61.2208)),
+used AS (
+  SELECT zip_code_prefix, city, state, string_agg(DISTINCT src, ',' ORDER BY src) AS sources FROM (
+    SELECT customer_zip_code_prefix AS zip_code_prefix, lower(trim(customer_city, ' ')) AS city,
+      upper(trim(customer_state, ' ')) AS state, 'CUSTOMER' AS src FROM stg_customers
+    UNION ALL
+    SELECT seller_zip_code_prefix, lower(trim(seller_city, ' ')), upper(trim(seller_state, ' ')), 'SELLER' FROM stg_sellers)
+  WHERE zip_code_prefix IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL
+  GROUP BY 1, 2, 3)"""
+
+ORACLE_SQL["missing_postal_locations"] = with_ctes(*STAGING, MISSING_CTES, body="""
+SELECT u.zip_code_prefix, u.city, u.state, u.sources,
+  coalesce(m.lat, s.lat, -15.7942) AS latitude, coalesce(m.lng, s.lng, -47.8822) AS longitude,
+  CASE WHEN m.lat IS NOT NULL THEN 'city_mean' WHEN s.lat IS NOT NULL THEN 'state_point' ELSE 'national_point' END
+    AS coordinate_source
+FROM used u LEFT JOIN means m ON m.city = u.city AND m.state = u.state LEFT JOIN states s ON s.state = u.state
+WHERE u.zip_code_prefix NOT IN (
+  SELECT substr(lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) FROM geolocation
+  WHERE geolocation_zip_code_prefix IS NOT NULL)""")
