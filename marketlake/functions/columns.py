@@ -84,6 +84,11 @@ def money_sum(c) -> Column:
     return F.sum(col(c).cast("decimal(38,6)")).cast("double")
 
 
+def money_avg(c) -> Column:
+    """Exact mean of money held as DOUBLE (see ``money_sum``)."""
+    return F.avg(col(c).cast("decimal(38,6)")).cast("double")
+
+
 def round2(c, scale: int = 2) -> Column:
     """Round halves away from zero (on the value's shortest decimal form)."""
     return F.round(col(c), scale)

@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import date_lit, first_match, money_sum, pct, ratio, ratio_or_zero, round2
+from marketlake.functions.columns import date_lit, first_match, money_avg, money_sum, pct, ratio, ratio_or_zero, round2
 from marketlake.operators.marts import calendar_filter
 
 
@@ -34,7 +34,7 @@ def top_products(fact_detail: DataFrame, k: int = 10) -> DataFrame:
         money_sum("payment_value").alias("_payment"),
         money_sum("freight_value").alias("_freight"),
         F.countDistinct("order_id").alias("distinct_orders"),
-        F.avg("price").alias("_avg_price"),
+        money_avg("price").alias("_avg_price"),
         F.min("price").alias("_min_price"),
         F.max("price").alias("_max_price"),
     )
@@ -76,7 +76,7 @@ def order_summary(fact_detail: DataFrame) -> DataFrame:
         money_sum("order_payment").alias("_payment"),
         money_sum("order_freight").alias("_freight"),
         F.sum("order_items").alias("total_items_purchased"),
-        F.avg("order_revenue").alias("_avg"),
+        money_avg("order_revenue").alias("_avg"),
         F.min("order_revenue").alias("_min"),
         F.max("order_revenue").alias("_max"),
         F.countDistinct("customer_state").alias("states_with_orders"),
@@ -111,7 +111,7 @@ def state_rankings(fact_detail: DataFrame) -> DataFrame:
         money_sum("freight_value").alias("_freight"),
         F.countDistinct("customer_id").alias("unique_customers"),
         F.countDistinct("customer_city").alias("cities_in_state"),
-        F.avg("price").alias("_avg_price"),
+        money_avg("price").alias("_avg_price"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -150,7 +150,7 @@ def all_time_summary(fact_detail: DataFrame) -> DataFrame:
         money_sum("price").alias("_revenue"),
         money_sum("payment_value").alias("_payments"),
         money_sum("freight_value").alias("_freight"),
-        F.avg("price").alias("_avg_price"),
+        money_avg("price").alias("_avg_price"),
         F.min("order_date").alias("business_start_date"),
         F.max("order_date").alias("business_end_date"),
     )
@@ -221,7 +221,7 @@ def top_products_in_state(fact_detail: DataFrame, state: str = "SP", year: int =
         F.countDistinct("order_id").alias("orders"),
         round2(money_sum("price")).alias("revenue"),
         round2(money_sum("payment_value")).alias("payments"),
-        round2(F.avg("price")).alias("avg_price"),
+        round2(money_avg("price")).alias("avg_price"),
         F.countDistinct("customer_city").alias("cities_reached"),
     )
     ranked = number_top_k(agg, [F.desc("units"), F.asc("product_id")], k, "product_rank")

@@ -399,14 +399,14 @@ SELECT n AS total_sales_transactions, o AS total_unique_orders, c AS total_uniqu
   round(CASE WHEN date_diff('day', d0, d1) > 0 THEN rev / date_diff('day', d0, d1) ELSE 0 END, 2) AS avg_revenue_per_day
 FROM (SELECT count(*) AS n, count(DISTINCT order_id) AS o, count(DISTINCT customer_id) AS c,
         count(DISTINCT product_id) AS p, count(DISTINCT customer_state) AS st, count(DISTINCT customer_city) AS ci,
-        CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS rev, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS pay, CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS fr, avg(price) AS avgp,
+        CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS rev, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS pay, CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS fr, CAST(avg(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS avgp,
         min(order_date) AS d0, max(order_date) AS d1
       FROM fact_core WHERE order_date BETWEEN DATE '2016-01-01' AND DATE '2025-12-31')"""),
     "order_summary": with_ctes(*STAGING, FACT_CORE, body="""
 SELECT count(*) AS total_unique_orders, count(DISTINCT customer_id) AS total_unique_customers,
   round(sum(r), 2) AS total_revenue_spent, round(sum(p), 2) AS total_payments_allocated,
   round(sum(f), 2) AS total_freight_spent, CAST(sum(n) AS BIGINT) AS total_items_purchased,
-  round(avg(r), 2) AS average_order_value, round(min(r), 2) AS minimum_order_value, round(max(r), 2) AS maximum_order_value,
+  round(CAST(avg(CAST(r AS DECIMAL(38,6))) AS DOUBLE), 2) AS average_order_value, round(min(r), 2) AS minimum_order_value, round(max(r), 2) AS maximum_order_value,
   count(DISTINCT customer_state) AS states_with_orders, count(DISTINCT customer_city) AS cities_with_orders,
   round(CASE WHEN count(DISTINCT customer_id) > 0 THEN sum(r) / count(DISTINCT customer_id) ELSE 0 END, 2) AS revenue_per_customer,
   round(CASE WHEN count(*) > 0 THEN sum(r) / count(*) ELSE 0 END, 2) AS revenue_per_order,
@@ -508,3 +508,222 @@ FROM used u LEFT JOIN means m ON m.city = u.city AND m.state = u.state LEFT JOIN
 WHERE u.zip_code_prefix NOT IN (
   SELECT substr(lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) FROM geolocation
   WHERE geolocation_zip_code_prefix IS NOT NULL)""")
+
+
+def _union(parts):
+    return "\nUNION ALL\n".join(parts)
+
+
+_RAW_COLUMNS = {
+    "customers": ["customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"],
+    "order_headers": ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+                      "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"],
+    "order_items": ["order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"],
+    "order_payments": ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"],
+    "order_reviews": ["review_id", "order_id", "review_score", "review_comment_title", "review_comment_message",
+                      "review_creation_date", "review_answer_timestamp"],
+    "products": ["product_id", "product_category_name", "product_name_lenght", "product_description_lenght",
+                 "product_photos_qty", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm"],
+    "sellers": ["seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"],
+    "geolocation": ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city",
+                    "geolocation_state"],
+    "product_category_name_translation": ["product_category_name", "product_category_name_english"],
+}
+
+ORACLE_SQL["ingest_raw_sources"] = _union([
+    f"SELECT '{t}' AS table_name, count(*) AS rows_read, "
+    f"CAST(coalesce(sum({' + '.join(f'CAST({c} IS NULL AS BIGINT)' for c in cols)}), 0) AS BIGINT) AS null_cells FROM {t}"
+    for t, cols in _RAW_COLUMNS.items()
+])
+
+ORACLE_SQL["null_profile"] = "SELECT * EXCLUDE (k), CASE WHEN null_percentage = 0 THEN '✅ No Nulls' WHEN null_percentage < 1 THEN '⚠️ Low Nulls' WHEN null_percentage < 10 THEN '🔶 Medium Nulls' WHEN null_percentage < 50 THEN '🔴 High Nulls' ELSE '❌ Mostly Null' END AS null_status FROM (" + _union([
+    f"SELECT 1 AS k, '{t}' AS table_name, '{c}' AS column_name, '{dt}' AS data_type, {i + 1} AS ordinal_position, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS total_count, "
+    f"round(CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE {c} IS NULL) * 100.0 / count(*) ELSE 0 END, 2) AS null_percentage FROM {t}"
+    for t, cols in _RAW_COLUMNS.items() for i, (c, dt) in enumerate(
+        (c, "bigint" if c.endswith(("_prefix", "_id", "lenght", "_qty", "_g", "_cm", "_sequential", "_installments", "_score")) and c not in (
+            "customer_id", "customer_unique_id", "order_id", "product_id", "seller_id", "review_id") else
+         "double" if c in ("price", "freight_value", "payment_value", "geolocation_lat", "geolocation_lng") else
+         "timestamp" if c == "shipping_limit_date" else "string") for c in cols)
+]) + ")"
+
+_DUP_TABLES = ["stg_customers", "stg_orders", "stg_order_items", "stg_order_payments", "stg_order_reviews",
+               "stg_products", "stg_sellers", "stg_category_translation"]
+ORACLE_SQL["duplicate_profile"] = with_ctes(*STAGING, body="SELECT *, CASE WHEN duplicate_percentage = 0 THEN '✅ No Duplicates' WHEN duplicate_percentage < 1 THEN '⚠️ Low Duplicates' WHEN duplicate_percentage < 5 THEN '🔶 Medium Duplicates' ELSE '🔴 High Duplicates' END AS duplicate_status FROM (" + _union([
+    f"SELECT '{t}' AS table_name, count(*) AS total_records, count(*) FILTER (WHERE had_duplicates) AS records_with_duplicates, "
+    f"round(CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE had_duplicates) * 100.0 / count(*) ELSE 0 END, 2) AS duplicate_percentage FROM {t}"
+    for t in _DUP_TABLES]) + ")")
+
+_DEFAULTS = [("product_category_name", "'unknown'", "unknown"), ("product_name_length", "-1", "-1"),
+             ("product_description_length", "-1", "-1"), ("product_photos_qty", "0", "0"),
+             ("product_weight_g", None, None), ("product_length_cm", None, None), ("product_height_cm", None, None),
+             ("product_width_cm", None, None)]
+ORACLE_SQL["default_value_profile"] = with_ctes(*STAGING, body=_union([
+    f"SELECT '{c}' AS column_name, {('$$' + txt + '$$') if txt is not None else 'CAST(NULL AS VARCHAR)'} AS default_value, "
+    f"{f'count(*) FILTER (WHERE {c} = {lit})' if lit is not None else 'CAST(0 AS BIGINT)'} AS default_count, "
+    f"round(CASE WHEN count(*) > 0 THEN {f'count(*) FILTER (WHERE {c} = {lit})' if lit is not None else '0'} * 100.0 / count(*) ELSE 0 END, 2) AS default_percentage, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS total_rows FROM stg_products"
+    for c, lit, txt in _DEFAULTS]))
+
+ORACLE_SQL["category_translation_coverage"] = with_ctes(*STAGING, body="""
+SELECT coalesce(p.name, t.name) AS category_name,
+  CASE WHEN p.name IS NOT NULL AND t.name IS NOT NULL THEN 'MATCHED' WHEN p.name IS NOT NULL THEN 'MISSING_TRANSLATION'
+       ELSE 'TRANSLATION_ORPHAN' END AS mapping_status,
+  t.en AS english_name, coalesce(p.n, 0) AS product_count
+FROM (SELECT product_category_name AS name, count(*) AS n FROM stg_products WHERE product_category_name IS NOT NULL GROUP BY 1) p
+FULL OUTER JOIN (SELECT product_category_name AS name, product_category_name_english AS en FROM stg_category_translation
+                 WHERE product_category_name IS NOT NULL) t ON p.name = t.name""")
+
+ORACLE_SQL["raw_location_profile"] = """
+SELECT count(*) AS total_rows, count(DISTINCT geolocation_zip_code_prefix) AS distinct_prefixes,
+  (SELECT count(*) FROM (SELECT DISTINCT geolocation_zip_code_prefix, geolocation_city, geolocation_state FROM geolocation
+                         WHERE geolocation_zip_code_prefix IS NOT NULL)) AS distinct_triples,
+  count(*) FILTER (WHERE geolocation_zip_code_prefix IS NULL) AS null_prefix,
+  count(*) FILTER (WHERE geolocation_lat IS NULL) AS null_lat, count(*) FILTER (WHERE geolocation_lng IS NULL) AS null_lng,
+  count(*) FILTER (WHERE geolocation_city IS NULL) AS null_city, count(*) FILTER (WHERE geolocation_state IS NULL) AS null_state,
+  count(*) FILTER (WHERE geolocation_lat NOT BETWEEN -35 AND 5) AS lat_out_of_bounds,
+  count(*) FILTER (WHERE geolocation_lng NOT BETWEEN -75 AND -30) AS lng_out_of_bounds,
+  round(min(geolocation_lat), 4) AS min_lat, round(max(geolocation_lat), 4) AS max_lat, round(avg(geolocation_lat), 4) AS avg_lat,
+  round(min(geolocation_lng), 4) AS min_lng, round(max(geolocation_lng), 4) AS max_lng, round(avg(geolocation_lng), 4) AS avg_lng
+FROM geolocation"""
+
+ORACLE_SQL["invalid_state_diagnosis"] = f"""
+SELECT invalid_reason, count(*) AS record_count, round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS percentage,
+  CASE WHEN count(s) > 0 THEN array_to_string(list_slice(list_sort(list_distinct(list(s))), 1, 10), ', ') END AS sample_invalid_states
+FROM (
+  SELECT geolocation_state AS s,
+    CASE WHEN geolocation_state IS NULL THEN 'NULL_VALUE' WHEN length(trim(geolocation_state, ' ')) = 0 THEN 'EMPTY_STRING'
+         WHEN length(trim(geolocation_state, ' ')) != 2 THEN 'WRONG_LENGTH'
+         WHEN NOT regexp_full_match(geolocation_state, '[A-Z]{{2}}') THEN 'INVALID_FORMAT' ELSE 'UNKNOWN_STATE_CODE' END
+      AS invalid_reason
+  FROM geolocation WHERE geolocation_state IS NULL OR geolocation_state NOT IN ({STATES26}))
+GROUP BY invalid_reason"""
+
+_SETS = {"prefix": ["geolocation_zip_code_prefix"], "city": ["geolocation_city"], "state": ["geolocation_state"],
+         "prefix+city": ["geolocation_zip_code_prefix", "geolocation_city"],
+         "prefix+state": ["geolocation_zip_code_prefix", "geolocation_state"],
+         "city+state": ["geolocation_city", "geolocation_state"],
+         "prefix+city+state": ["geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"]}
+ORACLE_SQL["cardinality_profile"] = _union([
+    f"SELECT '{name}' AS column_set, count(*) AS distinct_count, (SELECT count(*) FROM geolocation) AS rows, "
+    f"max(n) AS max_rows_per_value FROM (SELECT {', '.join(cols)}, count(*) AS n FROM geolocation GROUP BY ALL)"
+    for name, cols in _SETS.items()])
+
+_KEYS = {"customers": ["customer_id"], "order_headers": ["order_id"], "order_items": ["order_id", "order_item_id"],
+         "order_payments": ["order_id", "payment_sequential"], "order_reviews": ["review_id"], "products": ["product_id"],
+         "sellers": ["seller_id"], "product_category_name_translation": ["product_category_name"]}
+ORACLE_SQL["key_integrity_checks"] = _union([
+    f"""SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows,
+  (SELECT count(*) FROM {t} WHERE {' OR '.join(f'{k} IS NULL' for k in ks)}) AS null_keys,
+  (SELECT count(*) FROM (SELECT {', '.join(ks)} FROM {t} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in ks)} GROUP BY ALL HAVING count(*) > 1)) AS repeated_keys,
+  (SELECT coalesce(sum(n), 0) FROM (SELECT {', '.join(ks)}, count(*) AS n FROM {t} WHERE {' AND '.join(f'{k} IS NOT NULL' for k in ks)} GROUP BY ALL HAVING count(*) > 1)) AS rows_in_repeats,
+  (SELECT count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) FROM {t}) AS exact_repeat_rows"""
+    for t, ks in _KEYS.items()])
+
+_RELS = [("items_to_orders", "stg_order_items", "order_id", "stg_orders", "order_id"),
+         ("items_to_products", "stg_order_items", "product_id", "stg_products", "product_id"),
+         ("items_to_sellers", "stg_order_items", "seller_id", "stg_sellers", "seller_id"),
+         ("payments_to_orders", "stg_order_payments", "order_id", "stg_orders", "order_id"),
+         ("reviews_to_orders", "stg_order_reviews", "order_id", "stg_orders", "order_id"),
+         ("orders_to_customers", "stg_orders", "customer_id", "stg_customers", "customer_id")]
+ORACLE_SQL["relationship_checks"] = with_ctes(*STAGING, body=_union([
+    f"""SELECT '{n}' AS check_name, count(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) AS failures,
+  count(*) AS child_rows,
+  CASE WHEN count(*) FILTER (WHERE c.{col} IS NOT NULL AND c.{col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL)) = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM {child} c""" for n, child, col, parent, key in _RELS]))
+
+ORACLE_SQL["accepted_values_checks"] = with_ctes(*STAGING, body=_union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS bad_value, count(*) AS rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}) GROUP BY {c}"
+    for t, c, vals in [("stg_orders", "order_status", STATUSES),
+                       ("stg_order_payments", "payment_type", "'credit_card','boleto','voucher','debit_card','not_defined'"),
+                       ("stg_customers", "customer_state", STATES27), ("stg_sellers", "seller_state", STATES27)]]))
+
+_RANGES = [("stg_order_items", "order_item_id", 1, 50), ("stg_order_items", "price", 0, 10000),
+           ("stg_order_items", "freight_value", 0, 1000), ("stg_order_payments", "payment_sequential", 1, 50),
+           ("stg_order_payments", "payment_installments", 0, 24), ("stg_order_payments", "payment_value", 0, 20000),
+           ("stg_order_reviews", "review_score", 1, 5), ("stg_products", "product_weight_g", 0, 50000)]
+ORACLE_SQL["range_checks"] = with_ctes(*STAGING, body=_union([
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST({lo} AS DOUBLE) AS min_allowed, CAST({hi} AS DOUBLE) AS max_allowed, "
+    f"count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) AS failures, "
+    f"CASE WHEN count(*) FILTER (WHERE {c} < {lo} OR {c} > {hi}) = 0 THEN 'pass' ELSE 'fail' END AS status FROM {t}"
+    for t, c, lo, hi in _RANGES]))
+
+ORACLE_SQL["freshness_and_volume"] = _union([
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST(NULL AS BIGINT) AS previous_row_count, "
+    f"CAST(NULL AS BIGINT) AS row_change, {ev} AS newest_event_time, "
+    f"CAST(trunc(epoch({AS_OF} - {ev}) / 3600) AS BIGINT) AS age_hours FROM {t}"
+    for t, ev in [("customers", "CAST(NULL AS TIMESTAMP)"), ("order_headers", f"max({parse_ts('order_purchase_timestamp')})"),
+                  ("order_items", f"max(CASE WHEN shipping_limit_date <= TIMESTAMPTZ '2018-11-01 00:00:00+00' THEN CAST(shipping_limit_date AT TIME ZONE 'UTC' AS TIMESTAMP) END)"),
+                  ("order_payments", "CAST(NULL AS TIMESTAMP)"), ("order_reviews", f"max({parse_ts('review_creation_date')})"),
+                  ("products", "CAST(NULL AS TIMESTAMP)"), ("sellers", "CAST(NULL AS TIMESTAMP)"),
+                  ("geolocation", "CAST(NULL AS TIMESTAMP)"), ("product_category_name_translation", "CAST(NULL AS TIMESTAMP)")]])
+
+ORACLE_SQL["top_products"] = with_ctes(*STAGING, FACT_CORE, body="""
+SELECT row_number() OVER (ORDER BY units DESC, product_id) AS sales_rank, product_id, category_portuguese, category_english,
+  units AS total_units_sold, round(rev, 2) AS total_sales_revenue, round(pay, 2) AS total_payment_received,
+  round(fr, 2) AS total_freight_charges, orders AS distinct_orders, round(avgp, 2) AS average_unit_price,
+  round(minp, 2) AS minimum_price, round(maxp, 2) AS maximum_price, round(rev / units, 2) AS revenue_per_unit,
+  round(pay / units, 2) AS payment_per_unit, round(rev / orders, 2) AS revenue_per_order
+FROM (SELECT product_id, any_value(product_category_name) AS category_portuguese,
+        any_value(product_category_name_english) AS category_english, count(*) AS units,
+        CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS rev, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS pay,
+        CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS fr, count(DISTINCT order_id) AS orders,
+        CAST(avg(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS avgp, min(price) AS minp, max(price) AS maxp
+      FROM fact_core GROUP BY product_id)
+ORDER BY units DESC, product_id LIMIT 10""")
+
+ORACLE_SQL["state_rankings"] = with_ctes(*STAGING, FACT_CORE, body="""
+SELECT state_code, total_orders, total_order_items, round(rev, 2) AS total_revenue, round(pay, 2) AS total_payments,
+  round(fr, 2) AS total_freight, unique_customers, cities_in_state, round(avgp, 2) AS avg_item_price, first_order_date,
+  last_order_date,
+  row_number() OVER (ORDER BY total_orders DESC, state_code NULLS LAST) AS order_rank,
+  row_number() OVER (ORDER BY rev DESC NULLS LAST, state_code NULLS LAST) AS revenue_rank,
+  row_number() OVER (ORDER BY unique_customers DESC, state_code NULLS LAST) AS customer_rank,
+  round(CASE WHEN unique_customers > 0 THEN total_orders / unique_customers ELSE 0 END, 2) AS orders_per_customer,
+  round(CASE WHEN total_orders > 0 THEN rev / total_orders ELSE 0 END, 2) AS revenue_per_order
+FROM (SELECT customer_state AS state_code, count(DISTINCT order_id) AS total_orders, count(*) AS total_order_items,
+        CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS rev, CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE) AS pay,
+        CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE) AS fr, count(DISTINCT customer_id) AS unique_customers,
+        count(DISTINCT customer_city) AS cities_in_state, CAST(avg(CAST(price AS DECIMAL(38,6))) AS DOUBLE) AS avgp, min(order_date) AS first_order_date,
+        max(order_date) AS last_order_date
+      FROM fact_core WHERE order_date BETWEEN DATE '2016-01-01' AND DATE '2025-12-31' GROUP BY customer_state)""")
+
+_CAT_FILTER = ("(lower(product_category_name) LIKE '%brinquedo%' OR lower(product_category_name) LIKE '%toy%' OR "
+               "lower(product_category_name) LIKE '%game%' OR lower(product_category_name_english) LIKE '%brinquedo%' OR "
+               "lower(product_category_name_english) LIKE '%toy%' OR lower(product_category_name_english) LIKE '%game%')")
+_CAT_FIGS = ("count(*) AS units, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers, "
+             "round(CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE), 2) AS revenue, "
+             "round(CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE), 2) AS payments, "
+             "round(CAST(sum(CAST(freight_value AS DECIMAL(38,6))) AS DOUBLE), 2) AS freight")
+ORACLE_SQL["category_sales"] = with_ctes(*STAGING, FACT_CORE, body=f"""
+SELECT product_category_name AS category_portuguese, product_category_name_english AS category_english, {_CAT_FIGS}
+FROM fact_core WHERE {_CAT_FILTER} GROUP BY 1, 2
+UNION ALL
+SELECT 'TOTAL', 'TOTAL', {_CAT_FIGS} FROM fact_core WHERE {_CAT_FILTER}""")
+
+ORACLE_SQL["top_products_in_state"] = with_ctes(*STAGING, FACT_CORE, body="""
+SELECT row_number() OVER (ORDER BY units DESC, product_id) AS product_rank, * FROM (
+  SELECT product_id, any_value(product_category_name_english) AS category_english, count(*) AS units,
+    count(DISTINCT order_id) AS orders, round(CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE), 2) AS revenue,
+    round(CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE), 2) AS payments, round(CAST(avg(CAST(price AS DECIMAL(38,6))) AS DOUBLE), 2) AS avg_price,
+    count(DISTINCT customer_city) AS cities_reached
+  FROM fact_core WHERE upper(trim(customer_state, ' ')) = 'SP' AND year(order_date) = 2016 GROUP BY product_id)
+ORDER BY units DESC, product_id LIMIT 5""")
+
+ORACLE_SQL["top_products_in_city"] = with_ctes(*STAGING, FACT_CORE, body="""
+SELECT row_number() OVER (ORDER BY units DESC, product_id) AS product_rank, * FROM (
+  SELECT product_id, any_value(product_category_name_english) AS category_english, count(*) AS units,
+    count(DISTINCT order_id) AS orders, round(CAST(sum(CAST(price AS DECIMAL(38,6))) AS DOUBLE), 2) AS revenue,
+    round(CAST(sum(CAST(payment_value AS DECIMAL(38,6))) AS DOUBLE), 2) AS payments
+  FROM fact_core WHERE upper(trim(customer_state, ' ')) = 'SP' AND year(order_date) = 2016
+    AND (contains(lower(customer_city), 'sao paulo') OR contains(lower(customer_city), 'são paulo')
+         OR trim(lower(customer_city), ' ') = 'sp')
+  GROUP BY product_id)
+ORDER BY units DESC, product_id LIMIT 5""")
+
+ORACLE_SQL["churn_watchlist"] = (
+    "SELECT customer_unique_id, customer_segment, total_spent, total_orders, days_since_last_order, churn_risk_level FROM ("
+    + ORACLE_SQL["customer_value_segments"]
+    + ") WHERE churn_risk_level IN ('high_churn_risk', 'medium_churn_risk')"
+)
