@@ -315,6 +315,43 @@ def stage_geolocation(
     return repair_locations(validate_locations(combined, valid), corrections, valid)
 
 
+def repaired_prefix(prefix_text: Column) -> Column:
+    """The prefix as staging leaves it: a malformed prefix starting with
+    digits re-padded from them, a low, high or NULL one NULL."""
+    status = zip_status(prefix_text)
+    return (
+        F.when((status == "ZIP_INVALID_FORMAT") & prefix_text.rlike("^[0-9]+"),
+               F.lpad(F.regexp_extract(prefix_text, "^([0-9]+)", 1), 5, "0"))
+        .when(status.isin("ZIP_TOO_LOW", "ZIP_TOO_HIGH", "ZIP_NULL"), F.lit(None))
+        .otherwise(prefix_text)
+    )
+
+
+def staged_prefixes(geo: DataFrame, stg_customers: DataFrame, stg_sellers: DataFrame) -> DataFrame:
+    """The distinct postal prefixes the staged geolocation will hold: the
+    feed's own prefixes plus those buyers or sellers use with a known city
+    and state (imputed when missing), after the prefix repair.
+
+    Equal to the non-NULL prefixes of ``stage_geolocation`` without
+    building points, means and logs, which only the prefix set needs.
+    """
+    feed = geo.select(pad_postal("geolocation_zip_code_prefix").alias("z"))
+    parts = [feed]
+    for df, prefix, city, state in (
+        (stg_customers, "customer_zip_code_prefix", "customer_city", "customer_state"),
+        (stg_sellers, "seller_zip_code_prefix", "seller_city", "seller_state"),
+    ):
+        parts.append(
+            df.where(F.col(prefix).isNotNull() & F.col(city).isNotNull() & F.col(state).isNotNull()).select(
+                F.col(prefix).alias("z")
+            )
+        )
+    allz = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return allz.select(repaired_prefix(F.col("z")).alias("geolocation_zip_code_prefix")).where(
+        F.col("geolocation_zip_code_prefix").isNotNull()
+    ).distinct()
+
+
 def one_point_per_prefix(stg_geo: DataFrame) -> DataFrame:
     """One staged row per non-NULL prefix: smallest city, then state."""
     return dedupe_best(

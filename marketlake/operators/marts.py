@@ -630,10 +630,30 @@ def geographic_mart(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
 # Orders mart -----------------------------------------------------------------
 
 
+# Order-level attributes: equal on every item of an order, so they are
+# grouping columns (functionally dependent on order_id) rather than
+# ``first`` aggregates, which keeps the aggregate hash-based.
+ORDER_ATTRIBUTES = {
+    "customer_id": "customer_id",
+    "customer_unique_id": "customer_unique_id",
+    "customer_city": "customer_city",
+    "customer_state": "customer_state",
+    "customer_zip_code_prefix": "customer_zip_code_prefix",
+    "order_date": "order_date",
+    "order_status": "order_status",
+    "purchase_ts": "order_purchase_timestamp",
+    "approved_ts": "order_approved_at",
+    "carrier_ts": "order_delivered_carrier_date",
+    "delivered_ts": "order_delivered_customer_date",
+    "estimated_ts": "estimated_delivery_date",
+}
+
+
 def order_aggregates(fact_rows: DataFrame) -> DataFrame:
     score = F.col("review_score")
     volume = F.col("product_length_cm") * F.col("product_width_cm") * F.col("product_height_cm")
-    return fact_rows.groupBy("order_id").agg(
+    keys = [F.col("order_id")] + [F.col(src).alias(dst) for src, dst in ORDER_ATTRIBUTES.items()]
+    return fact_rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_items"),
         F.countDistinct("seller_id").alias("total_sellers"),
         F.countDistinct("product_id").alias("total_products"),
@@ -650,25 +670,12 @@ def order_aggregates(fact_rows: DataFrame) -> DataFrame:
         F.avg("product_weight_g").alias("avg_product_weight"),
         F.sum("product_weight_g").alias("total_order_weight"),
         F.avg(volume).alias("avg_product_volume"),
-        F.countDistinct("seller_state").alias("seller_states_count"),
+        n_distinct_small("seller_state").alias("seller_states_count"),
         F.countDistinct("seller_city").alias("seller_cities_count"),
         F.avg(score).alias("avg_review_score"),
         F.count(F.when(score >= 4, 1)).alias("positive_reviews"),
         F.count(F.when(score <= 2, 1)).alias("negative_reviews"),
         F.count(F.when(score > 0, 1)).alias("total_reviews"),
-        # Order-level attributes, equal on every item of the order.
-        F.first("customer_id").alias("customer_id"),
-        F.first("customer_unique_id").alias("customer_unique_id"),
-        F.first("customer_city").alias("customer_city"),
-        F.first("customer_state").alias("customer_state"),
-        F.first("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
-        F.first("order_date").alias("order_date"),
-        F.first("order_status").alias("order_status"),
-        F.first("purchase_ts").alias("order_purchase_timestamp"),
-        F.first("approved_ts").alias("order_approved_at"),
-        F.first("carrier_ts").alias("order_delivered_carrier_date"),
-        F.first("delivered_ts").alias("order_delivered_customer_date"),
-        F.first("estimated_ts").alias("estimated_delivery_date"),
     )
 
 

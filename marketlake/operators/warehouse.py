@@ -250,13 +250,15 @@ def fact_order_items_detail(
         "product_width_cm",
     )
     sell = dim_seller_df.select("seller_sk", "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-    geo_c = dim_geo.select(
+    # ``dim_geo`` needs only its prefix column: the key is the prefix's hash.
+    prefixes = dim_geo.select("geolocation_zip_code_prefix")
+    geo_c = prefixes.select(
         F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
-        F.col("geolocation_sk").alias("customer_geography_sk"),
+        md5_key("geolocation_zip_code_prefix").alias("customer_geography_sk"),
     )
-    geo_s = dim_geo.select(
+    geo_s = prefixes.select(
         F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
-        F.col("geolocation_sk").alias("seller_geography_sk"),
+        md5_key("geolocation_zip_code_prefix").alias("seller_geography_sk"),
     )
     joined = (
         items.join(cust, on="customer_id", how="inner")

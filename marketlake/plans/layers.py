@@ -24,15 +24,32 @@ from marketlake.sources.raw import load_raw_tables
 class Layers:
     """Staging, warehouse and mart tables over one set of raw tables."""
 
-    def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], as_of: _dt.datetime = DEFAULT_AS_OF):
+    def __init__(
+        self,
+        spark: SparkSession,
+        raw: dict[str, DataFrame],
+        as_of: _dt.datetime = DEFAULT_AS_OF,
+        materialize: bool = True,
+    ):
         self.spark = configure_session(spark)
         self.raw = raw
         self.as_of = as_of_timestamp(as_of)
+        self.materialize = materialize
+
+    def _reused(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a table that many jobs read (the fact, the revenue
+        mart) into the cluster's checkpoint folder, when one is set: later
+        plans read it instead of recomputing every layer below, and a lost
+        executor recovers from the checkpoint rather than from the raw
+        scans."""
+        if self.materialize and self.spark.sparkContext.getCheckpointDir():
+            return df.checkpoint(eager=True)
+        return df
 
     @classmethod
-    def from_path(cls, spark: SparkSession, root: str, as_of=None, fmt: str = "parquet") -> "Layers":
+    def from_path(cls, spark: SparkSession, root: str, as_of=None, fmt: str = "parquet", materialize: bool = True) -> "Layers":
         configure_session(spark)
-        return cls(spark, load_raw_tables(spark, root, fmt), as_of_timestamp(as_of))
+        return cls(spark, load_raw_tables(spark, root, fmt), as_of_timestamp(as_of), materialize)
 
     # Staging -------------------------------------------------------------
     @cached_property
@@ -119,6 +136,9 @@ class Layers:
 
     @cached_property
     def fact_detail(self) -> DataFrame:
+        return self._reused(self._fact_detail_plan())
+
+    def _fact_detail_plan(self) -> DataFrame:
         return wh.fact_order_items_detail(
             self.stg_order_items,
             self.stg_orders,
@@ -127,9 +147,16 @@ class Layers:
             self.dim_seller,
             self.stg_order_payments,
             self.stg_order_reviews,
-            self.dim_geolocation,
+            self.geo_prefixes,
         )
 
+    @cached_property
+    def geo_prefixes(self) -> DataFrame:
+        """Prefixes of the geolocation dimension (all the fact needs of it)."""
+        from marketlake.operators.locations import staged_prefixes
+
+        return staged_prefixes(self.raw["geolocation"], self.stg_customers, self.stg_sellers)
+
     @cached_property
     def fact_order_items(self) -> DataFrame:
         return wh.fact_order_items(self.fact_detail)
@@ -160,7 +187,7 @@ class Layers:
     def revenue_mart(self) -> DataFrame:
         from marketlake.operators.marts import revenue_mart
 
-        return revenue_mart(self)
+        return self._reused(revenue_mart(self))
 
     @cached_property
     def customer_mart(self) -> DataFrame:

@@ -84,7 +84,7 @@ class Pipeline:
         return ingest_report(self.raw())
 
     def build_staging(self) -> DataFrame:
-        layers = Layers(self.spark, self.raw(), self.as_of)
+        layers = Layers(self.spark, self.raw(), self.as_of, materialize=False)
         stamp = ts_lit(self.as_of)
         for name, df in layers.staging_tables().items():
             self.store.write(df.withColumn("ingestion_timestamp", stamp), "stg", name)
@@ -95,13 +95,16 @@ class Pipeline:
 
     def stored_layers(self) -> Layers:
         """Layers whose staging tables are read back from storage."""
-        layers = Layers(self.spark, {}, self.as_of)
+        layers = Layers(self.spark, {}, self.as_of, materialize=False)
         for name in STAGING_TABLES:
             layers.__dict__[name] = self.store.read("stg", name).drop("ingestion_timestamp")
         return layers
 
     def build_warehouse(self) -> DataFrame:
         layers = self.stored_layers()
+        layers.__dict__["geo_prefixes"] = layers.stg_geolocation.where(
+            F.col("geolocation_zip_code_prefix").isNotNull()
+        ).select("geolocation_zip_code_prefix").distinct()
         stamp = ts_lit(self.as_of)
         for name, df in layers.warehouse_tables().items():
             if name == "fact_order_items":
@@ -130,6 +133,7 @@ class Pipeline:
         for name in WAREHOUSE_TABLES:
             if name != "fact_order_items":
                 layers.__dict__[name] = self.store.read("dwh", name).drop("insertion_timestamp")
+        layers.__dict__["geo_prefixes"] = layers.dim_geolocation.select("geolocation_zip_code_prefix")
         layers.__dict__["fact_detail"] = self.store.read("dwh", "fact_detail").drop("insertion_timestamp", "order_month")
         layers.__dict__["fact_order_items"] = self.store.read("dwh", "fact_order_items").drop(
             "insertion_timestamp", "order_month"

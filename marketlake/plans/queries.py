@@ -31,8 +31,42 @@ from marketlake.sources.schemas import NATURAL_KEYS
 from marketlake.sources.store import TableStore, output_root
 
 
+_PLANS: dict = {}
+
+
+def _snapshot(spark: SparkSession, root: str) -> tuple:
+    """Size and modification time of every raw table under ``root``."""
+    from marketlake.sources.raw import table_path
+    from marketlake.sources.schemas import RAW_TABLES
+
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            out.append((name, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(out)
+
+
 def layers(spark: SparkSession, root: str, as_of=None) -> Layers:
-    return Layers.from_path(spark, root, as_of)
+    """The lazy layer graph over ``root``.
+
+    Building the graph of DataFrames costs the driver a few seconds of
+    planning calls, so one graph is kept per session, folder, ``as_of`` and
+    snapshot of the folder's files (sizes, counts, modification times): jobs
+    in one application share it, and a changed folder gets a fresh graph.
+    Nothing is cached on the executors; every job still reads the files.
+    """
+    key = (id(spark._jsparkSession), root, str(as_of_timestamp(as_of)), _snapshot(spark, root))
+    graph = _PLANS.get(key)
+    if graph is None:
+        if len(_PLANS) > 16:
+            _PLANS.clear()
+        graph = _PLANS[key] = Layers.from_path(spark, root, as_of)
+    return graph
 
 
 # Sources and staging ---------------------------------------------------------
