@@ -122,25 +122,40 @@ def calendar_periods(df: DataFrame, date_col: str = "order_date") -> DataFrame:
 def item_context(df: DataFrame) -> DataFrame:
     """Item position, count and price sum within its order; row sequence per
     customer record; distinct orders per seller-month and items per
-    product-month."""
-    in_order = Window.partitionBy("order_id").orderBy("order_item_id")
-    whole_order = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    per_record = Window.partitionBy("customer_id").orderBy("order_date", "order_id", "order_item_id")
+    product-month.
+
+    Positions are ranked with ``rank_within_groups`` (range-partitioned),
+    and the per-group figures are grouped aggregates joined back, so no
+    order, buyer record, seller or product is handled by a single task.
+    """
+    from marketlake.operators.ranking import rank_within_groups
+
+    per_order = df.groupBy(F.col("order_id").alias("_o")).agg(
+        F.count(F.lit(1)).alias("total_items_in_order"),
+        money_sum("item_price").alias("total_order_value"),
+    )
     seller_month = df.groupBy("seller_id", "order_year", "order_month").agg(
         F.countDistinct("order_id").alias("seller_monthly_orders")
     )
     product_month = df.groupBy("product_id", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("product_monthly_sales")
     )
+    # Ties are broken by the remaining key columns so both sequences are a
+    # total order (equal to ROW_NUMBER).
+    sequenced = rank_within_groups(
+        df, ["order_id"], [F.col("order_item_id").asc_nulls_first(), F.col("revenue_sk").asc_nulls_first()],
+        "item_sequence_in_order", method="row_number",
+    )
+    sequenced = rank_within_groups(
+        sequenced,
+        ["customer_id"],
+        [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
+         F.col("order_item_id").asc_nulls_first(), F.col("revenue_sk").asc_nulls_first()],
+        "customer_order_sequence",
+        method="row_number",
+    )
     return (
-        df.withColumns(
-            {
-                "item_sequence_in_order": F.row_number().over(in_order).cast("long"),
-                "total_items_in_order": F.count(F.lit(1)).over(whole_order),
-                "total_order_value": F.sum(F.col("item_price").cast("decimal(38,6)")).over(whole_order).cast("double"),
-                "customer_order_sequence": F.row_number().over(per_record).cast("long"),
-            }
-        )
+        sequenced.join(per_order, F.col("order_id").eqNullSafe(F.col("_o")), "left").drop("_o")
         .join(seller_month, on=["seller_id", "order_year", "order_month"], how="left")
         .join(product_month, on=["product_id", "order_year", "order_month"], how="left")
     )
@@ -743,12 +758,16 @@ def repeat_purchase(df: DataFrame) -> DataFrame:
     overall = df.agg(
         F.round(ratio(F.count(F.lit(1)), F.count_distinct("customer_unique_id")), 2).alias("avg_orders_per_customer")
     )
-    seq = Window.partitionBy("customer_unique_id").orderBy("order_date", "order_purchase_timestamp", "order_id")
-    return (
+    from marketlake.operators.ranking import rank_within_groups
+
+    joined = (
         df.join(per_person, on=F.col("customer_unique_id").eqNullSafe(F.col("_person")), how="left")
         .drop("_person")
         .crossJoin(F.broadcast(overall))
-        .withColumn("customer_order_sequence", F.row_number().over(seq).cast("long"))
+    )
+    order = [F.col(c).asc_nulls_first() for c in ("order_date", "order_purchase_timestamp", "order_id")]
+    return (
+        rank_within_groups(joined, ["customer_unique_id"], order, "customer_order_sequence", method="row_number")
         .withColumn("customer_order_behavior", R.customer_order_behavior("customer_total_orders"))
     )
 

@@ -4,32 +4,56 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def rank_within_groups(df: DataFrame, groups: Sequence[str], value: str, name: str, descending: bool = True) -> DataFrame:
-    """SQL ``rank()`` of ``value`` within ``groups`` (equal values share a
-    rank; NULLs rank last).
+def rank_within_groups(
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str | Sequence[Column],
+    name: str,
+    descending: bool = True,
+    method: str = "rank",
+) -> DataFrame:
+    """SQL ``rank()`` (or ``row_number()``) within ``groups``.
 
-    A plain ranking window puts each group in one task, so a group holding
-    most rows would be sorted by a single task. Here rows are range-
-    partitioned on (groups, value): a large group is spread over many
-    partitions and equal keys never straddle two. Each partition ranks its
-    own rows; a small table of per-partition group counts gives the offset
-    to add, the number of rows of the same group in earlier partitions.
+    ``value`` is a column name (ranked descending by default, NULLs last)
+    or a list of sort orders. A plain ranking window puts each group in one
+    task, so a group holding most rows would be sorted by a single task.
+    Here rows are range-partitioned on (groups, order): a large group is
+    spread over many partitions, and equal keys never straddle two. Each
+    partition ranks its own rows; a small table of per-partition group
+    counts gives the offset to add, the number of rows of the same group in
+    earlier partitions. With a total order, ``rank`` equals ``row_number``.
+
+    The partition numbers are pinned by checkpointing the range-partitioned
+    rows into the cluster's checkpoint folder; without one the function
+    falls back to a plain window.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    ranged = df.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], order).withColumn(
-        "_part", F.spark_partition_id()
+    if isinstance(value, str):
+        order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
+    else:
+        order = list(value)
+    ranked_fn = F.rank() if method == "rank" else F.row_number()
+    if not spark.sparkContext.getCheckpointDir():
+        # Without a shared checkpoint folder the partition numbers cannot be
+        # pinned down, so fall back to a plain ranking window.
+        return df.withColumn(name, ranked_fn.over(Window.partitionBy(*groups).orderBy(*order)).cast("long"))
+    # The partition number must be read once and stored: a second
+    # evaluation of the range exchange may sample other boundaries.
+    ranged = (
+        df.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], *order)
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part", *groups).orderBy(order)
-    ranked = ranged.withColumn("_local", F.rank().over(local))
+    local = Window.partitionBy("_part", *groups).orderBy(*order)
+    ranked = ranged.withColumn("_local", ranked_fn.over(local))
     keys = ["_part", *groups]
     cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
     joined = ranked.alias("l").join(offsets.alias("o"), cond, "inner")
