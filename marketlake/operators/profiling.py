@@ -305,6 +305,42 @@ def invalid_code_diagnosis(geo: DataFrame, valid: Sequence[str] = STAGING_VALID_
     )
 
 
+def invalid_code_values(geo: DataFrame, valid: Sequence[str] = STAGING_VALID_STATES) -> DataFrame:
+    """Each invalid state value of the raw feed with its rows, a suggested
+    correction (the upper-trimmed text when that is a valid code), the
+    rows carrying it per origin (picked point of its prefix or a repeat),
+    and the coordinate extent of its rows."""
+    s = F.col("geolocation_state")
+    bad = geo.where(~F.coalesce(s.isin(*valid), F.lit(False)))
+    fixed = F.upper(F.trim(s))
+    return bad.groupBy(s.alias("invalid_value")).agg(
+        F.count(F.lit(1)).alias("record_count"),
+        F.countDistinct("geolocation_zip_code_prefix").alias("prefixes"),
+        F.countDistinct("geolocation_city").alias("cities"),
+        F.round(F.min("geolocation_lat"), 4).alias("min_lat"),
+        F.round(F.max("geolocation_lat"), 4).alias("max_lat"),
+        F.round(F.min("geolocation_lng"), 4).alias("min_lng"),
+        F.round(F.max("geolocation_lng"), 4).alias("max_lng"),
+    ).withColumn(
+        "suggested_fix",
+        F.when(F.upper(F.trim("invalid_value")).isin(*valid), F.upper(F.trim("invalid_value"))),
+    ).select("invalid_value", "suggested_fix", "record_count", "prefixes", "cities", "min_lat", "max_lat", "min_lng", "max_lng")
+
+
+def cardinality_detail(geo: DataFrame, column: str = "geolocation_zip_code_prefix") -> DataFrame:
+    """Per value of one of prefix, city or state: its rows and the distinct
+    values of the other two columns (NULL is a value), most rows first."""
+    cols = ["geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"]
+    others = [c for c in cols if c != column]
+    # A struct keeps NULL as a countable value.
+    return geo.groupBy(F.col(column).cast("string").alias("value")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.countDistinct(F.struct(F.col(o))).alias(f"distinct_{o.replace('geolocation_', '')}") for o in others],
+    ).withColumn("column_name", F.lit(column.replace("geolocation_", ""))).select(
+        "column_name", "value", "rows", *[f"distinct_{o.replace('geolocation_', '')}" for o in others]
+    )
+
+
 _CARDINALITY_SETS = {
     (1, 0, 0): "prefix",
     (0, 1, 0): "city",

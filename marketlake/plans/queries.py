@@ -315,6 +315,11 @@ def multi_state_customers(spark, root):
     return R.multi_state_customers(layers(spark, root).sales)
 
 
+def multi_state_summary(spark, root):
+    """People ordering from several states, their appearances and excess."""
+    return R.multi_state_summary(R.multi_state_customers(layers(spark, root).sales))
+
+
 def customer_count_reconciliation(spark, root, as_of=None):
     L = layers(spark, root, as_of)
     return R.customer_count_reconciliation(L.revenue_mart, L.customer_mart, L.geographic_mart)
@@ -410,6 +415,14 @@ def invalid_state_diagnosis(spark, root):
     return P.invalid_code_diagnosis(layers(spark, root).raw["geolocation"])
 
 
+def location_value_diagnosis(spark, root):
+    return P.invalid_code_values(layers(spark, root).raw["geolocation"])
+
+
+def cardinality_detail(spark, root, column: str = "geolocation_zip_code_prefix"):
+    return P.cardinality_detail(layers(spark, root).raw["geolocation"], column)
+
+
 def cardinality_profile(spark, root):
     return P.cardinality_profile(layers(spark, root).raw["geolocation"])
 
