@@ -228,11 +228,14 @@ def fact_order_items_detail(
         "delivered_ts",
         "estimated_ts",
     )
+    staged = stg_items.select(
+        "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
+    ).where(F.col("order_id").isNotNull())
+    # The totals read the same filtered rows as the items, so both share
+    # one deduplication exchange instead of deduplicating the items twice.
     items = (
-        stg_items.select("order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value")
-        .where(F.col("order_id").isNotNull())
-        .join(orders, on="order_id", how="inner")
-        .join(order_item_totals(stg_items), on="order_id", how="left")
+        staged.join(orders, on="order_id", how="inner")
+        .join(order_item_totals(staged), on="order_id", how="left")
         .join(order_payment_rollup(stg_payments), on="order_id", how="left")
         .join(order_review_rollup(stg_reviews), on="order_id", how="left")
     )
