@@ -171,19 +171,15 @@ class Pipeline:
         warn-severity tests are only reported.
         """
         self.ingest().collect()  # small per-table report; fails fast on schema mismatches
-        self.build_staging().collect()
-        self.build_warehouse().collect()
-        self.build_marts().collect()
+        written = []
+        for layer, build in (("stg", self.build_staging), ("dwh", self.build_warehouse), ("analytics", self.build_marts)):
+            written += [(layer, r.table_name, r.row_count) for r in build().select("table_name", "row_count").collect()]
         results = self.run_tests()
         failed = results.where((F.col("status") == "fail")).select("table_name", "column_name", "check_name").collect()
-        summary = (
-            _counts(self.store, "stg", STAGING_TABLES)
-            .unionByName(_counts(self.store, "dwh", WAREHOUSE_TABLES))
-            .unionByName(_counts(self.store, "analytics", MART_TABLES))
-        )
         if fail_on_error and failed:
             raise DataTestFailure([tuple(r) for r in failed])
-        return summary
+        # One row per written table (25 rows): a driver-side list of counts.
+        return self.spark.createDataFrame(written, "layer string, table_name string, row_count bigint")
 
 
 def inventory(store: TableStore, layers=(("stg", STAGING_TABLES), ("dwh", WAREHOUSE_TABLES))) -> DataFrame:
