@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Groups up to this many rows are ranked by a plain window in one task.
+MAX_GROUP_ROWS = 2_000_000
+
+
 def rank_within_groups(
     df: DataFrame,
     groups: Sequence[str],
@@ -29,7 +33,10 @@ def rank_within_groups(
 
     The partition numbers are pinned by checkpointing the range-partitioned
     rows into the cluster's checkpoint folder; without one the function
-    falls back to a plain window.
+    falls back to a plain window. A first count of the largest group decides:
+    when no group exceeds ``marketlake.rank.maxGroupRows`` (default
+    2,000,000) the plain window is used, since every group then fits one
+    task.
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,10 +45,17 @@ def rank_within_groups(
     else:
         order = list(value)
     ranked_fn = F.rank() if method == "rank" else F.row_number()
+    plain = df.withColumn(name, ranked_fn.over(Window.partitionBy(*groups).orderBy(*order)).cast("long"))
     if not spark.sparkContext.getCheckpointDir():
         # Without a shared checkpoint folder the partition numbers cannot be
         # pinned down, so fall back to a plain ranking window.
-        return df.withColumn(name, ranked_fn.over(Window.partitionBy(*groups).orderBy(*order)).cast("long"))
+        return plain
+    # Size of the largest group: one map-side-combined count. Groups a task
+    # can sort comfortably take the plain window.
+    limit = int(spark.conf.get("marketlake.rank.maxGroupRows", str(MAX_GROUP_ROWS)))
+    biggest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+    if biggest <= limit:
+        return plain
     # The partition number must be read once and stored: a second
     # evaluation of the range exchange may sample other boundaries.
     ranged = (

@@ -51,7 +51,7 @@ def _snapshot(spark: SparkSession, root: str) -> tuple:
     return tuple(out)
 
 
-def layers(spark: SparkSession, root: str, as_of=None) -> Layers:
+def layers(spark: SparkSession, root: str, as_of=None, materialize: bool = True) -> Layers:
     """The lazy layer graph over ``root``.
 
     Building the graph of DataFrames costs the driver a few seconds of
@@ -60,6 +60,8 @@ def layers(spark: SparkSession, root: str, as_of=None) -> Layers:
     in one application share it, and a changed folder gets a fresh graph.
     Nothing is cached on the executors; every job still reads the files.
     """
+    if not materialize:
+        return Layers.from_path(spark, root, as_of, materialize=False)
     key = (id(spark._jsparkSession), root, str(as_of_timestamp(as_of)), _snapshot(spark, root))
     graph = _PLANS.get(key)
     if graph is None:

@@ -125,7 +125,9 @@ def test_location_repair_log_and_drop(spark):
     assert out["11001"].geolocation_lat is None and out["11001"].cleaning_log == "LAT_OUT_OF_BRAZIL_BOUNDS"
 
 
-def test_rank_within_groups_matches_brute_force(spark):
+@pytest.mark.parametrize("max_rows", ["1", "1000000"])
+def test_rank_within_groups_matches_brute_force(spark, max_rows):
+    spark.conf.set("marketlake.rank.maxGroupRows", max_rows)
     rows = [(f"p{i}", "big" if i % 7 else "small", float((i * 37) % 11) if i % 13 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "id string, seg string, rev double").repartition(5)
     got = {r.id: r.rk for r in rank_within_groups(df, ["seg"], "rev", "rk").collect()}
@@ -136,6 +138,7 @@ def test_rank_within_groups_matches_brute_force(spark):
         else:
             expected = 1 + sum(1 for x in same if x[2] is not None and x[2] > rev)
         assert got[pid] == expected, pid
+    spark.conf.unset("marketlake.rank.maxGroupRows")
 
 
 def test_delivery_tiers_differ_on_calendar_and_elapsed_days(spark):
