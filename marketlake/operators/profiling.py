@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import rules as R
-from marketlake.functions.columns import date_lit, flag, pad_postal, pct, round2, ts_lit
+from marketlake.functions.columns import flag, pad_postal, pct, round2, ts_lit
 from marketlake.functions.rules import STAGING_VALID_STATES
 from marketlake.operators.locations import (
     CITY_ALLOWED,
@@ -557,5 +557,4 @@ __all__ = [
     "table_inventory",
     "freshness_and_volume",
     "approx_cardinality",
-    "date_lit",
 ]

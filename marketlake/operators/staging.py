@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import date_lit, flag, pad_postal, parse_time_text, ts_lit, unparsable
+from marketlake.functions.columns import flag, pad_postal, parse_time_text, ts_lit, unparsable
 from marketlake.functions.rules import ORDER_STATUSES, STAGING_VALID_STATES
 from marketlake.operators.cleaning import dedupe_best, desc_num, desc_time, nulls_last
 from marketlake.session import DEFAULT_AS_OF
@@ -329,5 +329,4 @@ __all__ = [
     "stage_sellers",
     "stage_category_translation",
     "with_audit",
-    "date_lit",
 ]

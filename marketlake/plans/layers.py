@@ -12,7 +12,6 @@ import datetime as _dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.operators import staging as stg
 from marketlake.operators import warehouse as wh
@@ -242,8 +241,4 @@ class Layers:
         return ts_lit(self.as_of)
 
 
-def audit(df: DataFrame, ts, name: str) -> DataFrame:
-    return df.withColumn(name, ts)
-
-
-__all__ = ["Layers", "audit", "F"]
+__all__ = ["Layers"]

@@ -7,7 +7,6 @@ stored tables. Every table is replaced atomically (see ``TableStore``).
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from marketlake.operators.checks import run_data_tests
 from marketlake.plans.layers import Layers
 from marketlake.session import as_of_timestamp, configure_session
 from marketlake.sources.raw import ingest_report, load_raw_tables
-from marketlake.sources.schemas import RAW_TABLES
 from marketlake.sources.store import TableStore, output_root
 
 STAGING_TABLES = (
@@ -190,4 +188,4 @@ def inventory(store: TableStore, layers=(("stg", STAGING_TABLES), ("dwh", WAREHO
     return table_inventory(stored)
 
 
-__all__ = ["Pipeline", "DataTestFailure", "inventory", "RAW_TABLES", "_dt"]
+__all__ = ["Pipeline", "DataTestFailure", "inventory"]

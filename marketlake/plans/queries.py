@@ -9,7 +9,6 @@ wrote). Jobs that store tables write under ``out_root``, else under the
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
