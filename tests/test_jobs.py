@@ -115,3 +115,39 @@ def test_delivery_model_beats_mean_baseline(spark, data_dir):
     assert bad.count() == 0
     again = q.delivery_days_model(spark, root)
     assert not diff([tuple(r) for r in preds.collect()], [tuple(r) for r in again.collect()])
+
+
+def test_table_inventory_matches_stored_rows(spark, data_dir, scratch_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    inv = {(r.layer, r.table_name): r for r in q.table_inventory(spark, root, scratch_dir).collect()}
+    assert len(inv) == 18
+    store = TableStore(spark, scratch_dir)
+    for (layer, name), r in inv.items():
+        assert r.row_count == store.read(layer, name).count()
+        assert r.size_bytes > 0 and r.last_modified is not None
+
+
+def test_read_mart_rows_limits(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    whole = q.read_mart_rows(spark, root, "seller_mart", 0).count()
+    assert whole == q.seller_mart(spark, root).count()
+    assert q.read_mart_rows(spark, root, "seller_mart", 3).count() == min(3, whole)
+
+
+def test_ad_hoc_query_binds_parameters(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    out = q.ad_hoc_mart_query(
+        spark, root, "SELECT count(*) AS n FROM fact_order_items WHERE price > :p", {"p": 100.0}
+    ).first()
+    expected = q.fact_order_items(spark, root).where("price > 100.0").count()
+    assert out.n == expected
+
+
+def test_month_partitioned_write_round_trip(spark, data_dir, scratch_dir):
+    from marketlake.sources.store import write_partitioned
+
+    fact = q.fact_order_items(spark, os.path.join(data_dir, "sf0.001"))
+    store = TableStore(spark, scratch_dir)
+    write_partitioned(store, fact, "dwh", "fact_by_month", "order_date_sk", "month", ("customer_sk",))
+    back = store.read("dwh", "fact_by_month").drop("order_date_sk_month")
+    assert not diff([tuple(r) for r in back.select(*fact.columns).collect()], [tuple(r) for r in fact.collect()])
