@@ -38,6 +38,24 @@ from marketlake.functions.columns import (
 from marketlake.operators.warehouse import CALENDAR_END, CALENDAR_START
 
 
+def aggregate_with_distincts(df: DataFrame, keys, figures, distincts: dict) -> DataFrame:
+    """``groupBy(keys)`` with plain figures, plus exact distinct counts
+    (``name: column``) from a second aggregate joined back on the keys, NULL
+    keys matching. Keeping the distinct counts (planned with Expand) apart
+    from the many plain figures keeps each generated aggregate small."""
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    plain = df.groupBy(*key_cols).agg(*figures)
+    key_names = plain.columns[: len(key_cols)]
+    counts = df.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(key_cols)]).agg(
+        *[F.countDistinct(c).alias(name) for name, c in distincts.items()]
+    )
+    cond = None
+    for i, name in enumerate(key_names):
+        part = F.col(name).eqNullSafe(F.col(f"_k{i}"))
+        cond = part if cond is None else cond & part
+    return plain.join(counts, cond, "left").drop(*[f"_k{i}" for i in range(len(key_cols))])
+
+
 def n_distinct_small(c) -> F.Column:
     """Distinct non-NULL values of a column over a small bounded domain."""
     return F.size(F.collect_set(c)).cast("long")
@@ -230,30 +248,36 @@ def customer_aggregates(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Per person (customer_unique_id; NULL is one person)."""
     score = F.col("review_score")
     last, first = F.max("order_date"), F.min("order_date")
-    agg = revenue.groupBy("customer_unique_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("customer_city").alias("customer_city"),
-        F.min("customer_state").alias("customer_state"),
-        F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
-        F.countDistinct("order_id").alias("total_orders"),
-        money_sum("item_price").alias("total_spent"),
-        money_sum("freight_cost").alias("total_freight_paid"),
-        money_sum("allocated_payment").alias("total_payments_made"),
-        first.alias("first_order_date"),
-        last.alias("last_order_date"),
-        F.countDistinct("product_category_english").alias("categories_purchased"),
-        F.countDistinct("seller_id").alias("sellers_used"),
-        F.avg("payment_installments").alias("avg_installments_used"),
-        n_distinct_small("payment_type").alias("payment_methods_used"),
-        F.avg(score).alias("avg_review_score"),
-        F.sum(bool01(score >= 4)).alias("positive_reviews"),
-        F.sum(bool01(score <= 2)).alias("negative_reviews"),
-        F.sum(bool01(score > 0)).alias("total_reviews_given"),
-        # Distinct values of a constant: 1 when any item shipped within the state.
-        n_distinct_small(F.when(F.col("shipping_complexity") == "same_state", F.lit(1))).alias("same_state_orders"),
-        n_distinct_small(F.when(F.col("is_weekend_order"), F.col("order_date"))).alias("weekend_orders"),
-        n_distinct_small("order_quarter").alias("quarters_active"),
-        n_distinct_small("year_month").alias("months_active"),
+    agg = aggregate_with_distincts(
+        revenue,
+        ["customer_unique_id"],
+        [
+            F.min("customer_id").alias("customer_id"),
+            F.min("customer_city").alias("customer_city"),
+            F.min("customer_state").alias("customer_state"),
+            F.min("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
+            money_sum("item_price").alias("total_spent"),
+            money_sum("freight_cost").alias("total_freight_paid"),
+            money_sum("allocated_payment").alias("total_payments_made"),
+            first.alias("first_order_date"),
+            last.alias("last_order_date"),
+            F.avg("payment_installments").alias("avg_installments_used"),
+            n_distinct_small("payment_type").alias("payment_methods_used"),
+            F.avg(score).alias("avg_review_score"),
+            F.sum(bool01(score >= 4)).alias("positive_reviews"),
+            F.sum(bool01(score <= 2)).alias("negative_reviews"),
+            F.sum(bool01(score > 0)).alias("total_reviews_given"),
+            # Distinct values of a constant: 1 when any item shipped within the state.
+            n_distinct_small(F.when(F.col("shipping_complexity") == "same_state", F.lit(1))).alias("same_state_orders"),
+            n_distinct_small(F.when(F.col("is_weekend_order"), F.col("order_date"))).alias("weekend_orders"),
+            n_distinct_small("order_quarter").alias("quarters_active"),
+            n_distinct_small("year_month").alias("months_active"),
+        ],
+        {
+            "total_orders": "order_id",
+            "categories_purchased": "product_category_english",
+            "sellers_used": "seller_id",
+        },
     )
     return agg.withColumns(
         {
@@ -332,30 +356,36 @@ def customer_mart(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
 def seller_aggregates(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
     score = F.col("review_score")
     sc = F.col("shipping_complexity")
-    agg = revenue.groupBy("seller_id", "seller_city", "seller_state", "seller_zip_code_prefix").agg(
-        F.countDistinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_items_sold"),
-        money_sum("item_price").alias("total_revenue"),
-        money_sum("freight_cost").alias("total_freight_revenue"),
-        money_sum("allocated_payment").alias("total_payment_received"),
-        F.countDistinct("customer_id").alias("unique_customers"),
-        F.countDistinct("customer_state").alias("states_served"),
-        F.countDistinct("customer_city").alias("cities_served"),
-        F.countDistinct("product_id").alias("unique_products_sold"),
-        F.countDistinct("product_category_english").alias("categories_sold"),
-        F.min("order_date").alias("first_sale_date"),
-        F.max("order_date").alias("last_sale_date"),
-        F.avg(score).alias("avg_review_score"),
-        F.sum(bool01(score >= 4)).alias("positive_reviews"),
-        F.sum(bool01(score <= 2)).alias("negative_reviews"),
-        F.sum(bool01(score > 0)).alias("total_reviews_received"),
-        F.avg("payment_installments").alias("avg_installments_offered"),
-        n_distinct_small("payment_type").alias("payment_methods_accepted"),
-        F.count(F.when(sc == "cross_region", 1)).alias("cross_state_sales"),
-        F.count(F.when(sc == "same_state", 1)).alias("local_sales"),
-        n_distinct_small(F.when(F.col("is_weekend_order"), F.col("order_date"))).alias("weekend_sales"),
-        n_distinct_small("order_quarter").alias("quarters_active"),
-        n_distinct_small("year_month").alias("months_active"),
+    agg = aggregate_with_distincts(
+        revenue,
+        ["seller_id", "seller_city", "seller_state", "seller_zip_code_prefix"],
+        [
+            F.count(F.lit(1)).alias("total_items_sold"),
+            money_sum("item_price").alias("total_revenue"),
+            money_sum("freight_cost").alias("total_freight_revenue"),
+            money_sum("allocated_payment").alias("total_payment_received"),
+            F.min("order_date").alias("first_sale_date"),
+            F.max("order_date").alias("last_sale_date"),
+            F.avg(score).alias("avg_review_score"),
+            F.sum(bool01(score >= 4)).alias("positive_reviews"),
+            F.sum(bool01(score <= 2)).alias("negative_reviews"),
+            F.sum(bool01(score > 0)).alias("total_reviews_received"),
+            F.avg("payment_installments").alias("avg_installments_offered"),
+            n_distinct_small("payment_type").alias("payment_methods_accepted"),
+            F.count(F.when(sc == "cross_region", 1)).alias("cross_state_sales"),
+            F.count(F.when(sc == "same_state", 1)).alias("local_sales"),
+            n_distinct_small(F.when(F.col("is_weekend_order"), F.col("order_date"))).alias("weekend_sales"),
+            n_distinct_small("order_quarter").alias("quarters_active"),
+            n_distinct_small("year_month").alias("months_active"),
+        ],
+        {
+            "total_orders": "order_id",
+            "unique_customers": "customer_id",
+            "states_served": "customer_state",
+            "cities_served": "customer_city",
+            "unique_products_sold": "product_id",
+            "categories_sold": "product_category_english",
+        },
     )
     return agg.withColumns(
         {
@@ -514,31 +544,37 @@ def payment_mart(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 def city_aggregates(revenue: DataFrame) -> DataFrame:
     score, sc, t = F.col("review_score"), F.col("shipping_complexity"), F.col("payment_type")
-    return revenue.groupBy(F.col("customer_state").alias("state_code"), "customer_city").agg(
-        F.countDistinct("order_id").alias("total_orders"),
-        F.count(F.lit(1)).alias("total_items_sold"),
-        F.countDistinct("customer_unique_id").alias("total_customers"),
-        F.countDistinct("seller_id").alias("total_sellers"),
-        F.countDistinct("product_id").alias("total_products_sold"),
-        F.countDistinct("product_category_english").alias("total_categories_sold"),
-        money_sum("item_price").alias("total_revenue"),
-        money_sum("freight_cost").alias("total_freight_revenue"),
-        money_sum("allocated_payment").alias("total_payment_received"),
-        F.avg("item_price").alias("avg_item_price"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-        (F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("days_active"),
-        F.avg(score).alias("avg_review_score"),
-        F.sum(bool01(score >= 4)).alias("positive_reviews"),
-        F.sum(bool01(score > 0)).alias("total_reviews"),
-        F.avg("payment_installments").alias("avg_installments_used"),
-        F.count(F.when(t == "credit_card", 1)).alias("credit_card_transactions"),
-        F.count(F.when(t == "boleto", 1)).alias("boleto_transactions"),
-        F.count(F.when(sc == "same_state", 1)).alias("local_orders"),
-        F.count(F.when(sc == "cross_region", 1)).alias("cross_region_orders"),
-        F.count(F.when(F.col("is_weekend_order"), 1)).alias("weekend_orders"),
-        n_distinct_small("order_quarter").alias("quarters_active"),
-        n_distinct_small("year_month").alias("months_active"),
+    return aggregate_with_distincts(
+        revenue,
+        [F.col("customer_state").alias("state_code"), "customer_city"],
+        [
+            F.count(F.lit(1)).alias("total_items_sold"),
+            money_sum("item_price").alias("total_revenue"),
+            money_sum("freight_cost").alias("total_freight_revenue"),
+            money_sum("allocated_payment").alias("total_payment_received"),
+            F.avg("item_price").alias("avg_item_price"),
+            F.min("order_date").alias("first_order_date"),
+            F.max("order_date").alias("last_order_date"),
+            (F.datediff(F.max("order_date"), F.min("order_date")) + 1).alias("days_active"),
+            F.avg(score).alias("avg_review_score"),
+            F.sum(bool01(score >= 4)).alias("positive_reviews"),
+            F.sum(bool01(score > 0)).alias("total_reviews"),
+            F.avg("payment_installments").alias("avg_installments_used"),
+            F.count(F.when(t == "credit_card", 1)).alias("credit_card_transactions"),
+            F.count(F.when(t == "boleto", 1)).alias("boleto_transactions"),
+            F.count(F.when(sc == "same_state", 1)).alias("local_orders"),
+            F.count(F.when(sc == "cross_region", 1)).alias("cross_region_orders"),
+            F.count(F.when(F.col("is_weekend_order"), 1)).alias("weekend_orders"),
+            n_distinct_small("order_quarter").alias("quarters_active"),
+            n_distinct_small("year_month").alias("months_active"),
+        ],
+        {
+            "total_orders": "order_id",
+            "total_customers": "customer_unique_id",
+            "total_sellers": "seller_id",
+            "total_products_sold": "product_id",
+            "total_categories_sold": "product_category_english",
+        },
     )
 
 
@@ -668,29 +704,35 @@ def order_aggregates(fact_rows: DataFrame) -> DataFrame:
     score = F.col("review_score")
     volume = F.col("product_length_cm") * F.col("product_width_cm") * F.col("product_height_cm")
     keys = [F.col("order_id")] + [F.col(src).alias(dst) for src, dst in ORDER_ATTRIBUTES.items()]
-    return fact_rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_items"),
-        F.countDistinct("seller_id").alias("total_sellers"),
-        F.countDistinct("product_id").alias("total_products"),
-        F.countDistinct("product_category_name_english").alias("total_categories"),
-        money_sum("price").alias("total_item_value"),
-        money_sum("freight_value").alias("total_freight_value"),
-        money_sum("payment_value").alias("total_payment_value"),
-        F.avg("price").alias("avg_item_price"),
-        F.max("price").alias("max_item_price"),
-        F.min("price").alias("min_item_price"),
-        F.avg("payment_installments").alias("avg_installments"),
-        F.max("payment_installments").alias("max_installments"),
-        n_distinct_small("payment_type").alias("payment_methods_used"),
-        F.avg("product_weight_g").alias("avg_product_weight"),
-        F.sum("product_weight_g").alias("total_order_weight"),
-        F.avg(volume).alias("avg_product_volume"),
-        n_distinct_small("seller_state").alias("seller_states_count"),
-        F.countDistinct("seller_city").alias("seller_cities_count"),
-        F.avg(score).alias("avg_review_score"),
-        F.count(F.when(score >= 4, 1)).alias("positive_reviews"),
-        F.count(F.when(score <= 2, 1)).alias("negative_reviews"),
-        F.count(F.when(score > 0, 1)).alias("total_reviews"),
+    return aggregate_with_distincts(
+        fact_rows,
+        keys,
+        [
+            F.count(F.lit(1)).alias("total_items"),
+            money_sum("price").alias("total_item_value"),
+            money_sum("freight_value").alias("total_freight_value"),
+            money_sum("payment_value").alias("total_payment_value"),
+            F.avg("price").alias("avg_item_price"),
+            F.max("price").alias("max_item_price"),
+            F.min("price").alias("min_item_price"),
+            F.avg("payment_installments").alias("avg_installments"),
+            F.max("payment_installments").alias("max_installments"),
+            n_distinct_small("payment_type").alias("payment_methods_used"),
+            F.avg("product_weight_g").alias("avg_product_weight"),
+            F.sum("product_weight_g").alias("total_order_weight"),
+            F.avg(volume).alias("avg_product_volume"),
+            n_distinct_small("seller_state").alias("seller_states_count"),
+            F.avg(score).alias("avg_review_score"),
+            F.count(F.when(score >= 4, 1)).alias("positive_reviews"),
+            F.count(F.when(score <= 2, 1)).alias("negative_reviews"),
+            F.count(F.when(score > 0, 1)).alias("total_reviews"),
+        ],
+        {
+            "total_sellers": "seller_id",
+            "total_products": "product_id",
+            "total_categories": "product_category_name_english",
+            "seller_cities_count": "seller_city",
+        },
     )
 
 
