@@ -38,22 +38,28 @@ from marketlake.functions.columns import (
 from marketlake.operators.warehouse import CALENDAR_END, CALENDAR_START
 
 
-def aggregate_with_distincts(df: DataFrame, keys, figures, distincts: dict) -> DataFrame:
+def aggregate_with_distincts(df: DataFrame, keys, figures, distincts: dict, by: list[str] | None = None) -> DataFrame:
     """``groupBy(keys)`` with plain figures, plus exact distinct counts
-    (``name: column``) from a second aggregate joined back on the keys, NULL
-    keys matching. Keeping the distinct counts (planned with Expand) apart
-    from the many plain figures keeps each generated aggregate small."""
+    (``name: column``) from a second aggregate joined back, NULL keys
+    matching. Keeping the distinct counts (planned with Expand) apart from
+    the many plain figures keeps each generated aggregate small. ``by``
+    names a subset of the keys that determines the rest (for example
+    ``order_id`` for order attributes); the distinct counts are grouped by
+    it alone."""
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     plain = df.groupBy(*key_cols).agg(*figures)
     key_names = plain.columns[: len(key_cols)]
-    counts = df.groupBy(*[k.alias(f"_k{i}") for i, k in enumerate(key_cols)]).agg(
-        *[F.countDistinct(c).alias(name) for name, c in distincts.items()]
-    )
+    if by:
+        count_keys = [F.col(k).alias(f"_k{i}") for i, k in enumerate(by)]
+        key_names = list(by)
+    else:
+        count_keys = [k.alias(f"_k{i}") for i, k in enumerate(key_cols)]
+    counts = df.groupBy(*count_keys).agg(*[F.countDistinct(c).alias(name) for name, c in distincts.items()])
     cond = None
     for i, name in enumerate(key_names):
         part = F.col(name).eqNullSafe(F.col(f"_k{i}"))
         cond = part if cond is None else cond & part
-    return plain.join(counts, cond, "left").drop(*[f"_k{i}" for i in range(len(key_cols))])
+    return plain.join(counts, cond, "left").drop(*[f"_k{i}" for i in range(len(key_names))])
 
 
 def n_distinct_small(c) -> F.Column:
@@ -386,6 +392,7 @@ def seller_aggregates(revenue: DataFrame, as_of: _dt.datetime) -> DataFrame:
             "unique_products_sold": "product_id",
             "categories_sold": "product_category_english",
         },
+        by=["seller_id"],
     )
     return agg.withColumns(
         {
@@ -733,6 +740,7 @@ def order_aggregates(fact_rows: DataFrame) -> DataFrame:
             "total_categories": "product_category_name_english",
             "seller_cities_count": "seller_city",
         },
+        by=["order_id"],
     )
 
 
