@@ -896,6 +896,12 @@ def delivery_durations(dim_orders_df: DataFrame) -> DataFrame:
         F.datediff(d(delivered), d(carrier)).cast("long").alias("shipping_days"),
         F.datediff(d(delivered), d(estimated)).cast("long").alias("delivery_vs_estimate_days"),
     )
+    return delivery_tiers(df)
+
+
+def delivery_tiers(df: DataFrame) -> DataFrame:
+    """Speed class from calendar days to delivery and accuracy class from
+    days against the estimate."""
     return df.withColumns(
         {
             "delivery_speed_tier": R.delivery_speed_tier("actual_delivery_days"),

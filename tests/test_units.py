@@ -161,3 +161,46 @@ def test_present_value(spark, installments, paid, price, pv, risk):
                                "payment_installments long, allocated_payment double, item_price double, payment_type string, review_score long")
     (r,) = M.payment_risk(M.installment_value(df)).collect()
     assert r.payment_present_value == pv and r.payment_risk_level == risk
+
+
+def test_generic_cleaning_operators(spark):
+    from marketlake.operators.cleaning import (
+        fill_defaults, flag_event_order, flag_quality, normalize_postal, parse_timestamps, patch_lookup,
+    )
+
+    df = spark.createDataFrame(
+        [("a", 0.0, "2018-01-02 10:00:00", "2018-01-01 10:00:00", 1037), ("b", None, "", None, None),
+         ("c", 12.5, "2018-02-30 00:00:00", "2018-03-01 00:00:00", 123456)],
+        "k string, v double, t1 string, t2 string, z long",
+    )
+    flagged = flag_quality(df, {"v": [("is_null", None), ("below_min", 0), ("is_zero", None), ("above_max", 10)]})
+    got = {r.k: (r.v_is_null, r.v_below_min, r.v_is_zero, r.v_above_max) for r in flagged.collect()}
+    assert got == {"a": (False, False, True, False), "b": (True, False, False, False), "c": (False, False, False, True)}
+    parsed = parse_timestamps(df, {"t1": "p1", "t2": "p2"}, {"t1": "t1_bad"})
+    ordered = flag_event_order(parsed, {"second_before_first": ("p1", "p2")})
+    got = {r.k: (r.p1 is None, r.t1_bad, r.second_before_first) for r in ordered.collect()}
+    assert got == {"a": (False, False, True), "b": (True, True, False), "c": (True, True, False)}
+    post = {r.k: (r.z, r.z_bad) for r in normalize_postal(df, "z", "z_bad").collect()}
+    assert post == {"a": ("01037", False), "b": (None, False), "c": ("12345", True)}
+    filled = fill_defaults(df, {"v": -1.0}, {"v": "value"})
+    assert sorted(r.value for r in filled.collect()) == [-1.0, 0.0, 12.5]
+    lookup = spark.createDataFrame([("x", "1")], "key string, val string")
+    extra = spark.createDataFrame([("x", "9"), ("y", "2")], "key string, val string")
+    patched = {(r.key, r.val, r.is_manually_added) for r in patch_lookup(lookup, extra, "key").collect()}
+    assert patched == {("x", "1", False), ("y", "2", True)}
+
+
+def test_repair_then_dedupe_keeps_complete_points(spark):
+    from marketlake.operators.locations import repair_then_dedupe
+
+    # Made-up points: the same place twice (one without coordinates), a
+    # six-digit prefix, and a state that is not a Brazilian code.
+    geo = spark.createDataFrame(
+        [(1037, None, None, "Sao Paulo ", "sp"), (1037, -23.5, -46.6, "sao paulo", "SP"),
+         (123456, -23.0, -46.0, "santos", "SP"), (2000, -23.0, -46.0, "x9y", "ZZ")],
+        RAW_SCHEMAS["geolocation"],
+    )
+    out = {(r.geolocation_zip_code_prefix, r.geolocation_city, r.geolocation_state): r for r in repair_then_dedupe(geo).collect()}
+    assert out[("01037", "sao paulo", "SP")].geolocation_lat == -23.5 and out[("01037", "sao paulo", "SP")].had_duplicates
+    assert ("12345", "santos", "SP") in out
+    assert out[("02000", "xy", None)].cleaning_log == "ZIP_PADDED|CITY_CHARS_REMOVED|STATE_UNKNOWN"
