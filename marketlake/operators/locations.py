@@ -81,10 +81,14 @@ def in_bounds(lat: Column, lng: Column) -> Column:
     return lat.between(*LAT_BOUNDS) & lng.between(*LNG_BOUNDS)
 
 
-def missing_locations(geo: DataFrame, stg_customers: DataFrame, stg_sellers: DataFrame) -> DataFrame:
+def missing_locations(
+    geo: DataFrame, stg_customers: DataFrame, stg_sellers: DataFrame, picked: DataFrame | None = None
+) -> DataFrame:
     """(prefix, lower-trimmed city, upper-trimmed state) used by customers or
     sellers, all non-NULL, whose prefix the feed lacks; ``sources`` lists
-    CUSTOMER and/or SELLER."""
+    CUSTOMER and/or SELLER. With the feed's ``picked`` points (one per
+    prefix) the known prefixes come from them, saving a second pass over
+    the feed."""
 
     def places(df, prefix, city, state, source):
         return df.select(
@@ -100,7 +104,8 @@ def missing_locations(geo: DataFrame, stg_customers: DataFrame, stg_sellers: Dat
     grouped = used.groupBy("zip_code_prefix", "city", "state").agg(
         F.array_join(F.array_sort(F.collect_set("source_type")), ",").alias("sources")
     )
-    known = geo.select(pad_postal("geolocation_zip_code_prefix").alias("zip_code_prefix")).where(
+    source = picked if picked is not None else geo
+    known = source.select(pad_postal("geolocation_zip_code_prefix").alias("zip_code_prefix")).where(
         F.col("zip_code_prefix").isNotNull()
     ).distinct()
     return grouped.join(known, on="zip_code_prefix", how="left_anti")
@@ -148,7 +153,8 @@ def impute_coordinates(missing: DataFrame, picked: DataFrame, points=STATE_POINT
 
 
 def missing_postal_locations(geo: DataFrame, stg_customers: DataFrame, stg_sellers: DataFrame) -> DataFrame:
-    return impute_coordinates(missing_locations(geo, stg_customers, stg_sellers), pick_points(geo))
+    picked = pick_points(geo)
+    return impute_coordinates(missing_locations(geo, stg_customers, stg_sellers, picked), picked)
 
 
 def zip_status(prefix_text: Column) -> Column:
@@ -299,7 +305,7 @@ def stage_geolocation(
         flag((lat < -90) | (lat > 90)).alias("lat_out_of_range"),
         flag((lng < -180) | (lng > 180)).alias("lng_out_of_range"),
     )
-    imputed = impute_coordinates(missing_locations(geo, stg_customers, stg_sellers), picked).select(
+    imputed = impute_coordinates(missing_locations(geo, stg_customers, stg_sellers, picked), picked).select(
         F.col("zip_code_prefix").alias("geolocation_zip_code_prefix"),
         F.col("city").alias("geolocation_city"),
         F.col("state").alias("geolocation_state"),
