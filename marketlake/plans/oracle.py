@@ -70,15 +70,16 @@ stg_orders AS (
 
 STG_ORDER_ITEMS = f"""
 stg_order_items AS (
-  SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value,
+  SELECT order_id, order_item_id, product_id, seller_id, slt AS shipping_limit_date, price, freight_value,
     {flag("trim(product_id, ' ') = ''")} AS product_id_is_empty,
-    {flag("shipping_limit_date < TIMESTAMPTZ '2016-01-01 00:00:00+00'")} AS shipping_limit_too_old,
-    {flag("shipping_limit_date > TIMESTAMPTZ '2018-11-01 00:00:00+00'")} AS shipping_limit_is_future,
+    {flag("slt < TIMESTAMP '2016-01-01 00:00:00'")} AS shipping_limit_too_old,
+    {flag("slt > TIMESTAMP '2018-11-01 00:00:00'")} AS shipping_limit_is_future,
     {flag("price < 0")} AS price_is_negative, {flag("price = 0")} AS price_is_zero,
     {flag("price > 10000")} AS price_suspiciously_high, {flag("freight_value < 0")} AS freight_is_negative,
     {flag("freight_value > 1000")} AS freight_suspiciously_high, n > 1 AS had_duplicates
   FROM (
-    SELECT *, count(*) OVER (PARTITION BY order_id, order_item_id) AS n,
+    SELECT *, CAST(shipping_limit_date AT TIME ZONE 'UTC' AS TIMESTAMP) AS slt,
+      count(*) OVER (PARTITION BY order_id, order_item_id) AS n,
       row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY shipping_limit_date IS NULL,
         shipping_limit_date DESC NULLS LAST, product_id NULLS FIRST, seller_id NULLS FIRST, price NULLS FIRST,
         freight_value NULLS FIRST) AS rn
