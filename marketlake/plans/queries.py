@@ -57,10 +57,13 @@ def layers(spark: SparkSession, root: str, as_of=None, materialize: bool = True)
     planning calls, so one graph is kept per session, folder, ``as_of`` and
     snapshot of the folder's files (sizes, counts, modification times): jobs
     in one application share it, and a changed folder gets a fresh graph.
-    Nothing is cached on the executors; every job still reads the files.
+    Set ``marketlake.plan.reuse`` to false to build a fresh graph per call
+    (the snapshot lists the folder, which is slow on some object stores).
     """
     if not materialize:
         return Layers.from_path(spark, root, as_of, materialize=False)
+    if spark.conf.get("marketlake.plan.reuse", "true").lower() == "false":
+        return Layers.from_path(spark, root, as_of)
     key = (id(spark._jsparkSession), root, str(as_of_timestamp(as_of)), _snapshot(spark, root))
     graph = _PLANS.get(key)
     if graph is None:
