@@ -549,3 +549,20 @@ def revenue_forecast(sales: DataFrame, horizon: int = 6, as_of: _dt.datetime | N
         round2(F.greatest(F.col("fitted") - 1.96 * F.col("resid_sd"), F.lit(0.0))).alias("lower_bound"),
         round2(F.col("fitted") + 1.96 * F.col("resid_sd")).alias("upper_bound"),
     )
+
+
+def delivery_lane_performance(sales: DataFrame, durations: DataFrame) -> DataFrame:
+    """Per shipping lane (seller state, customer state): orders, delivered
+    orders, mean calendar days to delivery and the share delivered after
+    the estimated day. An order shipping from several seller states counts
+    once in each of its lanes."""
+    lanes = sales.select("seller_state", "customer_state", "order_id").distinct()
+    timing = durations.select("order_id", "actual_delivery_days", "delivery_vs_estimate_days")
+    joined = lanes.join(timing, "order_id", "left")
+    delivered = F.col("actual_delivery_days").isNotNull()
+    return joined.groupBy("seller_state", "customer_state").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(delivered).alias("delivered_orders"),
+        round2(F.avg("actual_delivery_days")).alias("avg_delivery_days"),
+        pct(F.count_if(delivered & (F.col("delivery_vs_estimate_days") > 0)), F.count_if(delivered)).alias("late_share_pct"),
+    )

@@ -341,6 +341,12 @@ def revenue_by_segment(spark, root, state: str = "SP", label: str = "product_cat
     return R.revenue_by_segment(layers(spark, root).sales, state, label)
 
 
+def delivery_lane_performance(spark, root):
+    """Orders, delivery days and late share per (seller state, customer state) lane."""
+    L = layers(spark, root)
+    return R.delivery_lane_performance(L.sales, M.delivery_durations(L.dim_orders))
+
+
 def revenue_trend(spark, root):
     return R.revenue_trend(layers(spark, root).sales)
 

@@ -63,3 +63,24 @@ def test_allocations_reconcile_with_payments(spark, data_dir):
     rows = per_order.join(paid, "order_id").join(items_all, "order_id").where("n = n_all").where(
         F.abs(F.col("alloc") - F.col("paid")) > F.col("n") * 0.005 + 1e-9)
     assert rows.count() == 0
+
+
+def test_delivery_lanes_against_plain_sql(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    L = q.layers(spark, root)
+    sales = L.sales.select("seller_state", "customer_state", "order_id").toPandas()
+    orders = L.dim_orders.select("order_id", "order_purchase_timestamp", "order_delivered_customer_date",
+                                 "order_estimated_delivery_date").toPandas()
+    con = duckdb.connect()
+    con.register("s", sales)
+    con.register("o", orders)
+    expected = con.execute("""
+        SELECT seller_state, customer_state, count(*) AS orders, count(d) AS delivered_orders, round(avg(d), 2),
+          round(count(*) FILTER (WHERE d IS NOT NULL AND late > 0) * 100.0 / nullif(count(d), 0), 2)
+        FROM (SELECT DISTINCT s.seller_state, s.customer_state, s.order_id,
+                date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS d,
+                date_diff('day', CAST(o.order_estimated_delivery_date AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS late
+              FROM s LEFT JOIN o USING (order_id))
+        GROUP BY 1, 2""").fetchall()
+    got = [tuple(r) for r in q.delivery_lane_performance(spark, root).collect()]
+    assert not diff(got, expected)
