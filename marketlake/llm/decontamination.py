@@ -12,19 +12,16 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.llm.bittable import bit_table, maybe_present
 from marketlake.llm.common import read_table
 from marketlake.llm.words import Block, byte_table, window_hashes, word_blocks
 
 WINDOW = 10
 GRAM = 5
-# The bit table has 2 ** TABLE_BITS bits: 8 MB, for any benchmark.
-TABLE_BITS = 26
-PAGE_BITS = 16
 
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
 
@@ -59,16 +56,6 @@ def _benchmark_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 yield pa.RecordBatch.from_arrays(columns, ["item", "width", "print", "hash"])
 
 
-def _bit_pages(slots: pd.DataFrame) -> pd.DataFrame:
-    bits = np.zeros(1 << PAGE_BITS, bool)
-    bits[slots["slot"].to_numpy() % (1 << PAGE_BITS)] = True
-    return pd.DataFrame({"page": [slots["slot"].iloc[0] >> PAGE_BITS], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-
-def _slots(prints: np.ndarray) -> np.ndarray:
-    return (prints.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 def _hits(table, widths: Sequence[int]):
     """Per text a row with its word count, and a row per fingerprint that may
     be the benchmark's, with the places and hashes of its windows."""
@@ -83,8 +70,7 @@ def _hits(table, widths: Sequence[int]):
                 yield _rows(batch, block.first_row + ids, n, np.zeros(len(n), np.int32), ids.astype(np.int64), np.arange(len(n) + 1) * 0, np.zeros((2, 0), np.int64))
                 for width in widths:
                     row, start, prints, hashes = _windows(block, width)
-                    slot = _slots(prints)
-                    kept = np.flatnonzero(bits[slot >> 3] >> (slot & 7).astype(np.uint8) & 1)
+                    kept = np.flatnonzero(maybe_present(bits, prints))
                     kept = kept[np.lexsort((prints[kept], row[kept]))]
                     row, start, prints, hashes = row[kept], start[kept], prints[kept], hashes[kept]
                     heads = np.flatnonzero(np.r_[len(row) > 0, (np.diff(row) != 0) | (prints[1:] != prints[:-1])][: len(row)])
@@ -111,14 +97,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     """
     kind, item_kind = docs.schema[key].dataType.simpleString(), benchmark.schema[item].dataType.simpleString()
     windows = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).mapInArrow(_benchmark_windows, f"item {item_kind}, width int, print long, hash long")
-    slots = windows.select(F.shiftrightunsigned("print", 64 - TABLE_BITS).alias("slot")).distinct()
-    bits = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    page = 1 << (PAGE_BITS - 3)
-    for row in slots.groupBy(F.shiftright("slot", PAGE_BITS)).applyInPandas(_bit_pages, "page long, bits binary").collect():
-        bits[row.page * page : (row.page + 1) * page] = np.frombuffer(row.bits, np.uint8)
     widths = sorted(row.width for row in windows.select("width").distinct().collect())
 
-    table = docs.sparkSession.sparkContext.broadcast(bits)
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(windows.select("print")))
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     found = rows.mapInArrow(_hits(table, widths), f"id {kind}, n_words long, width int, print long, starts array<long>, hashes array<long>")
     known = windows.groupBy("width", "print", "item").agg(F.collect_set("hash").alias("known"))
