@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # 2 ** TABLE_BITS bits are 8 MB, however many hashes go in.
@@ -31,3 +31,24 @@ def maybe_present(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """False where a hash is surely not in the table."""
     slot = (hashes.view(np.uint64) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
     return (table[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def may_be_listed(key: str, keys: DataFrame) -> Column:
+    """False for rows whose ``key`` is surely not in the only column of ``keys``.
+
+    A filter with it lets a join see only the rows it may need, so that the
+    texts of all others are never shuffled.
+    """
+    table = keys.sparkSession.sparkContext.broadcast(bit_table(keys.select(F.xxhash64(keys.columns[0]))))
+
+    @F.pandas_udf("boolean")
+    def listed(hashes: pd.Series) -> pd.Series:
+        return pd.Series(maybe_present(table.value, hashes.to_numpy()))
+
+    return listed(F.xxhash64(key))
+
+
+def without_rows(rows: DataFrame, key: str, rejected: DataFrame) -> DataFrame:
+    """``rows`` whose ``key`` is not in the stored table ``rejected``."""
+    listed = may_be_listed(key, rejected.select(key))
+    return rows.where(~listed).unionByName(rows.where(listed).join(rejected.select(key), key, "left_anti").select(*rows.columns))

@@ -20,12 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.bittable import bit_table, maybe_present
+from marketlake.llm.bittable import may_be_listed
 from marketlake.llm.common import pinned, read_table
 from marketlake.llm.components import connected_components
 from marketlake.llm.words import WHITE_SPACE, byte_table, mix, window_hashes, word_blocks
@@ -246,17 +245,6 @@ def _verify(width: int, percent: int):
     return verify
 
 
-def _texts_of(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` that may be in ``ids``, found without a shuffle of texts."""
-    table = texts.sparkSession.sparkContext.broadcast(bit_table(ids.select(F.xxhash64("id"))))
-
-    @F.pandas_udf("boolean")
-    def listed(hashes: pd.Series) -> pd.Series:
-        return pd.Series(maybe_present(table.value, hashes.to_numpy()))
-
-    return texts.where(listed(F.xxhash64("id")))
-
-
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of texts linked by shingle similarity.
 
@@ -293,7 +281,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     salt = F.explode(F.when(F.col("salts") > 1, F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).otherwise(F.array("salt")))
     blocks = placed.select("id", "n", "sketch", "meeting", salt.alias("in")).select(F.xxhash64("meeting", "in").alias("run"), "id", "n", "sketch")
     blocks = pinned(_in_runs(blocks).mapInArrow(_with_partner(percent), blocks.schema))
-    grown = _in_runs(blocks.join(_texts_of(texts, blocks), "id"))
+    grown = _in_runs(blocks.join(texts.where(may_be_listed("id", blocks.select("id"))), "id"))
     links = pinned(grown.mapInArrow(_grow_components(width, percent), "a long, b long"))
     first = connected_components(links).withColumnRenamed("node", "id")
 
@@ -311,7 +299,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
         .select(F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("run"), "id", "n", "sketch", "component", "block", "part", (F.col("part") != F.col("other")).alias("crossing"))
     )
     pairs = pinned(_in_runs(cells).mapInArrow(_open_pairs(percent), "a long, b long").distinct())
-    live = _texts_of(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    live = texts.where(may_be_listed("id", pairs.select(F.explode(F.array("a", "b")))))
     sides = pairs.join(live.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(live.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
     verified = sides.select("a", "b", "a_text", "b_text").mapInArrow(_verify(width, percent), "a long, b long")
 
