@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-CACHED_UNITS = 1 << 20
+CACHED_UNITS = 1 << 18
 
 
 class Tokenizer:
@@ -42,6 +42,19 @@ class Tokenizer:
         model.no_truncation()
         model.no_padding()
         self.encode = lambda text: model.encode(text, add_special_tokens=False).ids
+        self.merge = model.model.tokenize
+
+    def encode_unit(self, unit: str) -> list[int]:
+        """Ids of a space and ``unit``.
+
+        A unit of ASCII letters, with full stops or commas behind, splits into
+        these two parts only, so it goes straight to the merges.
+        """
+        word = unit.rstrip(".,")
+        if word.isascii() and word.isalpha():
+            ids = [token.id for token in self.merge("\u0120" + word)]
+            return ids + [token.id for token in self.merge(unit[len(word) :])] if len(word) < len(unit) else ids
+        return self.encode(" " + unit)
 
 
 class Units(dict):
@@ -59,7 +72,7 @@ class Units(dict):
     def __missing__(self, unit: str):
         if len(self) >= CACHED_UNITS:
             self.clear()
-        found = None if not unit or unit[0].isspace() else self.measure(self.tokenizer.encode(" " + unit))
+        found = None if not unit or unit[0].isspace() else self.measure(self.tokenizer.encode_unit(unit))
         self[unit] = found
         return found
 
