@@ -25,7 +25,7 @@ UNKNOWN = "und"
 # Bounds of what is learned from, per language.
 SAMPLE_TEXTS = 1000
 SAMPLE_WORDS = 4000
-CACHED_WORDS = 1 << 20
+CACHED_WORDS = 1 << 17
 
 # Words are runs of ASCII letters and non-ASCII characters.
 SEPARATORS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
