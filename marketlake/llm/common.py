@@ -9,8 +9,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Texts reach Python workers in batches of at most this size, so that a
+# worker's memory does not depend on the lengths of the texts.
+BATCH_BYTES = 8 << 20
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``<folder>/<name>.parquet``, a file or a folder of part files."""
+    _bound_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -20,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     It is the one named in ``spark.checkpoint.dir``; only a session without
     one, as in a local trial, gets a temporary folder.
     """
+    _bound_batches(spark)
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="marketlake-checkpoints-"))
