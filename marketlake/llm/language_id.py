@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import read_table
-from marketlake.llm.words import byte_table, word_blocks
+from marketlake.llm.words import Block, byte_table, word_blocks
 
 UNKNOWN = "und"
 # Bounds of what is learned from, per language.
 SAMPLE_TEXTS = 1000
 SAMPLE_WORDS = 4000
-CACHED_WORDS = 1 << 17
+CACHED_WORDS = 1 << 18
 
 # Words are runs of ASCII letters and non-ASCII characters.
 SEPARATORS = bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
@@ -99,7 +99,21 @@ class _Phrases:
         texts = [" " + " ".join(listed) + " " for listed in words.values()]
         self.automata = [suffix_automaton(text) for text in texts]
         self.weights = [log2(len(text)) for text in texts]
-        self.known: dict[int, tuple[float, ...]] = {}
+        self.places: dict[int, int] = {}
+        self.costs = np.zeros((CACHED_WORDS, len(texts) + 1), np.float32)
+
+    def look_up(self, distinct: np.ndarray, first: np.ndarray, block: Block) -> np.ndarray:
+        """A row per distinct word of a block; ``first`` is where it stands."""
+        out = np.zeros((len(distinct), self.costs.shape[1]))
+        at = np.array([self.places.get(value, -1) for value in distinct.tolist()], np.int64)
+        out[at >= 0] = self.costs[at[at >= 0]]
+        for i in np.flatnonzero(at < 0):
+            out[i] = self.of(block.data[block.starts[first[i]] : block.ends[first[i]]].tobytes())
+            if len(self.places) == CACHED_WORDS:
+                self.places.clear()
+            place = self.places[int(distinct[i])] = len(self.places)
+            self.costs[place] = out[i]
+        return out
 
     def of(self, word: bytes) -> tuple[float, ...]:
         letters = "".join(filter(str.isalpha, word.decode("utf-8", "ignore").lower()))
@@ -135,15 +149,7 @@ def identify_languages(docs: DataFrame, learned_from: Column, key: str = "doc_id
             for block in word_blocks(batch.column(1), table):
                 sums = np.zeros((len(block.bounds) - 1, len(names)))
                 distinct, first, word = np.unique(block.hashes, return_index=True, return_inverse=True)
-                if len(phrases.known) + len(distinct) > CACHED_WORDS:
-                    phrases.known.clear()
-                costs = []
-                for value, at in zip(distinct.tolist(), first.tolist(), strict=True):
-                    cost = phrases.known.get(value)
-                    if cost is None:
-                        cost = phrases.known[value] = phrases.of(block.data[block.starts[at] : block.ends[at]].tobytes())
-                    costs.append(cost)
-                costs = np.array(costs).reshape(-1, len(names))
+                costs = phrases.look_up(distinct, first, block)
                 for i in range(len(names)):
                     total = np.r_[0.0, np.cumsum(costs[word, i])]
                     sums[:, i] = total[block.bounds[1:]] - total[block.bounds[:-1]]
