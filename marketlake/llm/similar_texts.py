@@ -29,7 +29,7 @@ from marketlake.llm.common import pinned, read_table
 from marketlake.llm.components import connected_components
 from marketlake.llm.words import WHITE_SPACE, byte_table, mix, window_hashes, word_blocks
 
-SKETCH_BITS = 1024
+SKETCH_PARTS = 256
 # Records per block and rows per cell of compared pairs; more are split up.
 BLOCK_RECORDS = 2000
 HUB_RECORDS = 40
@@ -111,8 +111,8 @@ def _signatures(common, width: int, percent: int):
                 within = np.arange(bounds[-1]) - np.repeat(bounds[:-1], taken)
                 prefix = ordered[np.repeat(ends - sizes, taken) + within]
 
-                bits = np.bincount(rows * SKETCH_BITS + (hashes >> np.uint64(40)).astype(np.int64) % SKETCH_BITS, minlength=count * SKETCH_BITS) & 1
-                sketches = np.packbits(bits.astype(bool).reshape(count, SKETCH_BITS), axis=1)
+                parts = np.bincount(rows * SKETCH_PARTS + (hashes >> np.uint64(40)).astype(np.int64) % SKETCH_PARTS, minlength=count * SKETCH_PARTS)
+                sketches = parts.astype(np.uint8).reshape(count, SKETCH_PARTS)
                 columns = [batch.column(0).slice(first, count), pa.array(sizes)]
                 columns += [pa.array((d[ends] - d[ends - sizes]).view(np.int64)) for d in digests]
                 columns += [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(prefix.view(np.int64))), pa.array([s.tobytes() for s in sketches], pa.binary())]
@@ -122,14 +122,21 @@ def _signatures(common, width: int, percent: int):
 
 
 def _sketches(column) -> np.ndarray:
-    return np.frombuffer(b"".join(column), np.uint64).reshape(-1, SKETCH_BITS // 64)
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, SKETCH_PARTS)
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A lower bound on the shingles in which sets differ.
+
+    A sketch counts a set's shingles in each of SKETCH_PARTS parts, modulo
+    256; sets differ by at least the difference of their counts.
+    """
+    return np.minimum(a - b, b - a).sum(axis=-1, dtype=np.int64)
 
 
 def _may_link(a, b, a_size, b_size, percent: int) -> np.ndarray:
-    """False where sizes or sketches rule out the similarity. Sets differ in
-    at least as many shingles as their sketches differ in bits."""
-    apart = np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64)
-    close = (100 + percent) * apart <= (100 - percent) * (a_size + b_size)
+    """False where sizes or sketches rule out the similarity."""
+    close = (100 + percent) * _apart(a, b) <= (100 - percent) * (a_size + b_size)
     return close & (100 * np.minimum(a_size, b_size) >= percent * np.maximum(a_size, b_size))
 
 
@@ -227,8 +234,11 @@ def _open_pairs(percent: int):
                 apart = (component[a] != component[b]) & (block[a] != block[b]) & ~(crossing[a] & (part[a] == part[b]))
                 a, b = a[apart], b[apart]
                 near = _may_link(sketches[a], sketches[b], sizes[a], sizes[b], percent)
-                if near.any():
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[b[near]]), pa.array(ids[a[near]])], ["a", "b"])
+                a, b = a[near], b[near]
+                if len(a):
+                    differing = _apart(sketches[a], sketches[b])
+                    ends = np.minimum(component[a], component[b]), np.maximum(component[a], component[b])
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[b], ids[a], *ends, differing)], ["a", "b", "low", "high", "differing"])
 
     return pair
 
@@ -257,18 +267,21 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(texts, width))
-    signed = pinned(texts.mapInArrow(_signatures(common, width, percent), "id long, n long, d1 long, d2 long, prefix array<long>, sketch binary"))
+    signed = texts.mapInArrow(_signatures(common, width, percent), "id long, n long, d1 long, d2 long, prefix array<long>, sketch binary")
+    signed = pinned(signed.withColumn("group", F.xxhash64("n", "prefix")))
 
     # Equal sets are one record, named by its smallest id.
     digest = ["n", "d1", "d2"]
-    copies = signed.where("n > 0").groupBy(*digest).agg(F.min("id").alias("record"))
-    members = signed.select("id", *digest).join(copies, digest, "left").select("id", "n", F.coalesce("record", "id").alias("record"))
-    records = signed.join(copies.select(F.col("record").alias("id")), "id", "left_semi").select("id", "n", "sketch", "prefix", F.xxhash64("n", "prefix").alias("group"))
-
-    # Groups of equal prefix and size; shingles that only one record has lead nowhere.
-    groups = records.groupBy("group").agg(F.count("*").alias("members"), F.first("prefix").alias("prefix"))
-    postings = groups.select("group", "members", F.explode("prefix").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.sum("members").alias("records")).where("records > 1")
+    copies = signed.where("n > 0").groupBy(*digest).agg(F.min("id").alias("record"), F.first("group").alias("group"))
+    members = pinned(signed.select("id", *digest).join(copies, digest, "left").select("id", "n", F.coalesce("record", "id").alias("record"), "group"))
+    records = members.where("id = record and n > 0").select("id", "n", "group")
+
+    # Groups of equal prefix and size; shingles that only one record has, or
+    # two of incompatible size, lead nowhere.
+    groups = records.groupBy("group").agg(F.count("*").alias("members"), F.min("id").alias("id"))
+    postings = signed.select("id", "n", "prefix").join(groups, "id").select("group", "members", "n", F.explode("prefix").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.sum("members").alias("records"), F.min("n").alias("low"), F.max("n").alias("high"))
+    shared = shared.where((F.col("records") > 1) & ((F.col("records") > 2) | (100 * F.col("low") >= percent * F.col("high"))))
     postings = pinned(postings.join(shared, "shingle").select("shingle", "group", "records"))
 
     # Step 1: meet at the commonest shingle of the prefix.
@@ -276,7 +289,9 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
     salts = F.ceil(F.col("records") / BLOCK_RECORDS)
     # A few records go to every block of a split meeting, so that its parts connect.
     hub = F.pmod(F.xxhash64("id", F.lit(1)), F.col("records")) < HUB_RECORDS
-    placed = records.join(meeting, "group").withColumns({"salt": F.pmod(F.xxhash64("id"), salts), "salts": F.when(hub, salts).otherwise(0)})
+    placed = records.join(meeting, "group")
+    sketches = signed.select("id", "sketch").where(may_be_listed("id", placed.select("id")))
+    placed = placed.join(sketches, "id").withColumns({"salt": F.pmod(F.xxhash64("id"), salts), "salts": F.when(hub, salts).otherwise(0)})
     placed = pinned(placed.select("id", "n", "sketch", "group", "meeting", "salt", "salts", F.xxhash64("meeting", "salt").alias("block")))
     salt = F.explode(F.when(F.col("salts") > 1, F.sequence(F.lit(0).cast("long"), F.col("salts") - 1)).otherwise(F.array("salt")))
     blocks = placed.select("id", "n", "sketch", "meeting", salt.alias("in")).select(F.xxhash64("meeting", "in").alias("run"), "id", "n", "sketch")
@@ -298,13 +313,22 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, key: str =
         .withColumns({"part": F.pmod(F.xxhash64("id"), parts), "other": F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))})
         .select(F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other")).alias("run"), "id", "n", "sketch", "component", "block", "part", (F.col("part") != F.col("other")).alias("crossing"))
     )
-    pairs = pinned(_in_runs(cells).mapInArrow(_open_pairs(percent), "a long, b long").distinct())
-    live = texts.where(may_be_listed("id", pairs.select(F.explode(F.array("a", "b")))))
-    sides = pairs.join(live.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(live.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
-    verified = sides.select("a", "b", "a_text", "b_text").mapInArrow(_verify(width, percent), "a long, b long")
+    pairs = pinned(_in_runs(cells).mapInArrow(_open_pairs(percent), "a long, b long, low long, high long, differing long").distinct())
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        live = texts.where(may_be_listed("id", pairs.select(F.explode(F.array("a", "b")))))
+        sides = pairs.select("a", "b").join(live.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a").join(live.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
+        return pinned(sides.select("a", "b", "a_text", "b_text").mapInArrow(_verify(width, percent), "a long, b long"))
+
+    # The closest pair of two components usually links them; other pairs follow only if not.
+    closest = pinned(pairs.groupBy("low", "high").agg(F.min(F.struct("differing", "a", "b")).alias("pair")).select("low", "high", "pair.a", "pair.b"))
+    sure = linked(closest)
+    failed = closest.join(sure, ["a", "b"], "left_anti")
+    rest = pairs.join(failed.select("low", "high"), ["low", "high"], "left_semi").join(failed.select("a", "b"), ["a", "b"], "left_anti")
+    verified = sure.unionByName(linked(pinned(rest.select("a", "b"))))
 
     final = connected_components(links.unionByName(verified))
-    return members.join(final.withColumnRenamed("node", "record"), "record", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "record").alias("component_id"))
+    return members.drop("group").join(final.withColumnRenamed("node", "record"), "record", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "record").alias("component_id"))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
