@@ -513,7 +513,7 @@ def freshness_and_volume(
     if previous is None:
         previous = now.sparkSession.createDataFrame([], "table_name string, row_count bigint")
     prev = previous.select(F.col("table_name").alias("_t"), F.col("row_count").cast("long").alias("previous_row_count"))
-    return now.join(F.broadcast(prev), F.col("table_name") == F.col("_t"), "left").select(
+    return now.join(prev, F.col("table_name") == F.col("_t"), "left").select(
         "table_name",
         "row_count",
         "previous_row_count",
