@@ -6,7 +6,7 @@ between their postal points and the buyer's position (basket and calendar
 figures are also derived, for analysis). The
 learner is Spark ML's gradient-boosted trees with absolute-error loss,
 trained on the labelled orders outside the holdout (order ids ending in
-'f'), with a fixed seed on range-partitioned input so reruns agree.
+'f'), with a fixed seed and a fixed order of rows, so reruns agree.
 """
 
 from __future__ import annotations
@@ -46,6 +46,11 @@ NUMERIC = (
 )
 
 
+TRAINING_PARTITIONS = 64
+# Training rows beyond this number add time, not accuracy.
+MAX_TRAINING_ROWS = 1_000_000
+
+
 def _haversine_km(lat1, lng1, lat2, lng2):
     r = F.lit(6371.0)
     p1, p2 = F.radians(lat1), F.radians(lat2)
@@ -68,8 +73,8 @@ def purchase_features(layers) -> DataFrame:
         "order_id", "customer_id", "purchase_ts"
     )
     geo = one_point_per_prefix(layers.stg_geolocation).select(
-        F.col("geolocation_zip_code_prefix").alias("zip"), F.col("geolocation_lat").alias("lat"),
-        F.col("geolocation_lng").alias("lng"),
+        F.col("geolocation_zip_code_prefix").alias("zip"), F.round("geolocation_lat", 4).alias("lat"),
+        F.round("geolocation_lng", 4).alias("lng"),
     )
     cust = layers.stg_customers.select(
         "customer_id", F.upper(F.trim("customer_state")).alias("customer_state"),
@@ -119,7 +124,7 @@ def purchase_features(layers) -> DataFrame:
         F.coalesce("main_category", F.lit("?")).alias("main_category"),
         (F.col("czip").cast("double") / 1000).cast("int").cast("double").alias("customer_region"),
         (F.col("szip").cast("double") / 1000).cast("int").cast("double").alias("seller_region"),
-        _haversine_km(F.col("customer_lat"), F.col("customer_lng"), F.col("seller_lat"), F.col("seller_lng")).alias("distance_km"),
+        _haversine_km(F.col("customer_lat"), F.col("customer_lng"), F.col("seller_lat"), F.col("seller_lng")).cast("decimal(12,3)").cast("double").alias("distance_km"),
         (F.col("customer_state") == F.col("seller_state")).cast("double").alias("same_state"),
         "items",
         "sellers",
@@ -148,9 +153,9 @@ def fit_delivery_model(train: DataFrame, seed: int = 42, max_iter: int = 30, max
         featuresCol="features", labelCol="label", lossType="absolute", maxIter=max_iter, maxDepth=max_depth,
         minInstancesPerNode=10, maxBins=64, stepSize=0.1, seed=seed,
     )
-    # Range partitioning on the key fixes the input order, so binning
-    # samples and tree building repeat exactly.
-    ordered = train.repartitionByRange("order_id").sortWithinPartitions("order_id")
+    # The learner samples rows by their place to choose split points. A fixed
+    # number of hash partitions, each sorted, gives every row the same place.
+    ordered = train.repartition(TRAINING_PARTITIONS, "order_id").sortWithinPartitions("order_id")
     return Pipeline(stages=[*indexers, assembler, gbt]).fit(ordered)
 
 
@@ -161,7 +166,8 @@ def delivery_days_model(layers) -> tuple[DataFrame, DataFrame]:
     labels = delivery_labels(layers.stg_orders)
     labelled = features.join(labels, "order_id", "inner")
     train = labelled.where(~in_holdout())
-    model = fit_delivery_model(train)
+    share = MAX_TRAINING_ROWS / max(train.count(), 1)
+    model = fit_delivery_model(train.where(F.pmod(F.xxhash64("order_id"), F.lit(1_000_000)) < share * 1_000_000))
     scored = model.transform(features)
     predictions = scored.select(
         "order_id",

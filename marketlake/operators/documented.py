@@ -9,7 +9,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.columns import flag, ts_lit
+from marketlake.functions.columns import flag, money_sum, ts_lit
+
+# Totals of doubles agree to about this share of their size.
+RELATIVE_TOLERANCE = 1e-9
 
 
 def clean_by_flags(
@@ -69,7 +72,8 @@ def reconcile_layers(layers, tolerance: float = 0.01) -> DataFrame:
        calendar against revenue mart rows.
     5. segment_completeness: people of the revenue mart without a segment.
     6. revenue_totals: item revenue of the revenue, customer, seller and
-       geographic marts against the fact (within ``tolerance``).
+       geographic marts against the fact (within ``tolerance``, or a billionth
+       of a larger total).
     7. state_coverage: customer states of the revenue mart missing from the
        geographic mart.
     """
@@ -77,8 +81,8 @@ def reconcile_layers(layers, tolerance: float = 0.01) -> DataFrame:
     rev = layers.revenue_mart
     rows = []
 
-    items = layers.stg_order_items.groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("it"))
-    pays = layers.stg_order_payments.groupBy("order_id").agg(F.sum("payment_value").alias("pv"))
+    items = layers.stg_order_items.groupBy("order_id").agg((money_sum("price") + money_sum("freight_value")).alias("it"))
+    pays = layers.stg_order_payments.groupBy("order_id").agg(money_sum("payment_value").alias("pv"))
     both = items.join(pays, "order_id", "inner")
     rows.append(
         both.agg(
@@ -96,6 +100,10 @@ def reconcile_layers(layers, tolerance: float = 0.01) -> DataFrame:
         ("order_sk", layers.dim_orders, "order_sk"),
         ("payment_sk", layers.dim_payment, "payment_sk"),
         ("review_sk", layers.dim_order_reviews, "review_sk"),
+        ("order_date_sk", layers.dim_date, "date_sk"),
+        ("shipping_limit_date_sk", layers.dim_date, "date_sk"),
+        ("customer_geography_sk", layers.dim_geolocation, "geolocation_sk"),
+        ("seller_geography_sk", layers.dim_geolocation, "geolocation_sk"),
     ):
         keys = dim.select(F.col(key).alias("_k")).distinct()
         orphan_parts.append(
@@ -146,19 +154,19 @@ def reconcile_layers(layers, tolerance: float = 0.01) -> DataFrame:
         )
     )
 
-    base = layers.sales.agg(F.sum("price").alias("expected"))
+    base = layers.sales.agg(money_sum("price").alias("expected"))
     totals = (
-        rev.agg(F.sum("item_price").alias("t"))
-        .unionByName(layers.customer_mart.agg(F.sum("total_spent").alias("t")))
-        .unionByName(layers.seller_mart.agg(F.sum("total_revenue").alias("t")))
-        .unionByName(layers.geographic_mart.agg(F.sum("total_revenue").alias("t")))
+        rev.agg(money_sum("item_price").alias("t"))
+        .unionByName(layers.customer_mart.agg(money_sum("total_spent").alias("t")))
+        .unionByName(layers.seller_mart.agg(money_sum("total_revenue").alias("t")))
+        .unionByName(layers.geographic_mart.agg(money_sum("total_revenue").alias("t")))
     )
     rows.append(
         totals.crossJoin(base)
         .agg(
             F.first("expected").alias("expected"),
             F.max(F.abs(F.col("t") - F.col("expected"))).alias("actual"),
-            F.count_if(F.abs(F.col("t") - F.col("expected")) > tolerance).cast("long").alias("failures"),
+            F.count_if(F.abs(F.col("t") - F.col("expected")) > F.greatest(F.lit(tolerance), F.abs("expected") * RELATIVE_TOLERANCE)).cast("long").alias("failures"),
         )
         .select(F.lit("revenue_totals").alias("check_name"), "expected", "actual", "failures")
     )

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import rules as R
@@ -35,6 +35,7 @@ from marketlake.functions.columns import (
     year_quarter_label,
     year_week_label,
 )
+from marketlake.operators.ranking import number_in_steps
 from marketlake.operators.warehouse import CALENDAR_END, CALENDAR_START
 
 
@@ -148,38 +149,30 @@ def item_context(df: DataFrame) -> DataFrame:
     customer record; distinct orders per seller-month and items per
     product-month.
 
-    Positions are ranked with ``rank_within_groups`` (range-partitioned),
-    and the per-group figures are grouped aggregates joined back, so no
-    order, buyer record, seller or product is handled by a single task.
+    An order and a customer record (which belongs to one order) have few
+    items, so windows serve them. Sellers and products may have very many:
+    their figures are grouped aggregates joined back.
     """
-    from marketlake.operators.ranking import rank_within_groups
-
-    per_order = df.groupBy(F.col("order_id").alias("_o")).agg(
-        F.count(F.lit(1)).alias("total_items_in_order"),
-        money_sum("item_price").alias("total_order_value"),
-    )
     seller_month = df.groupBy("seller_id", "order_year", "order_month").agg(
         F.countDistinct("order_id").alias("seller_monthly_orders")
     )
     product_month = df.groupBy("product_id", "order_year", "order_month").agg(
         F.count(F.lit(1)).alias("product_monthly_sales")
     )
-    # Ties are broken by the remaining key columns so both sequences are a
-    # total order (equal to ROW_NUMBER).
-    sequenced = rank_within_groups(
-        df, ["order_id"], [F.col("order_item_id").asc_nulls_first(), F.col("revenue_sk").asc_nulls_first()],
-        "item_sequence_in_order", method="row_number",
-    )
-    sequenced = rank_within_groups(
-        sequenced,
-        ["customer_id"],
-        [F.col("order_date").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
-         F.col("order_item_id").asc_nulls_first(), F.col("revenue_sk").asc_nulls_first()],
-        "customer_order_sequence",
-        method="row_number",
+    order = Window.partitionBy("order_id")
+    position = order.orderBy(F.asc_nulls_first("order_item_id"), F.asc_nulls_first("revenue_sk"))
+    record = Window.partitionBy("customer_id").orderBy(
+        *[F.asc_nulls_first(c) for c in ("order_date", "order_id", "order_item_id", "revenue_sk")]
     )
     return (
-        sequenced.join(per_order, F.col("order_id").eqNullSafe(F.col("_o")), "left").drop("_o")
+        df.withColumns(
+            {
+                "item_sequence_in_order": F.row_number().over(position).cast("long"),
+                "total_items_in_order": F.count(F.lit(1)).over(order),
+                "total_order_value": F.sum(F.col("item_price").cast("decimal(38,6)")).over(order).cast("double"),
+                "customer_order_sequence": F.row_number().over(record).cast("long"),
+            }
+        )
         .join(seller_month, on=["seller_id", "order_year", "order_month"], how="left")
         .join(product_month, on=["product_id", "order_year", "order_month"], how="left")
     )
@@ -711,36 +704,29 @@ def order_aggregates(fact_rows: DataFrame) -> DataFrame:
     score = F.col("review_score")
     volume = F.col("product_length_cm") * F.col("product_width_cm") * F.col("product_height_cm")
     keys = [F.col("order_id")] + [F.col(src).alias(dst) for src, dst in ORDER_ATTRIBUTES.items()]
-    return aggregate_with_distincts(
-        fact_rows,
-        keys,
-        [
-            F.count(F.lit(1)).alias("total_items"),
-            money_sum("price").alias("total_item_value"),
-            money_sum("freight_value").alias("total_freight_value"),
-            money_sum("payment_value").alias("total_payment_value"),
-            F.avg("price").alias("avg_item_price"),
-            F.max("price").alias("max_item_price"),
-            F.min("price").alias("min_item_price"),
-            F.avg("payment_installments").alias("avg_installments"),
-            F.max("payment_installments").alias("max_installments"),
-            n_distinct_small("payment_type").alias("payment_methods_used"),
-            F.avg("product_weight_g").alias("avg_product_weight"),
-            F.sum("product_weight_g").alias("total_order_weight"),
-            F.avg(volume).alias("avg_product_volume"),
-            n_distinct_small("seller_state").alias("seller_states_count"),
-            F.avg(score).alias("avg_review_score"),
-            F.count(F.when(score >= 4, 1)).alias("positive_reviews"),
-            F.count(F.when(score <= 2, 1)).alias("negative_reviews"),
-            F.count(F.when(score > 0, 1)).alias("total_reviews"),
-        ],
-        {
-            "total_sellers": "seller_id",
-            "total_products": "product_id",
-            "total_categories": "product_category_name_english",
-            "seller_cities_count": "seller_city",
-        },
-        by=["order_id"],
+    return fact_rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_items"),
+        money_sum("price").alias("total_item_value"),
+        money_sum("freight_value").alias("total_freight_value"),
+        money_sum("payment_value").alias("total_payment_value"),
+        F.avg("price").alias("avg_item_price"),
+        F.max("price").alias("max_item_price"),
+        F.min("price").alias("min_item_price"),
+        F.avg("payment_installments").alias("avg_installments"),
+        F.max("payment_installments").alias("max_installments"),
+        n_distinct_small("payment_type").alias("payment_methods_used"),
+        F.avg("product_weight_g").alias("avg_product_weight"),
+        F.sum("product_weight_g").alias("total_order_weight"),
+        F.avg(volume).alias("avg_product_volume"),
+        n_distinct_small("seller_state").alias("seller_states_count"),
+        F.avg(score).alias("avg_review_score"),
+        F.count(F.when(score >= 4, 1)).alias("positive_reviews"),
+        F.count(F.when(score <= 2, 1)).alias("negative_reviews"),
+        F.count(F.when(score > 0, 1)).alias("total_reviews"),
+        n_distinct_small("seller_id").alias("total_sellers"),
+        n_distinct_small("product_id").alias("total_products"),
+        n_distinct_small("product_category_name_english").alias("total_categories"),
+        n_distinct_small("seller_city").alias("seller_cities_count"),
     )
 
 
@@ -801,23 +787,17 @@ def order_value(df: DataFrame) -> DataFrame:
 
 def repeat_purchase(df: DataFrame) -> DataFrame:
     """Orders per person, order sequence by date, and the global ratio of
-    orders to people (a one-row aggregate, broadcast)."""
-    per_person = df.groupBy(F.col("customer_unique_id").alias("_person")).agg(
-        F.count(F.lit(1)).alias("customer_total_orders")
-    )
+    orders to people (a one-row aggregate, broadcast). Orders without a
+    person are one group, however many they are."""
     overall = df.agg(
         F.round(ratio(F.count(F.lit(1)), F.count_distinct("customer_unique_id")), 2).alias("avg_orders_per_customer")
     )
-    from marketlake.operators.ranking import rank_within_groups
-
-    joined = (
-        df.join(per_person, on=F.col("customer_unique_id").eqNullSafe(F.col("_person")), how="left")
-        .drop("_person")
-        .crossJoin(F.broadcast(overall))
-    )
-    order = [F.col(c).asc_nulls_first() for c in ("order_date", "order_purchase_timestamp", "order_id")]
+    order = [F.asc_nulls_first(c) for c in ("order_purchase_timestamp", "order_id")]
     return (
-        rank_within_groups(joined, ["customer_unique_id"], order, "customer_order_sequence", method="row_number")
+        number_in_steps(
+            df, "customer_unique_id", F.col("order_date"), order, "customer_order_sequence", size="customer_total_orders"
+        )
+        .crossJoin(F.broadcast(overall))
         .withColumn("customer_order_behavior", R.customer_order_behavior("customer_total_orders"))
     )
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import rules as R
-from marketlake.functions.columns import flag, pad_postal, pct, round2, ts_lit
+from marketlake.functions.columns import first_match, flag, pad_postal, pct, round2, ts_lit
 from marketlake.functions.rules import STAGING_VALID_STATES
 from marketlake.operators.locations import (
-    CITY_ALLOWED,
     LAT_BOUNDS,
     LNG_BOUNDS,
     one_point_per_prefix,
@@ -377,63 +376,69 @@ def cardinality_profile(geo: DataFrame) -> DataFrame:
 
 # Strict audit of the geolocation feed -------------------------------------
 
-# Upper-case accented letters, rejected by the strict city check.
-_UPPER_ACCENTS = "ÀÁÂÃÄÇÈÉÊËÌÍÎÏÑÒÓÔÕÖÙÚÛÜÝŸ"
+# Letters that the strict city check accepts; it rejects accented capitals.
+_CITY_LETTERS = "a-zA-Zàáâãäçèéêëìíîïñòóôõöùúûüýÿ"
 
 
-def strict_location_issues(geo: DataFrame, valid: Sequence[str] = STAGING_VALID_STATES):
-    """Named strict checks over raw geolocation rows: (issue, predicate)."""
+def strict_location_issues(valid: Sequence[str] = STAGING_VALID_STATES) -> dict[str, list[tuple[Column, str]]]:
+    """Per field of a raw geolocation row, its checks in order: (predicate, issue)."""
     z = F.col("geolocation_zip_code_prefix").cast("string")
     c, s = F.col("geolocation_city"), F.col("geolocation_state")
     lat, lng = F.col("geolocation_lat"), F.col("geolocation_lng")
-    lower_allowed = CITY_ALLOWED.replace(_UPPER_ACCENTS, "")
-    up = F.upper(F.trim(c))
-    return [
-        ("ZIP_NULL", z.isNull()),
-        ("ZIP_WRONG_LENGTH", F.length(pad_postal("geolocation_zip_code_prefix")) != 5),
-        ("ZIP_NOT_NUMERIC", ~z.rlike(r"^[0-9]+\z")),
-        ("ZIP_TOO_LOW", F.col("geolocation_zip_code_prefix") < 1000),
-        ("ZIP_TOO_HIGH", F.col("geolocation_zip_code_prefix") > 99999),
-        ("CITY_NULL", c.isNull()),
-        ("CITY_EMPTY", F.length(F.trim(c)) == 0),
-        ("CITY_TOO_SHORT", F.length(F.trim(c)) < 2),
-        ("CITY_TOO_LONG", F.length(c) > 50),
-        ("CITY_CONTAINS_NUMBERS", c.rlike("[0-9]")),
-        ("CITY_INVALID_CHARS", c.rlike(f"[^{lower_allowed}]")),
-        ("CITY_BAD_FIRST_CHAR", ~c.rlike(f"^[{lower_allowed.replace(chr(92) + 's', '').replace(chr(92) + '-', '')}]")),
-        ("STATE_NULL", s.isNull()),
-        ("STATE_WRONG_LENGTH", F.length(s) != 2),
-        ("STATE_NOT_UPPERCASE", s.rlike("^[A-Za-z]{2}\\z") & (s != F.upper(s))),
-        ("STATE_NOT_BRAZILIAN", ~F.upper(F.trim(s)).isin(*valid)),
-        ("LAT_NULL", lat.isNull()),
-        ("LAT_OUT_OF_BRAZIL_BOUNDS", ~lat.between(*LAT_BOUNDS)),
-        ("LNG_NULL", lng.isNull()),
-        ("LNG_OUT_OF_BRAZIL_BOUNDS", ~lng.between(*LNG_BOUNDS)),
-        ("CITY_STATE_MISMATCH", (up.isin("RIO DE JANEIRO") & (F.upper(s) == "SP")) | (up.isin("SAO PAULO", "SÃO PAULO") & (F.upper(s) == "RJ"))),
-        ("QUESTIONABLE_DF_CITY", (F.upper(s) == "DF") & ~up.isin("BRASILIA", "BRASÍLIA")),
-    ]
+    city = F.lower(c)
+    return {
+        # Prefixes are numbers here, so leading zeros are not missing digits.
+        "zip": [
+            (z.isNull(), "ZIP_NULL"),
+            (F.length(z) > 5, "ZIP_WRONG_LENGTH"),
+            (~z.rlike(r"^[0-9]+\z"), "ZIP_NOT_NUMERIC"),
+            (F.col("geolocation_zip_code_prefix") < 1000, "ZIP_TOO_LOW"),
+        ],
+        "city": [
+            (c.isNull(), "CITY_NULL"),
+            (F.length(F.trim(c)) == 0, "CITY_EMPTY"),
+            (F.length(F.trim(c)) < 2, "CITY_TOO_SHORT"),
+            (F.length(F.trim(c)) > 50, "CITY_TOO_LONG"),
+            (c.rlike("[0-9]"), "CITY_CONTAINS_NUMBERS"),
+            (c.rlike(rf"[^{_CITY_LETTERS}\s\-']"), "CITY_INVALID_CHARS"),
+            (c.rlike(f"^[^{_CITY_LETTERS}]"), "CITY_BAD_FIRST_CHAR"),
+        ],
+        "state": [
+            (s.isNull(), "STATE_NULL"),
+            (F.length(F.trim(s)) != 2, "STATE_WRONG_LENGTH"),
+            (~s.rlike(r"^[A-Z]{2}\z"), "STATE_INVALID_FORMAT"),
+            (~s.isin(*valid), "STATE_NOT_BRAZILIAN"),
+        ],
+        "lat": [(lat.isNull(), "LAT_NULL"), (~lat.between(*LAT_BOUNDS), "LAT_OUT_OF_BRAZIL_BOUNDS")],
+        "lng": [(lng.isNull(), "LNG_NULL"), (~lng.between(*LNG_BOUNDS), "LNG_OUT_OF_BRAZIL_BOUNDS")],
+        "place": [
+            ((s == "SP") & city.like("%rio%de%janeiro%"), "CITY_STATE_MISMATCH"),
+            ((s == "RJ") & city.like("%sao%paulo%"), "CITY_STATE_MISMATCH"),
+            ((s == "DF") & ~city.like("%brasilia%") & ~city.like("%brasília%"), "QUESTIONABLE_DF_CITY"),
+        ],
+    }
 
 
 def location_quality_score(geo: DataFrame, worst: int = 20, valid: Sequence[str] = STAGING_VALID_STATES) -> DataFrame:
     """Strict audit of the raw geolocation feed in one long table.
 
-    ``section`` is 'issue' (rows failing each check and their share),
-    'overall' (rows passing every check), 'state' (per raw state: share of
-    rows whose prefix and city pass) or 'worst_row' (the ``worst`` rows
-    failing most checks, with the failed checks listed).
+    A field counts under the first check that it fails. ``section`` is
+    'issue' (rows failing each check and their share), 'overall' (rows passing
+    every check), 'state' (per raw state: share of rows whose prefix and city
+    pass) or 'worst_row' (the ``worst`` rows with most failing fields, with
+    the failed checks listed).
     """
-    checks = strict_location_issues(geo, valid)
-    flagged = geo.withColumns({f"_i{i}": flag(p) for i, (_, p) in enumerate(checks)})
-    n_issues = sum((F.col(f"_i{i}").cast("int") for i in range(len(checks))), F.lit(0))
-    flagged = flagged.withColumn("_issues", n_issues)
+    checks = strict_location_issues(valid)
+    failed = {field: F.col(f"_{field}") for field in checks}
+    flagged = geo.withColumns({f"_{field}": first_match(pairs, None) for field, pairs in checks.items()})
+    flagged = flagged.withColumn("_issues", sum((f.isNotNull().cast("int") for f in failed.values()), F.lit(0)))
+    issues_of = {name: field for field, pairs in checks.items() for _, name in pairs}
     one = flagged.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("_issues") == 0).alias("_clean"),
-        *[F.count_if(F.col(f"_i{i}")).alias(f"_c{i}") for i in range(len(checks))],
-    )
-    items = F.array(
-        *[F.struct(F.lit(name).alias("item"), F.col(f"_c{i}").cast("long").alias("record_count")) for i, (name, _) in enumerate(checks)]
+        *[F.count_if(failed[field] == name).alias(name) for name, field in issues_of.items()],
     )
+    items = F.array(*[F.struct(F.lit(name).alias("item"), F.col(name).alias("record_count")) for name in issues_of])
     issues = one.select(F.col("_rows"), F.explode(items).alias("m")).select(
         F.lit("issue").alias("section"), "m.item", "m.record_count", pct("m.record_count", "_rows").alias("percentage"),
         F.lit(None).cast("string").alias("detail"),
@@ -443,15 +448,14 @@ def location_quality_score(geo: DataFrame, worst: int = 20, valid: Sequence[str]
         F.col("_clean").cast("long").alias("record_count"), pct("_clean", "_rows").alias("percentage"),
         F.lit(None).cast("string").alias("detail"),
     )
-    zip_city_bad = [i for i, (name, _) in enumerate(checks) if name.startswith(("ZIP_", "CITY_")) and name != "CITY_STATE_MISMATCH"]
-    ok = ~F.greatest(*[F.col(f"_i{i}") for i in zip_city_bad])
+    ok = failed["zip"].isNull() & failed["city"].isNull()
     per_state = flagged.groupBy(F.col("geolocation_state").alias("item")).agg(
         F.count(F.lit(1)).alias("record_count"), F.count_if(ok).alias("_ok")
     ).select(
         F.lit("state").alias("section"), "item", "record_count", pct("_ok", "record_count").alias("percentage"),
         F.lit(None).cast("string").alias("detail"),
     )
-    names = F.concat_ws("|", *[F.when(F.col(f"_i{i}"), F.lit(name)) for i, (name, _) in enumerate(checks)])
+    names = F.concat_ws("|", *failed.values())
     order = [F.desc("_issues"), F.asc_nulls_last("geolocation_zip_code_prefix"), F.asc_nulls_last("geolocation_city"),
              F.asc_nulls_last("geolocation_state"), F.asc_nulls_last("geolocation_lat"), F.asc_nulls_last("geolocation_lng")]
     worst_rows = (
@@ -526,13 +530,20 @@ def freshness_and_volume(
 def approx_cardinality(tables: Mapping[str, DataFrame], columns: Mapping[str, Sequence[str]], lg_k: int = 14) -> DataFrame:
     """Approximate distinct non-NULL values per column with mergeable HLL
     sketches (exact in their list mode for small counts); one pass per
-    table."""
+    table. Sketches skip empty text, which is added as one more value."""
+
+    def distinct(df: DataFrame, c: str) -> Column:
+        found = F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+        if df.schema[c].dataType.typeName() != "string":
+            return found
+        return found + F.coalesce(F.max((F.col(c) == "").cast("long")), F.lit(0))
+
     parts = []
     for name, cols in columns.items():
         df = tables[name]
         agg = df.agg(
             F.count(F.lit(1)).alias("_rows"),
-            *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_a{i}") for i, c in enumerate(cols)],
+            *[distinct(df, c).alias(f"_a{i}") for i, c in enumerate(cols)],
         )
         items = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_a{i}").cast("long").alias("approx_distinct")) for i, c in enumerate(cols)])
         parts.append(

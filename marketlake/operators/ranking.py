@@ -1,4 +1,4 @@
-"""Ranking within groups without funnelling a large group into one task."""
+"""Numbering the rows of groups of any size."""
 
 from __future__ import annotations
 
@@ -8,70 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Groups up to this many rows are ranked by a plain window in one task.
-MAX_GROUP_ROWS = 2_000_000
-
-
-def rank_within_groups(
+def number_in_steps(
     df: DataFrame,
-    groups: Sequence[str],
-    value: str | Sequence[Column],
+    group: str,
+    step: Column,
+    order: Sequence[Column],
     name: str,
-    descending: bool = True,
-    method: str = "rank",
+    descending: bool = False,
+    ties: bool = False,
+    size: str | None = None,
 ) -> DataFrame:
-    """SQL ``rank()`` (or ``row_number()``) within ``groups``.
-
-    ``value`` is a column name (ranked descending by default, NULLs last)
-    or a list of sort orders. A plain ranking window puts each group in one
-    task, so a group holding most rows would be sorted by a single task.
-    Here rows are range-partitioned on (groups, order): a large group is
-    spread over many partitions, and equal keys never straddle two. Each
-    partition ranks its own rows; a small table of per-partition group
-    counts gives the offset to add, the number of rows of the same group in
-    earlier partitions. With a total order, ``rank`` equals ``row_number``.
-
-    The partition numbers are pinned by checkpointing the range-partitioned
-    rows into the cluster's checkpoint folder; without one the function
-    falls back to a plain window. A first count of the largest group decides:
-    when no group exceeds ``marketlake.rank.maxGroupRows`` (default
-    2,000,000) the plain window is used, since every group then fits one
-    task.
+    """``row_number()`` within ``group``, or ``rank()`` with ``ties``.
+
+    A group, such as all rows without a buyer, may hold most of the rows, so
+    no task gets it whole. ``step`` is a coarse value of the sort key, such as
+    the day of a time. A task numbers the rows of one step by ``order`` and
+    adds the rows of earlier steps, known from a table of counts. Steps are
+    ``descending`` or not, as ``order`` is; NULLs come last or first.
+    ``size`` names a column for the number of rows in the group.
     """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if isinstance(value, str):
-        order = [F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
-    else:
-        order = list(value)
-    ranked_fn = F.rank() if method == "rank" else F.row_number()
-    plain = df.withColumn(name, ranked_fn.over(Window.partitionBy(*groups).orderBy(*order)).cast("long"))
-    if not spark.sparkContext.getCheckpointDir():
-        # Without a shared checkpoint folder the partition numbers cannot be
-        # pinned down, so fall back to a plain ranking window.
-        return plain
-    # Size of the largest group: one map-side-combined count. Groups a task
-    # can sort comfortably take the plain window.
-    limit = int(spark.conf.get("marketlake.rank.maxGroupRows", str(MAX_GROUP_ROWS)))
-    biggest = df.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-    if biggest <= limit:
-        return plain
-    # The partition number must be read once and stored: a second
-    # evaluation of the range exchange may sample other boundaries.
-    ranged = (
-        df.repartitionByRange(parts, *[F.col(g).asc_nulls_first() for g in groups], *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    counts = ranged.groupBy("_part", *groups).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", *groups, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_part", *groups).orderBy(*order)
-    ranked = ranged.withColumn("_local", ranked_fn.over(local))
-    keys = ["_part", *groups]
-    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"o.{k}")) for k in keys]
-    joined = ranked.alias("l").join(offsets.alias("o"), cond, "inner")
-    return joined.select(
-        *[F.col(f"l.{c}") for c in df.columns],
-        (F.col("o._offset") + F.col("l._local")).cast("long").alias(name),
-    )
+    by_step = (F.desc_nulls_last if descending else F.asc_nulls_first)("_step")
+    whole = Window.partitionBy("_group")
+    earlier = whole.orderBy(by_step).rowsBetween(Window.unboundedPreceding, -1)
+    stepped = df.withColumn("_own_step", step)
+    counts = stepped.groupBy(F.col(group).alias("_group"), F.col("_own_step").alias("_step")).agg(F.count("*").alias("_n"))
+    counts = counts.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(whole)})
+    within = (F.rank() if ties else F.row_number()).over(Window.partitionBy(group, "_own_step").orderBy(*order))
+    same = F.col(group).eqNullSafe(F.col("_group")) & F.col("_own_step").eqNullSafe(F.col("_step"))
+    numbered = stepped.withColumn("_within", within).join(counts, same)
+    sizes = [F.col("_size").alias(size)] if size else []
+    return numbered.select(*df.columns, (F.col("_before") + F.col("_within")).cast("long").alias(name), *sizes)

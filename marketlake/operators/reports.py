@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import date_lit, first_match, money_avg, money_sum, pct, ratio, ratio_or_zero, round2
 from marketlake.operators.marts import calendar_filter
+from marketlake.operators.ranking import number_in_steps
 
 
 def number_top_k(df: DataFrame, order_cols, k: int, rank_name: str) -> DataFrame:
@@ -486,14 +487,15 @@ def product_mart(sales: DataFrame, cutoffs: Sequence[float]) -> DataFrame:
     share a rank)."""
     if len(cutoffs) != 5 or any(a <= b for a, b in zip(cutoffs, cutoffs[1:])):
         raise ValueError("cutoffs must be five strictly descending values")
-    from marketlake.operators.ranking import rank_within_groups
-
     agg = sales.groupBy("product_id").agg(
         F.first("product_category_name_english").alias("category_en"), money_sum("price").alias("total_revenue")
     )
     rev = F.col("total_revenue")
     seg = first_match([(rev >= c, name) for c, name in zip(cutoffs, PRODUCT_SEGMENTS)], "underperforming_product")
-    ranked = rank_within_groups(agg.withColumn("product_segment", seg), ["product_segment"], "total_revenue", "category_rank_in_seg")
+    ranked = number_in_steps(
+        agg.withColumn("product_segment", seg), "product_segment", F.floor("total_revenue"),
+        [F.desc_nulls_last("total_revenue")], "category_rank_in_seg", descending=True, ties=True,
+    )
     return ranked.select("product_id", "category_en", "total_revenue", "product_segment", "category_rank_in_seg")
 
 

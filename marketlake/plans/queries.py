@@ -9,6 +9,7 @@ wrote). Jobs that store tables write under ``out_root``, else under the
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +24,12 @@ from marketlake.operators import reports as R
 from marketlake.operators.staging import published
 from marketlake.operators.warehouse import dim_date as _dim_date
 from marketlake.plans.layers import Layers
-from marketlake.plans.pipeline import Pipeline, inventory
+from marketlake.plans.pipeline import MART_TABLES, STAGING_TABLES, WAREHOUSE_TABLES, Pipeline, inventory
 from marketlake.session import as_of_timestamp, configure_session
-from marketlake.sources.raw import ingest_report, load_raw_tables
+from marketlake.sources.raw import ingest_report, load_raw_tables, table_path
 from marketlake.sources.schemas import NATURAL_KEYS
-from marketlake.sources.store import TableStore, output_root
+from marketlake.sources.store import TableStore, output_root, query_marts, read_mart
+from marketlake.streaming.order_updates import run_order_updates
 
 
 _PLANS: dict = {}
@@ -35,7 +37,6 @@ _PLANS: dict = {}
 
 def _snapshot(spark: SparkSession, root: str) -> tuple:
     """Size and modification time of every raw table under ``root``."""
-    from marketlake.sources.raw import table_path
     from marketlake.sources.schemas import RAW_TABLES
 
     jvm = spark._jvm
@@ -50,7 +51,7 @@ def _snapshot(spark: SparkSession, root: str) -> tuple:
     return tuple(out)
 
 
-def layers(spark: SparkSession, root: str, as_of=None, materialize: bool = True) -> Layers:
+def layers(spark: SparkSession, root: str, as_of=None) -> Layers:
     """The lazy layer graph over ``root``.
 
     Building the graph of DataFrames costs the driver a few seconds of
@@ -60,8 +61,6 @@ def layers(spark: SparkSession, root: str, as_of=None, materialize: bool = True)
     Set ``marketlake.plan.reuse`` to false to build a fresh graph per call
     (the snapshot lists the folder, which is slow on some object stores).
     """
-    if not materialize:
-        return Layers.from_path(spark, root, as_of, materialize=False)
     if spark.conf.get("marketlake.plan.reuse", "true").lower() == "false":
         return Layers.from_path(spark, root, as_of)
     key = (id(spark._jsparkSession), root, str(as_of_timestamp(as_of)), _snapshot(spark, root))
@@ -277,7 +276,8 @@ def delivery_days_model_report(spark, root):
 
 def revenue_forecast(spark, root, horizon: int = 6, as_of=None):
     L = layers(spark, root, as_of)
-    return R.revenue_forecast(L.sales, horizon, L.as_of)
+    days = L.stg_orders.select("order_id", F.to_date("purchase_ts").alias("order_date"))
+    return R.revenue_forecast(M.calendar_filter(L.stg_order_items.join(days, "order_id")), horizon, L.as_of)
 
 
 # Reports ---------------------------------------------------------------------
@@ -537,8 +537,14 @@ def publish_partitioned_marts(spark, root, out_root: str | None = None, as_of=No
     return parts[0].unionByName(parts[1])
 
 
-def read_mart_rows(spark, root, name: str = "customer_mart", limit: int | None = 0, as_of=None):
-    """One mart whole, or cut to ``limit`` rows (0 or None: no limit)."""
+def read_mart_rows(spark, root, name: str = "customer_mart", limit: int | None = 0, as_of=None, out_root: str | None = None):
+    """One mart whole, or cut to ``limit`` rows (0 or None: no limit).
+
+    With ``out_root``, the folder of a finished build, the stored mart is
+    read; else it is derived from the raw tables.
+    """
+    if out_root:
+        return read_mart(TableStore(spark, out_root), name, limit)
     df = getattr(layers(spark, root, as_of), name)
     return df.limit(limit) if limit else df
 
@@ -552,27 +558,31 @@ def ad_hoc_mart_query(
     ),
     args: Mapping | None = None,
     as_of=None,
+    out_root: str | None = None,
 ):
     """Run a parameterised SQL statement over the staging, warehouse and
-    mart tables, each visible under its own name."""
-    L = layers(spark, root, as_of)
-    for name, df in {**L.staging_tables(), **L.warehouse_tables(), **L.mart_tables()}.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args) if args is not None else {"year": 2018})
+    mart tables, each visible under its own name.
 
+    With ``out_root``, the folder of a finished build, the stored tables are
+    read; else the tables that the statement names are derived from the raw ones.
+    """
+    args = dict(args) if args is not None else {"year": 2018}
+    if out_root:
+        return query_marts(TableStore(spark, out_root), sql, args)
+    L = layers(spark, root, as_of)
+    for name in (*STAGING_TABLES, *WAREHOUSE_TABLES, *MART_TABLES):
+        if name in sql.lower():
+            getattr(L, name).createOrReplaceTempView(name)
+    return spark.sql(sql, args=args)
 
-def stream_order_updates(spark, root, out_root: str | None = None, checkpoint: str | None = None):
-    """Stream the order headers into current staged orders."""
-    import os
-    import uuid
 
-    from marketlake.sources.raw import table_path
-    from marketlake.streaming.order_updates import run_order_updates
+def stream_order_updates(spark, root, folder: str | None = None):
+    """Stream the order headers into current staged orders.
 
+    ``folder`` keeps the progress and the orders, so a later call with it
+    goes on where the last one stopped. Without it, a new one is used and the
+    whole export is read.
+    """
     configure_session(spark)
-    store = TableStore(spark, output_root(spark, out_root))
-    checkpoint = checkpoint or f"{store.root}/_streams/order_updates-{uuid.uuid4().hex[:8]}"
-    source = table_path(root, "order_headers")
-    return run_order_updates(spark, source, store, checkpoint, name=f"stream_orders_{os.getpid()}")
-
-
+    folder = folder or f"{output_root(spark, None)}/streams/orders-{uuid.uuid4().hex}"
+    return run_order_updates(spark, table_path(root, "order_headers"), folder)

@@ -6,8 +6,8 @@ present, latest approval text, then the rest of the row). A maximum is
 commutative and associative, so the state after every row has arrived does
 not depend on arrival order: late, re-sent and repeated versions are all
 applied and none is dropped. The streaming aggregation keeps one state row
-per order in the checkpointed state store; each micro-batch's changed
-orders are merged into a versioned table by key.
+per order in the checkpointed state store; each micro-batch appends the
+orders it changed, and a reader takes the latest state of each order.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.columns import parse_time_text
 from marketlake.sources.schemas import RAW_SCHEMAS
-from marketlake.sources.store import TableStore
 
 ORDER_STATE_COLUMNS = ["order_id", "customer_id", "purchase_ts", "order_status", "delivered_ts", "had_duplicates"]
 
@@ -44,57 +43,50 @@ def order_state(agg: DataFrame) -> DataFrame:
     return agg.select(
         "order_id",
         F.col("best.customer_id").alias("customer_id"),
-        parse_time_text(F.col("best.k1")).alias("purchase_ts"),
+        # A purchase needs a time of day; a bare date is no purchase time.
+        F.when(F.char_length("best.k1") == 19, parse_time_text("best.k1")).alias("purchase_ts"),
         F.col("best.order_status").alias("order_status"),
         parse_time_text(F.col("best.order_delivered_customer_date")).alias("delivered_ts"),
         (F.col("rows_seen") > 1).alias("had_duplicates"),
+        "rows_seen",
     )
 
 
-def run_order_updates(
-    spark: SparkSession,
-    source: str,
-    store: TableStore,
-    checkpoint: str,
-    name: str = "stream_orders",
-    max_files_per_trigger: int = 1,
-) -> DataFrame:
-    """Process every header file under ``source`` that has arrived and
-    return the current staged orders.
-
-    Uses an available-now trigger, so a call processes what is there and
-    stops; calling again after more files land continues from the
-    checkpoint without losing or doubling rows. Each micro-batch rewrites
-    the table with the batch's changed orders replaced (its state rows are
-    complete, so a replay of a batch writes the same content).
+def _header_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    """``source`` as a stream: a folder of part files, a pattern or one file."""
+    reader = spark.readStream.schema(RAW_SCHEMAS["order_headers"]).option("maxFilesPerTrigger", files_per_batch)
+    path = spark._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path) and files.getFileStatus(path).isFile():
+        # Streams read folders: watch the file's folder for its name alone.
+        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+    return reader.parquet(source)
+
+
+def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Process every header file of ``source`` that has arrived and return
+    the current staged orders.
+
+    A call processes what is there and stops. ``folder`` belongs to one
+    source and holds both its progress and its orders, so calling again after
+    more files land, or after a failure, neither loses nor doubles rows: a
+    batch that is written again repeats the same states. Appended states grow
+    with the rows that arrive, never with the orders already stored.
     """
-    reader = spark.readStream.schema(RAW_SCHEMAS["order_headers"]).option("maxFilesPerTrigger", max_files_per_trigger)
-    if source.endswith(".parquet") and "/" in source:
-        # A single exported file: watch its folder for files of that name.
-        folder, name = source.rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-        source = folder
-    stream = reader.parquet(source)
-    agg = best_version_aggregate(stream)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = order_state(batch)
-        if store.exists("stg", name):
-            current = store.read("stg", name)
-            kept = current.join(
-                changed.select(F.col("order_id").alias("_k")), F.col("order_id").eqNullSafe(F.col("_k")), "left_anti"
-            )
-            merged = kept.unionByName(changed)
-        else:
-            merged = changed
-        store.write(merged.select(*ORDER_STATE_COLUMNS), "stg", name)
+    states = f"{folder.rstrip('/')}/orders"
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        order_state(batch).write.mode("append").parquet(states)
 
     query = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(merge)
-        .option("checkpointLocation", checkpoint)
+        best_version_aggregate(_header_stream(spark, source, files_per_batch))
+        .writeStream.outputMode("update")
+        .foreachBatch(append)
+        .option("checkpointLocation", f"{folder.rstrip('/')}/progress")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return store.read("stg", name).select(*ORDER_STATE_COLUMNS)
+    # An order's state has seen more rows each time it changes.
+    latest = F.max_by(F.struct(*ORDER_STATE_COLUMNS), "rows_seen").alias("latest")
+    return spark.read.parquet(states).groupBy("order_id").agg(latest).select("latest.*")

@@ -12,6 +12,7 @@ from marketlake.plans import queries as q
 from marketlake.plans.layers import Layers
 from marketlake.plans.pipeline import Pipeline
 from marketlake.sources.raw import load_raw_tables
+from marketlake.sources.schemas import RAW_SCHEMAS
 from marketlake.sources.store import TableStore
 from marketlake.streaming.incremental import FactRefresher
 from marketlake.streaming.order_updates import ORDER_STATE_COLUMNS, run_order_updates
@@ -64,20 +65,49 @@ def test_stream_matches_batch_staging_in_any_arrival_order(spark, data_dir, scra
     bucket = F.pmod(F.xxhash64("order_id", "order_purchase_timestamp", "order_status"), F.lit(3))
     for i, b in enumerate((2, 1, 0)):
         headers.where(bucket == b).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
-    store = TableStore(spark, os.path.join(scratch_dir, "store"))
-    ckpt = os.path.join(scratch_dir, "ckpt")
-    first = run_order_updates(spark, os.path.join(landing, "part0"), store, ckpt + "0")
+    kept = os.path.join(scratch_dir, "all")
+    first = run_order_updates(spark, os.path.join(landing, "part0"), os.path.join(scratch_dir, "first"))
     assert first.count() > 0
-    streamed = run_order_updates(spark, landing + "/part*", store, ckpt, name="orders_all")
+    streamed = run_order_updates(spark, landing + "/part*", kept)
     batch = published("stg_orders", Layers.from_path(spark, root).stg_orders).select(
         "order_id", "customer_id", "purchase_ts", "order_status", "delivered_ts", "had_duplicates")
     assert streamed.columns == ORDER_STATE_COLUMNS
     assert not diff([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
-    # A rerun over the same checkpoint adds nothing.
-    again = run_order_updates(spark, landing + "/part*", store, ckpt, name="orders_all")
+    # A rerun over the same progress adds nothing.
+    again = run_order_updates(spark, landing + "/part*", kept)
     assert again.count() == streamed.count()
 
 
+def test_order_streams_of_two_sources_stay_apart(spark, data_dir, scratch_dir):
+    counts = {}
+    for name in ("odd", "sf0.001"):
+        headers = load_raw_tables(spark, os.path.join(data_dir, name))["order_headers"]
+        # An export written by Spark is a folder of part files.
+        headers.repartition(2).write.parquet(os.path.join(scratch_dir, name, "order_headers.parquet"))
+        counts[name] = headers.select("order_id").distinct().count()
+    for name, count in counts.items():
+        assert q.stream_order_updates(spark, os.path.join(scratch_dir, name)).count() == count
+    assert q.stream_order_updates(spark, os.path.join(data_dir, "sf0.001")).count() == counts["sf0.001"]
+
+
+def test_bare_dates_are_no_purchase_times(spark, scratch_dir):
+    rows = [("a", "2018-01-02"), ("b", "2018-01-02 03:04:05")]
+    headers = spark.createDataFrame(rows, "order_id string, order_purchase_timestamp string")
+    headers = headers.select(*[(F.col(f.name) if f.name in headers.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                               for f in RAW_SCHEMAS["order_headers"]])
+    headers.write.parquet(os.path.join(scratch_dir, "order_headers"))
+    got = run_order_updates(spark, os.path.join(scratch_dir, "order_headers"), os.path.join(scratch_dir, "kept"))
+    assert {r.order_id: r.purchase_ts is None for r in got.collect()} == {"a": True, "b": False}
+
+
+def test_stored_marts_are_read_back(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.write(spark.range(5).withColumnRenamed("id", "total_spent"), "analytics", "customer_mart")
+    assert q.read_mart_rows(spark, "unused", limit=2, out_root=scratch_dir).count() == 2
+    total = q.ad_hoc_mart_query(spark, "unused", "SELECT sum(total_spent) AS s FROM customer_mart", {}, out_root=scratch_dir)
+    assert total.first().s == 10
+
+
 def test_incremental_fact_equals_full_rebuild(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "odd")
     raw = load_raw_tables(spark, root)

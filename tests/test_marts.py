@@ -4,19 +4,15 @@ the same rows, key uniqueness and revenue agreement across marts."""
 import os
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
 from marketlake.plans import queries as q
 
 
-@pytest.mark.parametrize("max_rows", ["1", "2000000"])
-def test_revenue_context_matches_window_sql(spark, data_dir, max_rows):
-    # A limit of one row forces the range-partitioned ranking for every group.
-    spark.conf.set("marketlake.rank.maxGroupRows", max_rows)
+def test_revenue_context_matches_window_sql(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    rev = q.layers(spark, root, materialize=False).revenue_mart
+    rev = q.layers(spark, root).revenue_mart
     cols = ["revenue_sk", "order_id", "order_item_id", "customer_id", "seller_id", "product_id", "order_date",
             "order_year", "order_month", "item_price"]
     base = rev.select(*cols).toPandas()
@@ -34,7 +30,6 @@ def test_revenue_context_matches_window_sql(spark, data_dir, max_rows):
           count(*) OVER (PARTITION BY product_id, order_year, order_month) AS product_monthly_sales
         FROM base""").fetchall()
     assert not diff([tuple(r) for r in got.collect()], expected)
-    spark.conf.unset("marketlake.rank.maxGroupRows")
 
 
 def test_mart_keys_unique_and_revenue_agrees(spark, data_dir):

@@ -11,7 +11,8 @@ from marketlake.operators import marts as M
 from marketlake.operators import staging as S
 from marketlake.operators.cleaning import dedupe_best, nulls_last
 from marketlake.operators.locations import impute_coordinates, repair_locations, validate_locations
-from marketlake.operators.ranking import rank_within_groups
+from marketlake.operators.profiling import approx_cardinality, location_quality_score
+from marketlake.operators.ranking import number_in_steps
 from marketlake.operators.warehouse import allocate_payments
 from marketlake.sources.schemas import RAW_SCHEMAS
 
@@ -125,20 +126,46 @@ def test_location_repair_log_and_drop(spark):
     assert out["11001"].geolocation_lat is None and out["11001"].cleaning_log == "LAT_OUT_OF_BRAZIL_BOUNDS"
 
 
-@pytest.mark.parametrize("max_rows", ["1", "1000000"])
-def test_rank_within_groups_matches_brute_force(spark, max_rows):
-    spark.conf.set("marketlake.rank.maxGroupRows", max_rows)
-    rows = [(f"p{i}", "big" if i % 7 else "small", float((i * 37) % 11) if i % 13 else None) for i in range(300)]
+def test_ranks_in_steps_match_brute_force(spark):
+    rows = [(f"p{i}", None if i % 7 else "small", float((i * 37) % 11) / 2 if i % 13 else None) for i in range(300)]
     df = spark.createDataFrame(rows, "id string, seg string, rev double").repartition(5)
-    got = {r.id: r.rk for r in rank_within_groups(df, ["seg"], "rev", "rk").collect()}
+    ranked = number_in_steps(df, "seg", F.floor("rev"), [F.desc_nulls_last("rev")], "rk", descending=True, ties=True, size="n")
+    got = {r.id: (r.rk, r.n) for r in ranked.collect()}
+    assert len(got) == len(rows)
     for pid, seg, rev in rows:
         same = [x for x in rows if x[1] == seg]
-        if rev is None:
-            expected = 1 + sum(1 for x in same if x[2] is not None)
-        else:
-            expected = 1 + sum(1 for x in same if x[2] is not None and x[2] > rev)
-        assert got[pid] == expected, pid
-    spark.conf.unset("marketlake.rank.maxGroupRows")
+        ahead = sum(1 for x in same if x[2] is not None and (rev is None or x[2] > rev))
+        assert got[pid] == (1 + ahead, len(same)), pid
+
+
+def test_numbers_in_steps_spread_a_group_of_most_rows(spark):
+    # Nearly all orders lack a buyer; they are numbered by day and time.
+    rows = [(None if i % 50 else "buyer", (i * 7) % 20, (i * 13) % 1000, i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "person string, day int, time int, id int").repartition(7)
+    numbered = number_in_steps(df, "person", F.col("day"), [F.asc("time"), F.asc("id")], "n")
+    expected = {}
+    for person in (None, "buyer"):
+        for n, row in enumerate(sorted((r for r in rows if r[0] == person), key=lambda r: r[1:]), 1):
+            expected[row[3]] = n
+    assert {r.id: r.n for r in numbered.collect()} == expected
+
+
+def test_sketched_counts_include_empty_text(spark):
+    df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string")
+    (row,) = approx_cardinality({"t": df}, {"t": ["v"]}).collect()
+    assert row.approx_distinct == 3
+
+
+def test_location_audit_counts_a_field_once(spark):
+    df = spark.createDataFrame(
+        [(1037, -23.5, -46.6, "", "SP"), (123456, -23.5, -46.6, "santos", "sp"), (1037, -23.5, -46.6, "santos", "SP")],
+        "geolocation_zip_code_prefix long, geolocation_lat double, geolocation_lng double, geolocation_city string, geolocation_state string",
+    )
+    rows = location_quality_score(df).collect()
+    issues = {r["item"]: r.record_count for r in rows if r.section == "issue" and r.record_count}
+    assert issues == {"CITY_EMPTY": 1, "ZIP_WRONG_LENGTH": 1, "STATE_INVALID_FORMAT": 1}
+    assert [r.record_count for r in rows if r.section == "overall"] == [1]
+    assert [r.detail for r in rows if r.section == "worst_row"] == ["ZIP_WRONG_LENGTH|STATE_INVALID_FORMAT", "CITY_EMPTY"]
 
 
 def test_delivery_tiers_differ_on_calendar_and_elapsed_days(spark):
