@@ -43,7 +43,7 @@ def _snapshot(spark: SparkSession, root: str) -> tuple:
     conf = spark._jsc.hadoopConfiguration()
     out = []
     for name in RAW_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+        path = jvm.org.apache.hadoop.fs.Path(table_path(spark, root, name))
         fs = path.getFileSystem(conf)
         if fs.exists(path):
             summary = fs.getContentSummary(path)
@@ -585,4 +585,4 @@ def stream_order_updates(spark, root, folder: str | None = None):
     """
     configure_session(spark)
     folder = folder or f"{output_root(spark, None)}/streams/orders-{uuid.uuid4().hex}"
-    return run_order_updates(spark, table_path(root, "order_headers"), folder)
+    return run_order_updates(spark, table_path(spark, root, "order_headers"), folder)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,12 +12,13 @@ class SchemaMismatch(ValueError):
     """A raw table lacks a declared column or holds it with another type."""
 
 
-def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    """Where table ``name`` lives under ``root``: ``name.parquet`` or ``name/``."""
-    candidate = os.path.join(root, f"{name}.{fmt}")
-    if "://" in root or os.path.exists(candidate):
-        return candidate
-    return os.path.join(root, name)
+def table_path(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> str:
+    """Where table ``name`` lives under ``root``, on any file system Spark
+    reads: ``name.parquet``, or ``name/`` if only that exists."""
+    candidate, folder = f"{root.rstrip('/')}/{name}.{fmt}", f"{root.rstrip('/')}/{name}"
+    paths = spark._jvm.org.apache.hadoop.fs.Path
+    files = paths(candidate).getFileSystem(spark._jsc.hadoopConfiguration())
+    return folder if files.exists(paths(folder)) and not files.exists(paths(candidate)) else candidate
 
 
 def load_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -31,7 +30,7 @@ def load_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     rest at the scan.
     """
     declared = RAW_SCHEMAS[name]
-    df = spark.read.format(fmt).load(table_path(root, name, fmt))
+    df = spark.read.format(fmt).load(table_path(spark, root, name, fmt))
     actual = {f.name: f.dataType for f in df.schema.fields}
     for field in declared.fields:
         if field.name not in actual:

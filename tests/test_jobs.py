@@ -100,6 +100,13 @@ def test_bare_dates_are_no_purchase_times(spark, scratch_dir):
     assert {r.order_id: r.purchase_ts is None for r in got.collect()} == {"a": True, "b": False}
 
 
+def test_tables_are_found_as_plain_folders_behind_a_scheme(spark, scratch_dir):
+    spark.createDataFrame([("a", "b")], RAW_SCHEMAS["product_category_name_translation"]).write.parquet(
+        os.path.join(scratch_dir, "product_category_name_translation"))
+    tables = load_raw_tables(spark, f"file://{scratch_dir}")
+    assert tables["product_category_name_translation"].count() == 1
+
+
 def test_stored_marts_are_read_back(spark, scratch_dir):
     store = TableStore(spark, scratch_dir)
     store.write(spark.range(5).withColumnRenamed("id", "total_spent"), "analytics", "customer_mart")
