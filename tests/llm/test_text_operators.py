@@ -15,7 +15,7 @@ from marketlake.llm.language_id import count_phrases, identify_languages, suffix
 from marketlake.llm.line_templates import drop_recurring_lines
 from marketlake.llm.packing import pack_documents, token_pieces
 from marketlake.llm.page_text import extract_text, page_blocks
-from marketlake.llm.quality_rules import ablation, quality_ledger
+from marketlake.llm.quality_rules import ablation, learn_toxic_forms, passes, quality_ledger
 from marketlake.llm.secrets import scan_secrets
 from marketlake.llm.similar_texts import group_similar
 from marketlake.llm.token_counts import count_tokens
@@ -117,6 +117,28 @@ def test_quality_measures_match_a_count_by_hand(docs, texts):
     assert removed["too_few_words"] == sum(len(words(t)) < 50 for t in texts.values())
 
 
+def test_toxic_words_are_learned_in_every_language(spark):
+    rng = random.Random(4)
+    # Made-up words stand for the insults of two languages; each has endings.
+    rude = {"aa": "grobnik", "bb": "zälfur"}
+    rows = []
+    for i in range(160):
+        lang, toxic = ["aa", "bb"][i % 2], i % 4 < 2
+        own = prose(rng, 60).split()
+        if toxic:
+            own[7], own[30] = f"'{rude[lang]}{rng.choice(SYLLABLES)}!'", f"({rude[lang].capitalize()})"
+        rows.append((i, " ".join(own), lang, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    forms = learn_toxic_forms(docs, docs.where("doc_id < 100").select("doc_id", "toxic"))
+    found = {r.doc_id: r.kept for r in quality_ledger(docs, toxic_forms=forms).select("doc_id", passes("web-3").alias("kept")).collect()}
+    assert found == {i: not toxic for i, _, _, toxic in rows}
+
+
+def test_insults_count_next_to_any_punctuation(spark):
+    rows = [(1, "You idiot! \"Moron\" (scum) STUPID; idiotic")]
+    assert quality_ledger(spark.createDataFrame(rows, "doc_id long, text string")).first().n_insults == 4
+
+
 def test_contamination_finds_every_shared_window(spark, docs, texts):
     items = {1: " ".join(texts[2].split()[:11]), 2: "Two words", 3: None, 4: "", 5: texts[5], 5000: texts[5]}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
