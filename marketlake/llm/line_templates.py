@@ -6,9 +6,9 @@ same leaf whose words mostly agree become one template, in which the words
 that differ are variable too. A template that recurs across documents is
 boilerplate, and its lines are dropped from all of them.
 
-Copies of one document repeat all their lines, but always beside the same
-other lines. Boilerplate stands in documents that differ otherwise, so a
-template counts only if its documents mostly have different other lines.
+Copies of one document repeat all their lines without any being boilerplate.
+So a document that shares most of its words, line by line, with an earlier one
+counts as that one: copies and near copies together are one document.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LEADING_WORDS = 3
 MIN_WORDS = 3
 MIN_DOCUMENTS = 5
 SAME_WORDS = 0.7
+# A document with more than this share of its words in lines of another is its copy.
+COPIED_WORDS = 2 / 3
 _DIGIT = re.compile(r"\d")
 _FIELD = "*"
 
@@ -52,19 +54,18 @@ def _parsed(text: str) -> dict[str, tuple[int, int, list[str]]]:
 
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leaf, hash and surroundings of every distinct line of each text."""
+    """Leaf, hash and share of the text's words of every distinct line of each text."""
     for batch in batches:
         rows, columns = [], ([], [], [])
         for row, text in enumerate(batch.column(1).to_pylist()):
-            lines = {line: leaf for leaf, line, _ in _parsed(text).values()} if text else {}
-            # A document is known by its smallest leaf other than the line's own.
-            low = sorted({*lines.values()})[:2]
-            for line, leaf in lines.items():
+            lines = {line: (leaf, len(words)) for leaf, line, words in _parsed(text).values()} if text else {}
+            total = sum(size for _, size in lines.values())
+            for line, (leaf, size) in lines.items():
                 rows.append(row)
-                others = [x for x in low if x != leaf]
-                for column, value in zip(columns, (leaf, line, others[0] if others else 0), strict=True):
+                for column, value in zip(columns, (leaf, line, size / total), strict=True):
                     column.append(value)
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *(pa.array(c, pa.int64()) for c in columns)], ["id", "leaf", "line", "beside"])
+        kinds = (pa.int64(), pa.int64(), pa.float64())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], ["id", "leaf", "line", "share"])
 
 
 def _variants(table):
@@ -130,24 +131,24 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """``id`` and ``line``, a hash, of every line whose template recurs.
 
-    A template recurs if it has at least ``min_documents`` different
-    surroundings, and at least half as many as documents that hold it.
+    A template recurs if at least ``min_documents`` documents hold it, where
+    copies and near copies of a document count once.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    lines = pinned(texts.mapInArrow(_lines, f"id {kind}, leaf long, line long, beside long"))
-    frequent = lines.groupBy("leaf").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("leaf")
-    table = docs.sparkSession.sparkContext.broadcast(bit_table(frequent))
+    lines = pinned(texts.mapInArrow(_lines, f"id {kind}, leaf long, line long, share double"))
+    shared = pinned(lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"))
+    table = docs.sparkSession.sparkContext.broadcast(bit_table(shared.where(F.col("n") >= min_documents).select("leaf")))
+    # More than half of the words can be shared with one document only.
+    copied = lines.join(shared, "leaf").groupBy("id", "first").agg(F.sum("share").alias("share"))
+    copies = copied.where((F.col("share") > COPIED_WORDS) & (F.col("first") != F.col("id"))).select("id", "first")
 
     variants = texts.select("text").mapInArrow(_variants(table), "leaf long, line long, words array<long>")
     variants = variants.groupBy("leaf", "line").agg(F.first("words").alias("words"))
     templates = variants.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_templates, "line long, template long")
-    placed = pinned(lines.join(templates, "line").select("id", "line", "beside", "template"))
-    recurring = (
-        placed.groupBy("template")
-        .agg(F.countDistinct("id").alias("documents"), F.countDistinct("beside").alias("surroundings"))
-        .where((F.col("surroundings") >= min_documents) & (2 * F.col("surroundings") >= F.col("documents")))
-    )
+    placed = pinned(lines.join(templates, "line").select("id", "line", "template"))
+    originals = placed.join(copies, "id", "left").select("template", F.coalesce("first", "id").alias("original"))
+    recurring = originals.groupBy("template").agg(F.countDistinct("original").alias("documents")).where(F.col("documents") >= min_documents)
     return placed.join(recurring.select("template"), "template").select("id", "line").distinct()
 
 

@@ -189,6 +189,17 @@ def test_recurring_lines_go_and_copies_stay(spark):
     assert found == {i: t and "\n".join(line for line in t.split("\n") if "Posted" not in line) for i, t in rows}
 
 
+def test_lines_recur_beside_copies_and_beside_each_other(spark):
+    rng = random.Random(6)
+    head, foot = "Welcome to the daily herald", "Printed by the herald press"
+    body = [prose(rng, 15) for _ in range(4)]
+    # Most documents that hold the two lines are near copies of one text.
+    rows = [(i, "\n".join([head, *body, prose(rng, 9), foot])) for i in range(30)]
+    rows += [(i, "\n".join([head, prose(rng, 20), prose(rng, 20), foot])) for i in range(30, 38)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: "\n".join(t.split("\n")[1:-1]) for i, t in rows}
+
+
 def test_language_of_held_out_texts(spark):
     assert count_phrases(suffix_automaton("banana"), "nanab") == 2
     rng = random.Random(1)
