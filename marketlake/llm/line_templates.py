@@ -26,8 +26,12 @@ from marketlake.llm.bittable import bit_table, maybe_present
 from marketlake.llm.common import pinned, read_table
 
 LEADING_WORDS = 3
-MIN_WORDS = 3
 MIN_DOCUMENTS = 5
+# Short lines, as "Yes.", recur by chance, so they must stand in more documents.
+# Scripts without spaces write whole sentences as one word, hence the bytes.
+SHORT_WORDS = 3
+SHORT_BYTES = 24
+SHORT_FACTOR = 4
 SAME_WORDS = 0.7
 # A document with more than this share of its words in lines of another is its copy.
 COPIED_WORDS = 2 / 3
@@ -45,27 +49,33 @@ def _words(line: str) -> list[str]:
 
 
 def _parsed(text: str) -> dict[str, tuple[int, int, list[str]]]:
-    """Leaf, hash and words of each distinct line with enough words."""
+    """Leaf, hash and words of each distinct line with a word."""
     found = {}
     for line in text.split("\n"):
-        if line not in found and len(words := _words(line)) >= MIN_WORDS:
+        if line not in found and (words := _words(line)):
+            if len(words) < SHORT_WORDS and set(words) == {_FIELD}:
+                words = line.split()  # nothing but numbers, which say no more than themselves
             found[line] = (_hash(f"{len(words)} {' '.join(words[:LEADING_WORDS])}"), _hash(" ".join(words)), words)
     return found
 
 
+def _is_short(words: list[str]) -> bool:
+    return len(words) < SHORT_WORDS and len(" ".join(words).encode("utf-8", "surrogatepass")) < SHORT_BYTES
+
+
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Leaf, hash and share of the text's words of every distinct line of each text."""
+    """Every distinct line of each text: its leaf, hash, share of the text's words, and whether it is short."""
     for batch in batches:
-        rows, columns = [], ([], [], [])
+        rows, columns = [], ([], [], [], [])
         for row, text in enumerate(batch.column(1).to_pylist()):
-            lines = {line: (leaf, len(words)) for leaf, line, words in _parsed(text).values()} if text else {}
-            total = sum(size for _, size in lines.values())
-            for line, (leaf, size) in lines.items():
+            lines = {line: (leaf, len(words), _is_short(words)) for leaf, line, words in _parsed(text).values()} if text else {}
+            total = sum(size for _, size, _ in lines.values())
+            for line, (leaf, size, short) in lines.items():
                 rows.append(row)
-                for column, value in zip(columns, (leaf, line, size / total), strict=True):
+                for column, value in zip(columns, (leaf, line, size / total, short), strict=True):
                     column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.float64())
-        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], ["id", "leaf", "line", "share"])
+        kinds = (pa.int64(), pa.int64(), pa.float64(), pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *map(pa.array, columns, kinds)], ["id", "leaf", "line", "share", "short"])
 
 
 def _variants(table):
@@ -132,11 +142,12 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     """``id`` and ``line``, a hash, of every line whose template recurs.
 
     A template recurs if at least ``min_documents`` documents hold it, where
-    copies and near copies of a document count once.
+    copies and near copies of a document count once. Short lines need
+    ``SHORT_FACTOR`` times as many.
     """
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    lines = pinned(texts.mapInArrow(_lines, f"id {kind}, leaf long, line long, share double"))
+    lines = pinned(texts.mapInArrow(_lines, f"id {kind}, leaf long, line long, share double, short boolean"))
     shared = pinned(lines.groupBy("leaf").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"))
     table = docs.sparkSession.sparkContext.broadcast(bit_table(shared.where(F.col("n") >= min_documents).select("leaf")))
     # More than half of the words can be shared with one document only.
@@ -146,18 +157,19 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
     variants = texts.select("text").mapInArrow(_variants(table), "leaf long, line long, words array<long>")
     variants = variants.groupBy("leaf", "line").agg(F.first("words").alias("words"))
     templates = variants.repartition("leaf").sortWithinPartitions("leaf", "line").mapInArrow(_templates, "line long, template long")
-    placed = pinned(lines.join(templates, "line").select("id", "line", "template"))
-    originals = placed.join(copies, "id", "left").select("template", F.coalesce("first", "id").alias("original"))
-    recurring = originals.groupBy("template").agg(F.countDistinct("original").alias("documents")).where(F.col("documents") >= min_documents)
+    placed = pinned(lines.join(templates, "line").select("id", "line", "short", "template"))
+    originals = placed.join(copies, "id", "left").select("template", "short", F.coalesce("first", "id").alias("original"))
+    needed = F.when(F.col("short"), SHORT_FACTOR * min_documents).otherwise(min_documents)
+    recurring = originals.groupBy("template").agg(F.countDistinct("original").alias("documents"), F.max("short").alias("short")).where(F.col("documents") >= needed)
     return placed.join(recurring.select("template"), "template").select("id", "line").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The key, ``text`` without boilerplate lines, and ``n_dropped`` lines.
 
-    One row per row of ``docs``, whose keys are unique. Lines of fewer than
-    ``MIN_WORDS`` words always stay. A null text stays null; a text of
-    boilerplate alone becomes empty. Other columns are left out.
+    One row per row of ``docs``, whose keys are unique. Lines without a word
+    always stay. A null text stays null; a text of boilerplate alone becomes
+    empty. Other columns are left out.
     """
     kind = docs.schema[key].dataType.simpleString()
     drops = recurring_lines(docs, key, text, min_documents).groupBy("id").agg(F.collect_list("line").alias("drop"))

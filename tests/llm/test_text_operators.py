@@ -200,6 +200,16 @@ def test_lines_recur_beside_copies_and_beside_each_other(spark):
     assert found == {i: "\n".join(t.split("\n")[1:-1]) for i, t in rows}
 
 
+def test_short_lines_recur_in_more_documents(spark):
+    rng = random.Random(8)
+    # A menu entry and a line without spaces recur; "Yes." stands in few documents.
+    lines = {"Read more": 24, "版权所有未经许可不得转载": 6, "Yes.": 6, "1999": 6}
+    rows = [(i, "\n".join([prose(rng, 12), *(line for line, n in lines.items() if i < n), prose(rng, 12)])) for i in range(24)]
+    found = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {line: sum(line in r.text.split("\n") for r in found) for line in lines} == {"Read more": 0, "版权所有未经许可不得转载": 0, "Yes.": 6, "1999": 6}
+    assert all(r.text.split("\n")[0] == dict(rows)[r.doc_id].split("\n")[0] for r in found)
+
+
 def test_language_of_held_out_texts(spark):
     assert count_phrases(suffix_automaton("banana"), "nanab") == 2
     rng = random.Random(1)
