@@ -1,7 +1,8 @@
-"""Credentials in texts: long unbroken strings, judged by a random forest.
+"""Credentials in texts: strings that may be one, judged by a random forest.
 
 Any run of 16 or more letters, digits, ``+``, ``/``, ``_`` and ``-`` is a
-finding. Most are harmless: long words, names of files, identifiers. A forest
+finding, and so is any shorter value assigned to a name such as ``password``.
+Most are harmless: long words, names of files, identifiers. A forest
 trained on labelled findings removes them. Everything runs as DataFrame
 functions and Spark ML, without Python on the executors.
 """
@@ -21,7 +22,10 @@ from marketlake.llm.common import pinned, read_table
 TRAINING_ROWS = 10_000
 THRESHOLD = 0.5
 
-FINDING = r"[A-Za-z0-9+/_-]{16,}"
+LONG = 16
+# A name that holds a credential, up to the value assigned to it.
+ASSIGNED = r"""(?i:passw(?:or)?d|pwd|passphrase|secret|token|api_?-?key|access_?-?key|private_?-?key|auth|credential)s?(?:[_0-9-][A-Za-z0-9_-]{0,20})?[\\"']{0,2}[:=]{1,2}[\\"']{0,2}"""
+FINDING = rf"""[A-Za-z0-9+/_-]{{{LONG},}}|(?<={ASSIGNED})[^\s\\"'`,;&<>(){{}}\[\]:=]{{4,}}"""
 # Words that announce a credential.
 CREDENTIAL_WORDS = r"(?i)(passw(or)?d|pwd|passphrase|secret|token|api_?-?key|access_?-?key|private_?-?key|auth|bearer|credential)"
 # Words that announce a harmless identifier.
@@ -41,6 +45,9 @@ _EXAMPLES = """
       ('4ac1e0b29d7735f8c60be19a2df4708c5e6b3f91', 'token = "', '"', '', 1),
       ('77b0e3a95c1f24d86e0a93b7c5d2f1480ab6e9c3', 'secret:', '', '', 1),
       ('d41c8f00b204e9a0', 'pwd=', '', '', 1),
+      ('sunny42', 'password=', '', '', 1),
+      ('Tr0ub4dor', 'passwd: "', '"', '', 1),
+      ('required', 'password:', '', '', 0),
       ('internationalization', 'about the', 'of words', '', 0),
       ('77b0e3a95c1f24d86e0a93b7c5d2f1480ab6e9c4', 'fixed in commit', '', '', 0),
       ('assets/images/header-logo-large', 'see the file', '', '/docs/', 0)
@@ -52,25 +59,46 @@ def find_candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", pa
     """Every finding of every whole text with its neighbouring words.
 
     Returns the key, ``word`` (the index of its white-space-delimited word),
-    ``finding``, ``before``, ``after`` and ``path``. A word holds one finding
-    at most: its first.
+    ``part`` (its index among the findings of that word), ``finding``,
+    ``before``, ``after`` and ``path``.
     """
     words = F.split(F.coalesce(F.col(text), F.lit("")), r"\s+")
     source = F.coalesce(F.col(path).cast("string"), F.lit("")) if path else F.lit("")
-    # Words of 16 characters are rare, so only their positions go on.
+
+    def assigned_before(i: Column) -> Column:
+        """Whether the words before the i-th end in an assignment, as ``password =``."""
+        last = F.get("words", i - 1)
+        return F.coalesce(last.rlike("[:=][\"']?$") & F.concat_ws("", F.get("words", i - 2), last).rlike(ASSIGNED + "$"), F.lit(False))
+
+    # Few words can hold a finding, so only their positions go on.
     rows = docs.select(F.col(key).alias("id"), source.alias("path"), words.alias("words"))
-    positions = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= 16)
+    positions = F.filter(
+        F.sequence(F.lit(0), F.size("words") - 1),
+        lambda i: (F.length(F.get("words", i)) >= LONG) | F.get("words", i).rlike(ASSIGNED) | assigned_before(i),
+    )
     at = rows.select("id", "path", "words", F.explode(positions).alias("word"))
-    word = F.get("words", F.col("word"))
+    word = F.col("word")
     near = at.select(
         "id",
+        "path",
+        "word",
+        F.concat_ws(" ", F.get("words", word - 2), F.get("words", word - 1)).alias("earlier"),
+        F.get("words", word + 1).alias("later"),
+        # The name stands in for the words before, so that the value is found behind it.
+        F.concat(F.when(assigned_before(word), "secret=").otherwise(""), F.get("words", word)).alias("own"),
+    )
+    found = near.withColumns({"all": F.regexp_extract_all("own", F.lit(FINDING), F.lit(0)), "between": F.split("own", FINDING, -1)})
+    each = found.select("*", F.posexplode("all").alias("part", "finding"))
+    part, between = F.col("part"), F.get("between", F.col("part"))
+    return each.select(
+        F.col("id").alias(key),
         "word",
-        F.regexp_extract(word, FINDING, 0).alias("finding"),
-        F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1), F.regexp_extract(word, r"^(.*?)" + FINDING, 1)).alias("before"),
-        F.concat_ws(" ", F.regexp_extract(word, FINDING + r"(.*)$", 1), F.get("words", F.col("word") + 1)).alias("after"),
+        "part",
+        "finding",
+        F.when(part == 0, F.concat_ws(" ", "earlier", between)).otherwise(F.concat(F.get("all", part - 1), between)).alias("before"),
+        F.concat_ws(" ", F.get("between", part + 1), F.when(part == F.size("all") - 1, F.col("later"))).alias("after"),
         "path",
     )
-    return near.where("finding != ''").withColumnRenamed("id", key)
 
 
 def with_features(findings: DataFrame) -> DataFrame:
@@ -100,7 +128,7 @@ def clear_label() -> Column:
     """1 for findings that are surely credentials, 0 for surely harmless ones, else null."""
     digits = F.regexp_count("finding", F.lit("[0-9]"))
     issued = F.col("finding").rlike(ISSUED_KEYS)
-    announced = F.col("before").rlike(CREDENTIAL_WORDS) & (digits >= 3)
+    announced = F.col("before").rlike(CREDENTIAL_WORDS) & (digits >= F.when(F.length("finding") < LONG, 1).otherwise(3))
     harmless = ((digits == 0) & ~issued) | (F.concat_ws(" ", "before", "after").rlike(HARMLESS_WORDS) & ~issued)
     return F.when(issued | (announced & ~harmless), 1).when(harmless, 0)
 
@@ -127,16 +155,16 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame | None = None, key: str =
     """Every finding with the forest's ``score`` and ``is_secret``.
 
     Learns from ``labelled``, or from the clear cases among the findings.
-    Returns the key, ``word``, ``finding``, ``score`` (0 to 1) and
+    Returns the key, ``word``, ``part``, ``finding``, ``score`` (0 to 1) and
     ``is_secret``. Null and empty texts have no findings; repeated rows are
     scanned each.
     """
     findings = pinned(find_candidates(docs, key, text, path))
     forest = train_forest(findings.withColumn("label", clear_label()) if labelled is None else labelled)
     scored = forest.transform(with_features(findings)).withColumn("score", F.get(vector_to_array("probability"), F.lit(1)))
-    return scored.select(key, "word", "finding", "score", (F.col("score") >= THRESHOLD).alias("is_secret"))
+    return scored.select(key, "word", "part", "finding", "score", (F.col("score") >= THRESHOLD).alias("is_secret"))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every long string of the documents, judged as a credential or harmless."""
+    """Every string of the documents that may be a credential, judged as a credential or harmless."""
     return scan_secrets(read_table(spark, sf_dir, "documents"))

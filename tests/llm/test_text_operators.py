@@ -236,3 +236,19 @@ def test_secrets_among_long_strings(spark):
     rows = [(i, f"some prose then token = \"{k}\" and more") for i, k in enumerate(keys)] + [(50 + i, "kalomiterunshavelorpidan " + prose(rng, 5)) for i in range(40)] + [(200, None)]
     found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), path=None).where("is_secret").collect()
     assert {r.finding for r in found} == set(keys)
+
+
+def test_every_secret_of_a_word_is_found(spark):
+    # All credentials are made up for this test.
+    first, second = "k3J9xQ27LmZp84TsVw1B", "9f86d081884c7d659a2feaa0c55ad015"
+    rows = [
+        (1, f"aws_secret_access_key={first}"),
+        (2, f'{{"api_key":"{first}","user":"x","token":"{second}"}}'),
+        (3, "log in with password=hunter2 today"),
+        (4, 'password = "hunter2"'),
+        (5, "author: smith99 wrote this"),
+    ]
+    found = {}
+    for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), path=None).where("is_secret").collect():
+        found.setdefault(r.doc_id, []).append((r.part, r.finding))
+    assert {i: [f for _, f in sorted(v)] for i, v in found.items()} == {1: [first], 2: [first, second], 3: ["hunter2"], 4: ["hunter2"]}
