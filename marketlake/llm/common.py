@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Hashable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_Held = TypeVar("_Held")
+_held: dict[Hashable, object] = {}
+
+
+def worker_value(key: Hashable, build: Callable[[], _Held]) -> _Held:
+    """What ``build`` makes, kept by a Python worker for its later tasks.
+
+    Workers outlive a job, so only the last value is kept.
+    """
+    if key not in _held:
+        free_worker()
+        _held[key] = build()
+    return _held[key]
+
+
+def free_worker() -> None:
+    """Let go of what an earlier job left in this Python worker."""
+    _held.clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder`` or in ``$TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -10,7 +10,6 @@ parsed once per Python worker and a text's phrases are a sum over its words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from math import log2
 
 import numpy as np
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import read_table
+from marketlake.llm.common import read_table, worker_value
 from marketlake.llm.words import Block, byte_table, word_blocks
 
 UNKNOWN = "und"
@@ -122,19 +121,16 @@ class _Phrases:
         return (len(letters), *(weight * count_phrases(moves, f" {letters} ") for moves, weight in zip(self.automata, self.weights, strict=True)))
 
 
-@lru_cache(maxsize=1)
-def _worker_phrases(words: tuple[tuple[str, tuple[str, ...]], ...]) -> _Phrases:
-    return _Phrases(dict(words))
-
-
 def identify_languages(docs: DataFrame, learned_from: Column, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Predict the language of every whole text.
 
     Learns from rows with a ``lang`` for which ``learned_from`` holds; a
-    prediction sees the text alone. Returns the key, ``lang_pred`` and
-    ``score`` (0 to 1: how far the second-best language needs more phrases).
-    A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if nothing was learned. Of equal languages the first by name
+    prediction sees the text alone. Returns the key, ``lang_pred``, ``score``
+    (0 to 1: how far the second-best language needs more phrases) and
+    ``phrase_letters``, the mean letters of a phrase in the language chosen:
+    near 1, the text is in none of those learned. A text that is null or has
+    no letter is ``und`` with score 0, and so is every text if nothing was
+    learned. Of equal languages the first by name
     wins. One row per row of ``docs``.
     """
     labelled = docs.where(learned_from & F.col(lang).isNotNull() & F.col(text).isNotNull())
@@ -142,10 +138,10 @@ def identify_languages(docs: DataFrame, learned_from: Column, key: str = "doc_id
     shared = docs.sparkSession.sparkContext.broadcast(learned)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases, table = _worker_phrases(shared.value), byte_table(SEPARATORS)
+        phrases, table = worker_value(("phrases", shared.value), lambda: _Phrases(dict(shared.value))), byte_table(SEPARATORS)
         names = np.array([name for name, _ in shared.value] + [UNKNOWN], object)
         for batch in batches:
-            best, score = [], []
+            best, score, spans = [], [], []
             for block in word_blocks(batch.column(1), table):
                 sums = np.zeros((len(block.bounds) - 1, len(names)))
                 distinct, first, word = np.unique(block.hashes, return_index=True, return_inverse=True)
@@ -160,12 +156,14 @@ def identify_languages(docs: DataFrame, learned_from: Column, key: str = "doc_id
                 margin = 1 - low[:, 0] / np.maximum(low[:, 1], 1e-9) if low.shape[1] > 1 else np.ones(len(sums))
                 best.append(np.where(known, order[:, 0], len(names) - 1))
                 score.append(np.where(known, np.clip(margin, 0, 1), 0.0))
+                spans.append(np.where(known, letters * np.append(phrases.weights, 0.0)[order[:, 0]] / np.maximum(low[:, 0], 1e-9), 0.0))
             chosen = np.concatenate(best) if best else np.zeros(0, int)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[chosen], pa.string()), pa.array(np.concatenate(score) if score else np.zeros(0))], ["id", "lang_pred", "score"])
+            columns = [pa.array(np.concatenate(part) if part else np.zeros(0)) for part in (score, spans)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[chosen], pa.string()), *columns], ["id", "lang_pred", "score", "phrase_letters"])
 
     kind = docs.schema[key].dataType.simpleString()
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", key)
+    return rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double, phrase_letters double").withColumnRenamed("id", key)
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -6,6 +6,9 @@ same leaf whose words mostly agree become one template, in which the words
 that differ are variable too. A template that recurs across documents is
 boilerplate, and its lines are dropped from all of them.
 
+Program text repeats short lines, as "else:", by its nature. So in a text that
+is mostly code only comments are parsed, and lines without a letter never are.
+
 Copies of one document repeat all their lines without any being boilerplate.
 So a document that shares most of its words, line by line, with an earlier one
 counts as that one: copies and near copies together are one document.
@@ -36,6 +39,11 @@ SAME_WORDS = 0.7
 # A document with more than this share of its words in lines of another is its copy.
 COPIED_WORDS = 2 / 3
 _DIGIT = re.compile(r"\d")
+_LETTER = re.compile(r"[^\W\d_]")
+# Lines as programs have them: indented, or ended by a bracket, colon, comma or
+# semicolon, or with a call or an assignment, or an import.
+_CODE = re.compile(r"^(?:\t| {2,})\S|[{}()\[\]:;,]\s*$|\w\(|\S\s*[-+*/|&]?=\s*\S|^\s*(?:import|from|#include|using|package)\s+\S+")
+_COMMENT = re.compile(r"\s*(?:#(?!include)|//|/?\*|--|;)")
 _FIELD = "*"
 
 
@@ -48,11 +56,21 @@ def _words(line: str) -> list[str]:
     return [_FIELD if _DIGIT.search(w) else w for w in words] if _DIGIT.search(line) else words
 
 
+def _is_code(lines: list[str]) -> bool:
+    """Whether more than half of several non-empty lines are a program's."""
+    written = [line for line in lines if line and not line.isspace()]
+    return len(written) > 1 and 2 * sum(bool(_CODE.search(line) or _COMMENT.match(line)) for line in written) > len(written)
+
+
 def _parsed(text: str) -> dict[str, tuple[int, int, list[str]]]:
-    """Leaf, hash and words of each distinct line with a word."""
+    """Leaf, hash and words of each distinct line that may be boilerplate."""
     found = {}
-    for line in text.split("\n"):
-        if line not in found and (words := _words(line)):
+    lines = text.split("\n")
+    code = _is_code(lines)
+    for line in lines:
+        if line in found or not _LETTER.search(line) or (code and not _COMMENT.match(line)):
+            continue
+        if words := _words(line):
             if len(words) < SHORT_WORDS and set(words) == {_FIELD}:
                 words = line.split()  # nothing but numbers, which say no more than themselves
             found[line] = (_hash(f"{len(words)} {' '.join(words[:LEADING_WORDS])}"), _hash(" ".join(words)), words)
@@ -167,8 +185,8 @@ def recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", mi
 def drop_recurring_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """The key, ``text`` without boilerplate lines, and ``n_dropped`` lines.
 
-    One row per row of ``docs``, whose keys are unique. Lines without a word
-    always stay. A null text stays null; a text of boilerplate alone becomes
+    One row per row of ``docs``, whose keys are unique. Lines without a letter
+    and lines of program text always stay. A null text stays null; a text of boilerplate alone becomes
     empty. Other columns are left out.
     """
     kind = docs.schema[key].dataType.simpleString()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.bittable import may_be_listed
-from marketlake.llm.common import pinned, read_table
+from marketlake.llm.common import free_worker, pinned, read_table
 from marketlake.llm.components import connected_components
 from marketlake.llm.words import WHITE_SPACE, byte_table, mix, window_hashes, word_blocks
 
@@ -34,7 +34,7 @@ SKETCH_PARTS = 256
 BLOCK_RECORDS = 2000
 HUB_RECORDS = 40
 COMMON_SHINGLES = 1 << 17
-_COUNTED = 1 << 22
+_COUNTED = 1 << 21
 
 
 def _shingles(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -65,22 +65,36 @@ def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, counts, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
+        free_worker()
+        values, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        waiting, filled = np.empty(_COUNTED, np.uint64), 0
 
         def merged():
-            found, at = np.unique(np.concatenate([values, *waiting]), return_inverse=True)
-            weights = np.concatenate([counts, np.ones(len(at) - len(counts), np.int64)])
-            return found, np.bincount(at, weights, len(found)).astype(np.int64)
+            """Known shingles with what was waiting, and those new ones that came up again."""
+            fresh = waiting[:filled]
+            fresh.sort()
+            heads = np.flatnonzero(np.r_[True, fresh[1:] != fresh[:-1]][:filled])
+            found, times = fresh[heads], np.diff(np.r_[heads, filled])
+            at = np.searchsorted(found, values)
+            known = at < len(found)
+            known[known] = found[at[known]] == values[known]
+            counts[known] += times[at[known]]
+            times[at[known]] = 0
+            new = times > 2
+            order = np.argsort(all_values := np.concatenate([values, found[new]]))
+            return all_values[order], np.concatenate([counts, times[new]])[order]
 
         for batch in batches:
             for _, _, _, hashes in _shingles(batch.column(0), width):
-                waiting.append(hashes)
-                if sum(map(len, waiting)) > _COUNTED:
-                    values, counts = merged()
-                    values, counts, waiting = values[counts > 2], counts[counts > 2], []
+                for start in range(0, len(hashes), _COUNTED):
+                    part = hashes[start : start + _COUNTED]
+                    if filled + len(part) > _COUNTED:
+                        values, counts = merged()
+                        filled = 0
+                    waiting[filled : filled + len(part)] = part
+                    filled += len(part)
         values, counts = merged()
         top = np.argsort(-counts, kind="stable")[: COMMON_SHINGLES // 4]
-        top = top[counts[top] > 2]
         yield pa.RecordBatch.from_arrays([pa.array(values[top].view(np.int64)), pa.array(counts[top])], ["shingle", "n"])
 
     counted = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))

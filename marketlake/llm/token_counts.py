@@ -1,10 +1,10 @@
 """Token counts of whole texts through a two-tier table of unit lengths.
 
-Tier one holds the corpus's most frequent space-delimited units. They are
-encoded once on the driver and broadcast; the table's size is bounded. Tier
-two is a cache in each Python worker that encodes a unit on first sight.
-Units are looked up where their text is read and never shuffled: only each
-task's summary of its most frequent units, bounded in rows, is.
+Tier one holds frequent space-delimited units, found on a bounded sample of
+the texts. They are encoded once on the driver and broadcast; the table's
+size is bounded. Tier two is a cache in each Python worker that encodes a
+unit on first sight. Units are looked up where their text is read and are
+never shuffled.
 """
 
 from __future__ import annotations
@@ -17,33 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import read_table, tokenizer_file
-from marketlake.llm.tokens import worker_lengths
+from marketlake.llm.tokens import Tokenizer, UnitLengths, worker_tokenizer
 
 FREQUENT_UNITS = 1 << 15
-UNITS_PER_TASK = 1 << 14
+# About how many texts the frequent units are learned from.
+SAMPLE_TEXTS = 1000
 
 
 def frequent_units(docs: DataFrame, text: str = "text", size: int = FREQUENT_UNITS) -> list[str]:
-    """About the ``size`` most frequent units of all texts.
+    """At most ``size`` units that stand twice or more in a sample of the texts,
+    the commonest first.
 
-    Every task counts all its texts, forgets rare units when its counter is
-    full, and reports ``UNITS_PER_TASK`` units. The list only decides what is
-    encoded ahead of time, never a result.
+    The list only decides what is encoded ahead of time, never a result.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                if value:
-                    seen.update(value.split(" "))
-                    if len(seen) > 16 * UNITS_PER_TASK:
-                        seen = Counter(dict(seen.most_common(UNITS_PER_TASK)))
-        top = seen.most_common(UNITS_PER_TASK)
-        yield pa.RecordBatch.from_arrays([pa.array([u for u, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], ["unit", "n"])
+            seen = Counter(unit for value in batch.column(0).to_pylist() if value for unit in value.split(" "))
+            yield pa.RecordBatch.from_arrays([pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["unit", "n"])
 
-    counts = docs.select(text).mapInArrow(count, "unit string, n long").groupBy("unit").agg(F.sum("n").alias("n"))
-    return [row.unit for row in counts.orderBy(F.desc("n"), "unit").limit(size).collect()]
+    sample = docs.select(text).sample(min(1.0, SAMPLE_TEXTS / max(1, docs.count())), seed=1)
+    total: Counter[str] = Counter()
+    for row in sample.mapInArrow(count, "unit string, n long").toLocalIterator():
+        total[row.unit] += row.n
+    return sorted((unit for unit, n in total.items() if n > 1), key=lambda unit: (-total[unit], unit))[:size]
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", limit: int = 512) -> DataFrame:
@@ -55,15 +52,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     of ``docs`` are ignored. The file ``tokenizer`` must lie at the same path
     on every machine.
     """
-    lengths = worker_lengths(tokenizer)
-    units = frequent_units(docs, text) if lengths.tokenizer.special is not None else []
-    table = docs.sparkSession.sparkContext.broadcast({unit: lengths[unit] for unit in units})
+    model = Tokenizer(tokenizer)
+    lengths = UnitLengths(model, {})
+    units = frequent_units(docs, text) if model.special is not None else []
+    table = docs.sparkSession.sparkContext.broadcast({unit: lengths.measure(unit) for unit in units})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths = worker_lengths(tokenizer)
-        lengths.update(table.value)
+        lengths = UnitLengths(worker_tokenizer(tokenizer), table.value)
         for batch in batches:
-            counts = [sum(lengths.parts(t)) if t else 0 for t in batch.column(2).to_pylist()]
+            counts = [lengths.total(t) if t else 0 for t in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.int64())], ["id", "n_bytes", "n_tokens"])
 
     kind = docs.schema[key].dataType.simpleString()

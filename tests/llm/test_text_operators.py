@@ -252,3 +252,12 @@ def test_every_secret_of_a_word_is_found(spark):
     for r in scan_secrets(spark.createDataFrame(rows, "doc_id long, text string"), path=None).where("is_secret").collect():
         found.setdefault(r.doc_id, []).append((r.part, r.finding))
     assert {i: [f for _, f in sorted(v)] for i, v in found.items()} == {1: [first], 2: [first, second], 3: ["hunter2"], 4: ["hunter2"]}
+
+
+def test_program_text_keeps_its_recurring_lines(spark):
+    code = "import numpy as np\n\ndef f{0}(x):\n    if x > {0}:\n        return np.sum(x)\n    else:\n        return {0}\n}}"
+    rows = [(i, code.format("abcdefghijklmnopqrstuvwxyz"[i] * 3)) for i in range(25)]
+    rows += [(100 + i, f"Text number {'abcdefghijklmnopqrstuvwxyz'[i] * 4} stands here alone.\nAll rights of this site are reserved\n---") for i in range(25)]
+    out = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(out[i] == text for i, text in rows[:25])
+    assert all("All rights" not in out[i] and out[i].endswith("alone.\n---") for i, _ in rows[25:])
