@@ -18,32 +18,49 @@ from marketlake.llm.packing import pack_documents
 from marketlake.llm.similar_texts import group_similar
 
 
+# In learned languages phrases have 2 to 7 letters, in others and in encoded data about 1.
+MIN_PHRASE_LETTERS = 1.2
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language; others keep their label."""
-    found = identify_languages(docs, ~held_out())
-    return without_rows(docs, "doc_id", pinned(found.where(F.col("lang_pred") == UNKNOWN).select("doc_id")))
+    """Drop documents without text in a language that the labelled ones teach.
+
+    A missing ``lang`` is filled with the prediction; others keep their label.
+    Null and empty texts go, repeated texts are all judged alike.
+    """
+    found = pinned(identify_languages(docs, ~held_out()))
+    rejected = (F.col("lang_pred") == UNKNOWN) | (F.col("phrase_letters") < MIN_PHRASE_LETTERS)
+    kept = without_rows(docs, "doc_id", found.where(rejected).select("doc_id"))
+    filled = kept.where("lang IS NULL").drop("lang").join(found.select("doc_id", F.col("lang_pred").alias("lang")), "doc_id")
+    return kept.where("lang IS NOT NULL").unionByName(filled)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop lines whose template recurs across documents."""
+    """Drop lines whose template recurs across documents.
+
+    Every document stays, one of boilerplate alone with an empty text.
+    """
     texts = drop_recurring_lines(docs).select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"))
     return docs.drop("text", "n_chars").join(texts, "doc_id").select(*docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Texts without a word are never duplicates.
+    """
     groups = group_similar(docs, width=5, percent=80)
     return without_rows(docs, "doc_id", pinned(groups.where("component_id != doc_id").select("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
+    """Drop documents that hold a benchmark passage; an empty benchmark drops none."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without_rows(docs, "doc_id", pinned(found.where(F.size("spans") > 0).select("doc_id")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2,048."""
+    """Place every document's tokens, an end mark included, in sequences of 2,048."""
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 
