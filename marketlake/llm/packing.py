@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import read_table, tokenizer_file
-from marketlake.llm.tokens import id_bytes, worker_tokenizer
+from marketlake.llm.tokens import worker_tokenizer
 
 SHARD_DOCUMENTS = 50_000
 SIZE_GROUPS = 512
@@ -38,11 +38,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     end = end_id.to_bytes(4, "little")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = worker_tokenizer(tokenizer).encode
+        encode = worker_tokenizer(tokenizer).encode_array
         for batch in batches:
             rows, pieces, starts, lengths, ids = [], [], [], [], []
             for row, value in enumerate(batch.column(1).to_pylist()):
-                data = id_bytes(encode(value)) + end if value else end
+                data = encode(value).astype("<u4").tobytes() + end if value else end
                 total, start, piece = len(data) // 4, 0, 0
                 while start < total:
                     length = min(total, (total - start) % capacity or capacity)

@@ -50,6 +50,9 @@ class Tokenizer:
     of the time.
     """
 
+    def encode_array(self, text: str) -> np.ndarray:
+        return np.array(self.encode(text), np.uint32)
+
     def __init__(self, path: str):
         self.special: list[str] | None = None  # None: texts can't be cut at spaces
         if path.endswith(".model"):
@@ -76,6 +79,7 @@ class Tokenizer:
         bpe = tiktoken.Encoding("bytes", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self.special = list(special)
         self.encode = lambda text: bpe.encode(text, allowed_special="all") if any(s in text for s in self.special) else bpe.encode_ordinary(text)
+        self.encode_array = lambda text: bpe.encode_to_numpy(text, allowed_special="all")
 
 
 class UnitLengths(dict):
@@ -114,8 +118,3 @@ class UnitLengths(dict):
 def worker_tokenizer(path: str) -> Tokenizer:
     """A tokenizer that a Python worker keeps for its later tasks."""
     return worker_value(("tokenizer", path), lambda: Tokenizer(path))
-
-
-def id_bytes(ids: list[int]) -> bytes:
-    """Ids as little-endian 32-bit numbers."""
-    return np.array(ids, "<u4").tobytes()
