@@ -180,6 +180,141 @@ def _row(counted: DataFrame, c: Check) -> DataFrame:
     )
 
 
+# Ranges of the layers' columns, both ends included. Values come from the source.
+WARNED_RANGES = {
+    "stg_order_payments": {"payment_installments": (0, 24)},
+    "fact_order_items": {"order_item_id": (1, 50), "payment_value": (0, 15000)},
+    "dim_geolocation": {"geolocation_lat": (-35, 5), "geolocation_lng": (-75, -30)},
+    "dim_product": {
+        "product_name_length": (0, 1000),
+        "product_description_length": (0, 10000),
+        "product_photos_qty": (0, 50),
+        "product_length_cm": (0, 200),
+        "product_height_cm": (0, 200),
+        "product_width_cm": (0, 200),
+    },
+    "dim_payment": {"payment_sequential": (1, 30)},
+    "revenue_mart": {"item_price": (0, 10000), "allocated_payment": (0, 15000)},
+    "customer_mart": {"total_spent": (0, 50000)},
+    "seller_mart": {"total_revenue": (0, 100000)},
+    "orders_mart": {"total_order_value": (0, 15000), "total_items": (1, 50), "total_sellers": (1, 20)},
+}
+CALENDAR_RANGES = {"year": (2016, 2025), "quarter": (1, 4), "month": (1, 12), "day_of_month": (1, 31), "day_of_week": (1, 7)}
+
+# Labels that the marts give: any other one is a fault of the build.
+SATISFACTION = ("highly_satisfied", "satisfied", "neutral", "dissatisfied", "highly_dissatisfied", "no_feedback")
+LABELS = {
+    "revenue_mart": {
+        "market_segment": ("sao_paulo_market", "major_southeast", "south_market", "other_markets"),
+        "shipping_complexity": ("same_state", "southeast_region", "south_region", "cross_region"),
+    },
+    "customer_mart": {"satisfaction_tier": SATISFACTION},
+    "seller_mart": {
+        "seller_segment": ("enterprise_seller", "power_seller", "professional_seller", "regular_seller", "small_seller", "micro_seller"),
+    },
+    "payment_mart": {
+        "installment_category": ("single_payment", "short_installment", "medium_installment", "long_installment", "extended_installment", "unknown"),
+        "payment_risk_level": ("minimal_risk", "low_risk", "medium_risk", "high_risk"),
+        "customer_payment_profile": ("credit_card_primary", "boleto_preferred", "debit_card_preferred", "voucher_user", "mixed_payment_user"),
+    },
+    "geographic_mart": {
+        "market_development_tier": ("tier_1_developed", "tier_2_growing", "tier_3_emerging", "tier_4_developing", "tier_5_nascent"),
+        "geographic_region": ("southeast", "south", "center_west", "northeast", "north", "unknown"),
+        "market_tier": ("tier_1_sao_paulo", "tier_1_major_southeast", "tier_2_south", "tier_2_major_regional", "tier_3_secondary", "tier_4_emerging"),
+    },
+    "orders_mart": {
+        "delivery_performance": (
+            "early_delivery", "on_time_delivery", "slightly_late", "late_delivery", "very_late_delivery", "delivered_no_estimate",
+            "in_transit", "canceled", "processing",
+        ),
+        "order_complexity": ("simple_order", "standard_order", "moderate_order", "complex_order", "very_complex_order"),
+        "order_value_tier": ("premium_order", "high_value_order", "medium_value_order", "standard_order", "low_value_order"),
+        "market_tier": ("tier_1_sao_paulo", "tier_1_major_southeast", "tier_2_south", "tier_2_major_regional", "tier_3_emerging"),
+        "satisfaction_level": SATISFACTION,
+    },
+}
+
+# Columns that the source may leave empty, and the least share that has a value.
+WARNED_NULLS = {
+    "stg_orders": ("purchase_ts",),
+    "stg_geolocation": ("geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"),
+    "stg_order_payments": ("payment_installments",),
+    "stg_order_reviews": ("created_ts",),
+    "fact_order_items": ("order_item_id", "payment_sk", "customer_geography_sk", "seller_geography_sk", "price", "freight_value", "payment_value"),
+    "dim_order_reviews": ("order_id", "review_creation_date"),
+    "dim_orders": ("order_status", "order_purchase_timestamp"),
+    "revenue_mart": ("customer_state", "item_price", "allocated_payment"),
+    "customer_mart": ("total_spent",),
+    "seller_mart": ("total_revenue",),
+    "payment_mart": ("payment_type",),
+    "delivery_mart": ("order_status",),
+    "orders_mart": ("order_status", "total_order_value", "customer_state"),
+}
+FILLED_SHARES = {
+    "dim_customer": {"customer_zip_code_prefix": 0.95, "customer_city": 0.95, "customer_state": 0.95},
+    "dim_seller": {"seller_zip_code_prefix": 0.95, "seller_city": 0.95, "seller_state": 0.95},
+    "dim_product": {"product_category_name": 0.95, "product_category_name_english": 0.95},
+    "dim_geolocation": {"geolocation_city": 0.9, "geolocation_state": 0.9},
+}
+
+# What the build guarantees.
+FILLED = {
+    "dim_date": ("date_value",),
+    "dim_customer": ("customer_id",),
+    "dim_seller": ("seller_id",),
+    "dim_product": ("product_id",),
+    "dim_orders": ("order_id",),
+    "dim_payment": ("order_id",),
+    "dim_geolocation": ("geolocation_zip_code_prefix",),
+    "revenue_mart": ("order_date",),
+    "orders_mart": ("order_id", "customer_id", "order_date", "total_items", "total_sellers"),
+}
+UNIQUE = {
+    "dim_date": "date_value",
+    "dim_customer": "customer_id",
+    "dim_seller": "seller_id",
+    "dim_product": "product_id",
+    "dim_orders": "order_id",
+    "dim_order_reviews": "review_id",
+    "dim_geolocation": "geolocation_zip_code_prefix",
+    "orders_mart": "order_id",
+}
+SOURCE_LISTS = {
+    "dim_seller": {"seller_state": ALL_STATES},
+    "dim_geolocation": {"geolocation_state": ALL_STATES},
+    "dim_payment": {"payment_type": PAYMENT_TYPES},
+    "revenue_mart": {"customer_state": ALL_STATES},
+    "payment_mart": {"payment_type": PAYMENT_TYPES},
+    "delivery_mart": {"order_status": ORDER_STATUSES},
+    "orders_mart": {"order_status": ORDER_STATUSES, "customer_state": ALL_STATES},
+}
+
+
+def _layer(table: str) -> str:
+    return "stg" if table.startswith("stg_") else "analytics" if table.endswith("_mart") else "dwh"
+
+
+def column_checks() -> list[Check]:
+    """The tests stated above as tables of columns."""
+    listed = [
+        *[(t, c, "accepted_range", "warn", {"lo": lo, "hi": hi}) for t, columns in WARNED_RANGES.items() for c, (lo, hi) in columns.items()],
+        *[("dim_date", c, "accepted_range", "error", {"lo": lo, "hi": hi}) for c, (lo, hi) in CALENDAR_RANGES.items()],
+        *[(t, c, "accepted_values", "error", {"values": values}) for t, columns in LABELS.items() for c, values in columns.items()],
+        *[(t, c, "accepted_values", "warn", {"values": values}) for t, columns in SOURCE_LISTS.items() for c, values in columns.items()],
+        *[(t, c, "not_null", "warn", {}) for t, columns in WARNED_NULLS.items() for c in columns],
+        *[(t, c, "not_null", "error", {}) for t, columns in FILLED.items() for c in columns],
+        *[(t, c, "not_null_share", "warn", {"at_least": share, "name": "not_null_proportion"}) for t, columns in FILLED_SHARES.items() for c, share in columns.items()],
+        *[(t, c, "unique", "error", {}) for t, c in UNIQUE.items()],
+        # People may have several buyer records.
+        *[(t, "customer_unique_id", "unique", "warn", {}) for t in ("stg_customers", "dim_customer")],
+        ("fact_order_items", "order_id", "relationship", "error", {"parent": "dim_orders", "parent_key": "order_id"}),
+        ("fact_order_items", "shipping_limit_date_sk", "relationship", "warn", {"parent": "dim_date", "parent_key": "date_sk"}),
+    ]
+    checks = [Check(table, (column,), kind, severity, layer=_layer(table), **rest) for table, column, kind, severity, rest in listed]
+    place = ("geolocation_zip_code_prefix", "geolocation_city", "geolocation_state")
+    return [*checks, Check("stg_geolocation", place, "unique_combination", layer="stg")]
+
+
 # Declared tests of the three layers ------------------------------------------
 
 
@@ -265,6 +400,10 @@ def declared_checks() -> list[Check]:
     ):
         checks += _nn(dw, table, key)
         checks.append(Check(table, (key,), "unique", layer=dw))
+    # The fact keeps only items whose order, buyer, product and seller exist, so a
+    # missing or dangling key means a broken join. The other keys may be missing.
+    guaranteed = ("order_sk", "customer_sk", "product_sk", "seller_sk")
+    checks += _nn(dw, "fact_order_items", "order_id", "order_date_sk", *guaranteed)
     for col, parent, key in (
         ("customer_sk", "dim_customer", "customer_sk"), ("product_sk", "dim_product", "product_sk"),
         ("seller_sk", "dim_seller", "seller_sk"), ("order_sk", "dim_orders", "order_sk"),
@@ -272,7 +411,8 @@ def declared_checks() -> list[Check]:
         ("order_date_sk", "dim_date", "date_sk"), ("customer_geography_sk", "dim_geolocation", "geolocation_sk"),
         ("seller_geography_sk", "dim_geolocation", "geolocation_sk"),
     ):
-        checks.append(Check("fact_order_items", (col,), "relationship", "warn", parent=parent, parent_key=key, layer=dw))
+        severity = "error" if col in guaranteed else "warn"
+        checks.append(Check("fact_order_items", (col,), "relationship", severity, parent=parent, parent_key=key, layer=dw))
     checks += [
         Check("fact_order_items", ("price",), "accepted_range", "warn", lo=0, hi=10000, layer=dw),
         Check("fact_order_items", ("freight_value",), "accepted_range", "warn", lo=0, hi=1000, layer=dw),
@@ -307,7 +447,8 @@ def declared_checks() -> list[Check]:
         Check("orders_mart", ("logistics_complexity_score",), "accepted_range", lo=1, hi=10, layer=an),
         Check("delivery_mart", ("flag_delivered",), "accepted_values", values=(0, 1), layer=an),
     ]
-    return checks
+    stated = {(c.table, c.columns, c.kind) for c in checks}
+    return checks + [c for c in column_checks() if (c.table, c.columns, c.kind) not in stated]
 
 
 def run_data_tests(tables: Mapping[str, DataFrame], checks: Sequence[Check] | None = None) -> DataFrame:

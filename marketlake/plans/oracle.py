@@ -728,3 +728,149 @@ ORACLE_SQL["churn_watchlist"] = (
     + ORACLE_SQL["customer_value_segments"]
     + ") WHERE churn_risk_level IN ('high_churn_risk', 'medium_churn_risk')"
 )
+
+# Market analysis ---------------------------------------------------------------
+
+_MONEY = "CAST(sum(CAST({} AS DECIMAL(38,6))) AS DOUBLE)"
+_TIMES = {"year": "y", "quarter": "y, q", "month": "y, q, m"}
+_PLACES = {"region": "r", "state": "r, s", "city": "r, s, c"}
+
+
+def _level(time: str, place: str) -> str:
+    kept = [c for c in f"{_TIMES.get(time, '')}, {_PLACES.get(place, '')}".split(", ") if c]
+    columns = ", ".join(c if c in kept else f"NULL AS {c}" for c in "yqmrsc")
+    grouped = f" GROUP BY {', '.join(kept)}" if kept else " HAVING count(*) > 0"
+    return (
+        f"SELECT '{time}' AS time_level, '{place}' AS place_level, {columns}, count(DISTINCT order_id) AS orders, "
+        f"count(DISTINCT customer_unique_id) AS customers, count(*) AS items, {_MONEY.format('price')} AS revenue FROM labelled{grouped}"
+    )
+
+
+ORACLE_SQL["sales_drilldown"] = with_ctes(*STAGING, FACT_CORE, """
+labelled AS (
+  SELECT *, year(order_date) AS y, 'Q' || quarter(order_date) AS q, month(order_date) AS m, customer_state AS s, customer_city AS c,
+    CASE WHEN customer_state IN ('SP','RJ','MG','ES') THEN 'southeast' WHEN customer_state IN ('RS','SC','PR') THEN 'south'
+         WHEN customer_state IN ('GO','MT','MS','DF') THEN 'center_west' WHEN customer_state IN ('AC','AM','AP','PA','RO','RR','TO') THEN 'north'
+         WHEN customer_state IN ('BA','SE','AL','PE','PB','RN','CE','PI','MA') THEN 'northeast' ELSE 'unknown' END AS r
+  FROM fact_core)""", body="SELECT time_level, place_level, y AS year, q AS quarter, m AS month, r AS region, s AS state, c AS city, orders, customers, items, revenue FROM ("
+    + _union([_level(time, place) for time in ("all", *_TIMES) for place in ("country", *_PLACES)]) + ")")
+
+ORACLE_SQL["seasonal_sales"] = with_ctes(*STAGING, FACT_CORE, body=f"""
+SELECT *, revenue / active_days AS revenue_per_day FROM (
+  SELECT year(order_date) AS year, 'Q' || quarter(order_date) AS quarter,
+    CASE WHEN month(order_date) > 10 THEN 'peak_season' WHEN month(order_date) < 3 THEN 'post_holiday'
+         WHEN month(order_date) IN (6, 7) THEN 'winter_season' ELSE 'regular_season' END AS season,
+    count(DISTINCT order_id) AS orders, count(DISTINCT customer_unique_id) AS customers, count(*) AS items,
+    {_MONEY.format('price')} AS revenue, count(DISTINCT order_date) AS active_days
+  FROM fact_core GROUP BY ALL)""")
+
+ORACLE_SQL["marketplace_concentration"] = with_ctes(*STAGING, FACT_CORE, """
+per_seller AS (
+  SELECT strftime(order_date, '%Y-%m') AS year_month, seller_id, sum(CAST(price AS DECIMAL(28,2))) AS own FROM fact_core GROUP BY ALL HAVING own > 0),
+summed AS (
+  SELECT *, sum(own) OVER (PARTITION BY year_month) AS total,
+    sum(own) OVER (PARTITION BY year_month ORDER BY own DESC, seller_id ROWS UNBOUNDED PRECEDING) AS so_far,
+    row_number() OVER (PARTITION BY year_month ORDER BY own DESC, seller_id) AS place
+  FROM per_seller)""", body="""
+SELECT year_month, count(*) AS sellers, CAST(max(total) AS DOUBLE) AS revenue, CAST(max(own) AS DOUBLE) * 100 / CAST(max(total) AS DOUBLE) AS top_seller_share_pct,
+  sum((CAST(own AS DOUBLE) / CAST(total AS DOUBLE)) ** 2) AS concentration_index, min(place) FILTER (so_far * 5 >= total * 4) AS sellers_for_80_pct
+FROM summed GROUP BY year_month""")
+
+ORACLE_SQL["products_bought_together"] = with_ctes(*STAGING, """
+baskets AS (SELECT DISTINCT order_id, product_id FROM stg_order_items WHERE trim(product_id, ' ') <> ''),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1)""", body="""
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together, any_value(x.n) AS orders_a, any_value(y.n) AS orders_b,
+  CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets) / (CAST(any_value(x.n) AS DOUBLE) * any_value(y.n)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold x ON x.product_id = a.product_id JOIN sold y ON y.product_id = b.product_id GROUP BY 1, 2""")
+
+
+def _latest(c: str) -> str:
+    return f"max({parse_ts(c)})"
+
+
+_DRIVERS = ("delivery_days", "days_after_estimate", "items", "order_value", "freight")
+
+ORACLE_SQL["satisfaction_drivers"] = with_ctes(*STAGING, f"""
+scored AS (
+  SELECT t.*, b.items, b.order_value, b.freight, r.score, date_diff('day', CAST(purchased AS DATE), CAST(delivered AS DATE)) AS delivery_days,
+    date_diff('day', CAST(estimated AS DATE), CAST(delivered AS DATE)) AS days_after_estimate
+  FROM (SELECT order_id, {_latest('order_purchase_timestamp')} AS purchased, {_latest('order_delivered_customer_date')} AS delivered,
+          {_latest('order_estimated_delivery_date')} AS estimated FROM order_headers GROUP BY 1) t
+  JOIN (SELECT order_id, count(*) AS items, {_MONEY.format('price')} AS order_value, {_MONEY.format('freight_value')} AS freight FROM stg_order_items GROUP BY 1) b USING (order_id)
+  JOIN (SELECT order_id, max(review_score) AS score FROM order_reviews WHERE review_score BETWEEN 1 AND 5 GROUP BY 1) r USING (order_id))""",
+    body=_union([f"""
+SELECT '{d}' AS driver, count({d}) AS orders,
+  CASE WHEN count(DISTINCT {d}) > 1 AND count(DISTINCT score) FILTER ({d} IS NOT NULL) > 1 THEN corr({d}, score) END AS correlation,
+  avg({d}) FILTER (score >= 4) AS avg_when_satisfied, avg({d}) FILTER (score <= 2) AS avg_when_dissatisfied FROM scored""" for d in _DRIVERS]))
+
+ORACLE_SQL["freight_by_distance"] = with_ctes(*STAGING, """
+points AS (
+  SELECT prefix, avg(lat) AS lat, avg(lng) AS lng FROM (
+    SELECT DISTINCT substr(lpad(CAST(geolocation_zip_code_prefix AS VARCHAR), 5, '0'), 1, 5) AS prefix, geolocation_lat AS lat, geolocation_lng AS lng FROM geolocation
+    WHERE geolocation_zip_code_prefix IS NOT NULL AND geolocation_lat BETWEEN -35 AND 5 AND geolocation_lng BETWEEN -75 AND -30) GROUP BY 1),
+far AS (
+  SELECT i.*, CASE WHEN a.lat = b.lat AND a.lng = b.lng THEN 0
+    ELSE 6371 * acos(sin(radians(a.lat)) * sin(radians(b.lat)) + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lng - b.lng))) END AS km
+  FROM stg_order_items i LEFT JOIN stg_orders o ON o.order_id = i.order_id LEFT JOIN stg_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN stg_sellers s ON s.seller_id = i.seller_id LEFT JOIN points a ON a.prefix = c.customer_zip_code_prefix
+  LEFT JOIN points b ON b.prefix = s.seller_zip_code_prefix)""", body="""
+SELECT CAST(floor(km / 100) * 100 AS BIGINT) AS distance_from_km, count(*) AS items, count(DISTINCT order_id) AS orders, avg(freight_value) AS avg_freight,
+  sum(freight_value) FILTER (price IS NOT NULL) * 100 / nullif(sum(price) FILTER (freight_value IS NOT NULL), 0) AS freight_to_price_pct
+FROM far GROUP BY 1""")
+
+ORACLE_SQL["underserved_markets"] = with_ctes(*STAGING, FACT_CORE, f"""
+stated AS (
+  SELECT upper(trim(customer_state, ' ')) AS customer_state, upper(trim(seller_state, ' ')) AS seller_state, product_category_name_english AS category, seller_id, price
+  FROM fact_core)""", body=f"""
+SELECT customer_state, category, count(*) AS items, {_MONEY.format('price')} AS revenue, count(*) FILTER (customer_state = seller_state) AS local_items,
+  count(*) FILTER (customer_state = seller_state) * 100.0 / count(*) AS local_share_pct,
+  coalesce(sum(price) FILTER ((customer_state = seller_state) IS NOT TRUE), 0) AS outside_revenue,
+  (SELECT count(DISTINCT seller_id) FROM stated l WHERE l.seller_state = d.customer_state AND l.category IS NOT DISTINCT FROM d.category) AS local_sellers
+FROM stated d GROUP BY customer_state, category""")
+
+ORACLE_SQL["seller_dispatch_delays"] = with_ctes(*STAGING, f"""
+handed AS (
+  SELECT i.seller_id, date_diff('microsecond', CAST(i.shipping_limit_date AS TIMESTAMP), CAST(h.handover AS TIMESTAMP)) / 3600000000.0 AS hours
+  FROM stg_order_items i LEFT JOIN (SELECT order_id, {_latest('order_delivered_carrier_date')} AS handover FROM order_headers GROUP BY 1) h ON h.order_id = i.order_id)""", body="""
+SELECT seller_id, count(*) AS items, count(hours) AS dispatched_items, count(*) FILTER (hours > 0) AS late_items,
+  count(*) FILTER (hours > 0) * 100.0 / nullif(count(hours), 0) AS late_pct, avg(hours) FILTER (hours > 0) AS avg_hours_late
+FROM handed GROUP BY 1""")
+
+ORACLE_SQL["daily_order_backlog"] = f"""
+WITH open AS (
+  SELECT CAST({_latest('order_purchase_timestamp')} AS DATE) AS p, CAST({_latest('order_approved_at')} AS DATE) AS a, CAST({_latest('order_delivered_carrier_date')} AS DATE) AS h,
+    CAST({_latest('order_delivered_customer_date')} AS DATE) AS d, CAST({_latest('order_estimated_delivery_date')} AS DATE) AS e
+  FROM order_headers GROUP BY order_id HAVING p IS NOT NULL AND count(*) FILTER (order_status IN ('canceled', 'unavailable')) = 0)
+SELECT day, count(p) FILTER ((h <= day) IS NOT TRUE AND (a <= day) IS NOT TRUE) AS awaiting_approval,
+  count(p) FILTER ((h <= day) IS NOT TRUE AND a <= day) AS awaiting_carrier, count(p) FILTER (h <= day) AS in_transit, count(p) FILTER (e < day) AS overdue
+FROM (SELECT CAST(unnest(generate_series(DATE '2016-09-01', DATE '2018-10-31', INTERVAL 1 DAY)) AS DATE) AS day) LEFT JOIN open ON p <= day AND (d <= day) IS NOT TRUE
+GROUP BY day"""
+
+ORACLE_SQL["geolocation_state_shares"] = """
+SELECT geolocation_state, count(*) AS row_count, count(DISTINCT geolocation_zip_code_prefix) AS prefix_count,
+  round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS percentage
+FROM geolocation WHERE geolocation_state IS NOT NULL GROUP BY 1"""
+
+ORACLE_SQL["invalid_state_origins"] = f"""
+SELECT data_source, state, city, count(*) AS invalid_count, round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS percentage_of_invalid,
+  count(DISTINCT prefix) AS prefix_count, min(lat) AS min_lat, max(lat) AS max_lat, min(lng) AS min_lng, max(lng) AS max_lng
+FROM (
+  SELECT 'ORIGINAL_DATA' AS data_source, geolocation_state AS state, geolocation_city AS city, CAST(geolocation_zip_code_prefix AS VARCHAR) AS prefix,
+    geolocation_lat AS lat, geolocation_lng AS lng FROM geolocation
+  UNION ALL
+  SELECT 'ESTIMATED_COORDINATES', state, city, zip_code_prefix, NULL, NULL FROM ({ORACLE_SQL["missing_postal_locations"]}))
+WHERE state IS NULL OR state NOT IN ({STATES26}) GROUP BY 1, 2, 3"""
+
+ORACLE_SQL["stream_daily_sales"] = with_ctes(*STAGING, body=f"""
+SELECT CAST(o.purchase_ts AS DATE) AS purchase_date, count(DISTINCT i.order_id) AS orders, count(*) AS items,
+  {_MONEY.format('price')} AS revenue, {_MONEY.format('freight_value')} AS freight
+FROM stg_order_items i JOIN stg_orders o ON o.order_id = i.order_id AND o.purchase_ts IS NOT NULL GROUP BY 1""")
+
+ORACLE_SQL["publish_seller_extracts"] = with_ctes(*STAGING, FACT_CORE, body=f"""
+SELECT seller_id, count(*) AS row_count, count(DISTINCT customer_unique_id) AS buyers, {_MONEY.format('price')} AS revenue FROM fact_core GROUP BY 1""")
+
+ORACLE_SQL["expire_table_versions"] = with_ctes(*STAGING, body="""
+SELECT version, version > 2 AS kept, CASE WHEN version > 2 THEN (
+  SELECT count(*) FROM stg_orders WHERE version = 4 OR purchase_ts < TIMESTAMP '2018-07-01') END AS row_count
+FROM (VALUES (1), (2), (3), (4)) v(version)""")

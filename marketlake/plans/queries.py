@@ -15,10 +15,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlake.functions.rules import STAGING_VALID_STATES
 from marketlake.operators import checks as K
 from marketlake.operators import documented as D
 from marketlake.operators import locations as LOC
+from marketlake.operators import market_analysis as A
 from marketlake.operators import marts as M
+from marketlake.operators import extracts as X
 from marketlake.operators import profiling as P
 from marketlake.operators import reports as R
 from marketlake.operators.staging import published
@@ -29,6 +32,7 @@ from marketlake.session import as_of_timestamp, configure_session
 from marketlake.sources.raw import ingest_report, load_raw_tables, table_path
 from marketlake.sources.schemas import NATURAL_KEYS
 from marketlake.sources.store import TableStore, output_root, query_marts, read_mart
+from marketlake.streaming.daily_sales import run_daily_sales
 from marketlake.streaming.order_updates import run_order_updates
 
 
@@ -371,6 +375,56 @@ def mart_breakdown(
     return R.mart_breakdown(getattr(layers(spark, root, as_of), mart), by, measures, filters)
 
 
+# Market analysis -------------------------------------------------------------
+
+
+def sales_drilldown(spark, root):
+    return A.sales_drilldown(layers(spark, root).fact_detail)
+
+
+def seasonal_sales(spark, root):
+    return A.seasonal_sales(layers(spark, root).fact_detail)
+
+
+def marketplace_concentration(spark, root):
+    return A.marketplace_concentration(layers(spark, root).fact_detail)
+
+
+def products_bought_together(spark, root):
+    return A.products_bought_together(layers(spark, root).stg_order_items)
+
+
+def satisfaction_drivers(spark, root):
+    L = layers(spark, root)
+    return A.satisfaction_drivers(L.raw["order_headers"], L.stg_order_items, L.raw["order_reviews"])
+
+
+def freight_by_distance(spark, root, band_km: int = 100):
+    L = layers(spark, root)
+    return A.freight_by_distance(L.stg_order_items, L.stg_orders, L.stg_customers, L.stg_sellers, L.raw["geolocation"], band_km)
+
+
+def underserved_markets(spark, root):
+    return A.underserved_markets(layers(spark, root).fact_detail)
+
+
+def seller_dispatch_delays(spark, root):
+    L = layers(spark, root)
+    return A.seller_dispatch_delays(L.stg_order_items, L.raw["order_headers"])
+
+
+def daily_order_backlog(spark, root, first_day: str = "2016-09-01", last_day: str = "2018-10-31"):
+    return A.daily_order_backlog(layers(spark, root).raw["order_headers"], first_day, last_day)
+
+
+def geolocation_state_shares(spark, root):
+    return A.geolocation_state_shares(layers(spark, root).raw["geolocation"])
+
+
+def invalid_state_origins(spark, root):
+    return A.invalid_state_origins(layers(spark, root).raw["geolocation"], missing_postal_locations(spark, root), STAGING_VALID_STATES)
+
+
 def clean_by_flags(spark, root, as_of=None):
     L = layers(spark, root, as_of)
     return D.clean_by_flags(L.stg_order_items, L.stg_orders, L.stg_customers, L.as_of)
@@ -576,6 +630,26 @@ def ad_hoc_mart_query(
     return spark.sql(sql, args=args)
 
 
+def publish_seller_extracts(spark, root, out_root: str | None = None, key: bytes | None = None):
+    """Write every seller's own sales, and return rows, buyers and revenue per extract."""
+    store = TableStore(spark, f"{output_root(spark, out_root)}/extracts-{uuid.uuid4().hex}" if out_root is None else out_root)
+    return X.publish_seller_extracts(store, layers(spark, root).fact_detail, key)
+
+
+def expire_table_versions(spark, root, keep: int = 2, out_root: str | None = None, until: Sequence[str | None] = ("2018-01-01", "2018-04-01", "2018-07-01", None)):
+    """Write the order dimension as of several days, a version each, then keep the newest ``keep``.
+
+    Returns each version, whether it is still stored, and the rows read back.
+    """
+    store = TableStore(spark, f"{output_root(spark, out_root)}/versions-{uuid.uuid4().hex}" if out_root is None else out_root)
+    orders = layers(spark, root).dim_orders
+    written = [store.write(orders.where(F.col("order_purchase_timestamp") < F.lit(day).cast("timestamp")) if day else orders, "dwh", "dim_orders") for day in until]
+    store.expire("dwh", "dim_orders", keep)
+    stored = store.versions("dwh", "dim_orders")
+    rows = [(i, path in stored, spark.read.parquet(path).count() if path in stored else None) for i, path in enumerate(written, 1)]
+    return spark.createDataFrame(rows, "version bigint, kept boolean, row_count bigint")
+
+
 def stream_order_updates(spark, root, folder: str | None = None):
     """Stream the order headers into current staged orders.
 
@@ -586,3 +660,13 @@ def stream_order_updates(spark, root, folder: str | None = None):
     configure_session(spark)
     folder = folder or f"{output_root(spark, None)}/streams/orders-{uuid.uuid4().hex}"
     return run_order_updates(spark, table_path(spark, root, "order_headers"), folder)
+
+
+def stream_daily_sales(spark, root, folder: str | None = None):
+    """Stream order headers and order items into current sales per day.
+
+    ``folder`` keeps progress and figures, as for ``stream_order_updates``.
+    """
+    configure_session(spark)
+    folder = folder or f"{output_root(spark, None)}/streams/daily-sales-{uuid.uuid4().hex}"
+    return run_daily_sales(spark, table_path(spark, root, "order_headers"), table_path(spark, root, "order_items"), folder)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import parse_time_text
-from marketlake.sources.schemas import RAW_SCHEMAS
+from marketlake.streaming.sources import table_stream
 
 ORDER_STATE_COLUMNS = ["order_id", "customer_id", "purchase_ts", "order_status", "delivered_ts", "had_duplicates"]
 
@@ -52,17 +52,6 @@ def order_state(agg: DataFrame) -> DataFrame:
     )
 
 
-def _header_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
-    """``source`` as a stream: a folder of part files, a pattern or one file."""
-    reader = spark.readStream.schema(RAW_SCHEMAS["order_headers"]).option("maxFilesPerTrigger", files_per_batch)
-    path = spark._jvm.org.apache.hadoop.fs.Path(source)
-    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if files.exists(path) and files.getFileStatus(path).isFile():
-        # Streams read folders: watch the file's folder for its name alone.
-        return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
-    return reader.parquet(source)
-
-
 def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Process every header file of ``source`` that has arrived and return
     the current staged orders.
@@ -79,7 +68,7 @@ def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_b
         order_state(batch).write.mode("append").parquet(states)
 
     query = (
-        best_version_aggregate(_header_stream(spark, source, files_per_batch))
+        best_version_aggregate(table_stream(spark, source, "order_headers", files_per_batch))
         .writeStream.outputMode("update")
         .foreachBatch(append)
         .option("checkpointLocation", f"{folder.rstrip('/')}/progress")
