@@ -40,10 +40,12 @@ SAME_WORDS = 0.7
 COPIED_WORDS = 2 / 3
 _DIGIT = re.compile(r"\d")
 _LETTER = re.compile(r"[^\W\d_]")
-# Lines as programs have them: indented, or ended by a bracket, colon, comma or
-# semicolon, or with a call or an assignment, or an import.
-_CODE = re.compile(r"^(?:\t| {2,})\S|[{}()\[\]:;,]\s*$|\w\(|\S\s*[-+*/|&]?=\s*\S|^\s*(?:import|from|#include|using|package)\s+\S+")
-_COMMENT = re.compile(r"\s*(?:#(?!include)|//|/?\*|--|;)")
+# Lines as programs have them: indented, ended by one of these, an import, or
+# with a call or an assignment.
+_CODE_ENDS = ("{", "}", "(", ")", "[", "]", ":", ";", ",")
+_CODE_STARTS = ("import ", "from ", "#include", "using ", "package ")
+_STATEMENT = re.compile(r"\w\(|\S\s*[-+*/|&]?=\s*\S")
+_COMMENTS = ("#", "//", "*", "/*", "--", ";")
 _FIELD = "*"
 
 
@@ -56,10 +58,21 @@ def _words(line: str) -> list[str]:
     return [_FIELD if _DIGIT.search(w) else w for w in words] if _DIGIT.search(line) else words
 
 
+def _is_comment(line: str) -> bool:
+    line = line.lstrip()
+    return line.startswith(_COMMENTS) and not line.startswith("#include")
+
+
 def _is_code(lines: list[str]) -> bool:
     """Whether more than half of several non-empty lines are a program's."""
-    written = [line for line in lines if line and not line.isspace()]
-    return len(written) > 1 and 2 * sum(bool(_CODE.search(line) or _COMMENT.match(line)) for line in written) > len(written)
+    written = coded = 0
+    for line in lines:
+        bare = line.strip()
+        if bare:
+            written += 1
+            statement = ("(" in bare or "=" in bare) and _STATEMENT.search(bare)
+            coded += bool(bare.endswith(_CODE_ENDS) or bare.startswith(_CODE_STARTS + _COMMENTS) or line.startswith(("  ", "\t")) or statement)
+    return written > 1 and 2 * coded > written
 
 
 def _parsed(text: str) -> dict[str, tuple[int, int, list[str]]]:
@@ -68,7 +81,7 @@ def _parsed(text: str) -> dict[str, tuple[int, int, list[str]]]:
     lines = text.split("\n")
     code = _is_code(lines)
     for line in lines:
-        if line in found or not _LETTER.search(line) or (code and not _COMMENT.match(line)):
+        if line in found or not _LETTER.search(line) or (code and not _is_comment(line)):
             continue
         if words := _words(line):
             if len(words) < SHORT_WORDS and set(words) == {_FIELD}:
