@@ -229,6 +229,39 @@ def test_page_text_keeps_the_article(spark):
     assert found == {**{i: f"number{i} is my own" for i in range(3)}, 3: "", 4: "A & B\n\none two x\n\nend"}
 
 
+def test_markup_only_rules_out_what_it_names():
+    def text(body):
+        return page_blocks(f"<article>{body}</article>")[0]
+
+    assert text("<div class='content no-sidebar'>all <p id=social-history>of it") == ["all", "of it"]
+    assert text("<math><mi>x</mi><mo>=</mo><mn>2</mn></math>") == ["x=2"]
+    assert text("<header><h1>Title</h1><p>by me</p></header><p>text") == ["Title", "text"]
+    assert text("<div class='cookie-notice'>a</div><ul class='nav2 main-menu'><li>b</ul><div class='x sidebar_left'>c<h2>d</h2></div>e") == ["e"]
+    assert page_blocks("<header><h1>Site</h1></header><p>text") == (["text"], False)
+
+
+def test_runs_shared_by_few_pages_of_a_host_stay(spark):
+    rng = random.Random(7)
+    menu, quote, own = prose(rng, 12), prose(rng, 20), [prose(rng, 30) for _ in range(12)]
+    pages = {i: [menu, own[i], *[quote] * (i < 2)] for i in range(12)}
+    pages[12] = pages[3]  # a copy
+    rows = [(i, f"http://h.org/{i}", "".join(f"<p>{block}</p>" for block in blocks)) for i, blocks in pages.items()]
+    rows += [(i, url, f"<p>{own[0]}</p>") for i, url in enumerate(["http://two.org/a", "http://two.org/b", None, "odd"], 20)]
+
+    # Every window of eight words, against those of all other pages of the host.
+    streams = {i: " ".join(blocks).split() for i, blocks in pages.items()}
+    windows = {i: [tuple(words[at : at + 8]) for at in range(len(words) - 7)] for i, words in streams.items()}
+    counts = Counter(window for i in range(12) for window in set(windows[i]))
+    expected = {20: own[0], 21: own[0], 22: own[0], 23: own[0]}
+    for i, words in streams.items():
+        covered = {at + n for at, window in enumerate(windows[i]) if counts[window] >= max(2, 0.2 * 12) for n in range(8)}
+        expected[i] = [word for at, word in enumerate(words) if at not in covered]
+        assert len(expected[i]) == len(words) - 12
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {i: text.split() if i < 20 else text for i, text in found.items()} == expected
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_secrets_among_long_strings(spark):
     rng = random.Random(2)
     # Made-up credentials and long words.
