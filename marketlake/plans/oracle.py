@@ -874,3 +874,48 @@ ORACLE_SQL["expire_table_versions"] = with_ctes(*STAGING, body="""
 SELECT version, version > 2 AS kept, CASE WHEN version > 2 THEN (
   SELECT count(*) FROM stg_orders WHERE version = 4 OR purchase_ts < TIMESTAMP '2018-07-01') END AS row_count
 FROM (VALUES (1), (2), (3), (4)) v(version)""")
+
+# Planning ------------------------------------------------------------------------
+
+ORACLE_SQL["seller_progression"] = with_ctes(*STAGING, FACT_CORE, SALES, """
+dated AS (SELECT *, year(order_date) * 4 + quarter(order_date) - 1 AS sold_in FROM sales),
+sized AS (
+  SELECT q, seller_id, coalesce(sum(CAST(price AS DECIMAL(28,2))), 0) AS revenue, count(DISTINCT customer_id) AS customers
+  FROM (SELECT unnest(generate_series(min(sold_in), max(sold_in))) AS q FROM dated) JOIN dated ON sold_in <= q GROUP BY ALL),
+classed AS (
+  SELECT *, CASE WHEN revenue >= 20000 AND customers >= 100 THEN 'enterprise_seller' WHEN revenue >= 10000 AND customers >= 50 THEN 'power_seller'
+    WHEN revenue >= 5000 AND customers >= 25 THEN 'professional_seller' WHEN revenue >= 1000 AND customers >= 10 THEN 'regular_seller'
+    WHEN revenue >= 500 AND customers >= 5 THEN 'small_seller' ELSE 'micro_seller' END AS segment FROM sized)""", body="""
+SELECT (b.q // 4) || '-Q' || (b.q % 4 + 1) AS year_quarter, coalesce(a.segment, 'new') AS from_segment, b.segment AS to_segment, count(*) AS sellers
+FROM classed b LEFT JOIN classed a ON a.seller_id = b.seller_id AND a.q = b.q - 1 GROUP BY ALL""")
+
+ORACLE_SQL["regional_stock_demand"] = with_ctes(*STAGING, FACT_CORE, """
+weekly AS (
+  SELECT product_id, upper(trim(customer_state, ' ')) AS customer_state, order_date - CAST(dayofweek(order_date) AS INTEGER) AS week, count(*) AS sold FROM fact_core GROUP BY ALL),
+demand AS (
+  SELECT product_id, customer_state, CAST(sum(sold) AS BIGINT) AS units, count(*) AS weeks_sold, sum(sold) / (SELECT date_diff('day', min(week), max(week)) / 7 + 1 FROM weekly) AS mean,
+    list(sold) AS solds, max(sold) AS peak_units FROM weekly GROUP BY ALL)""", body="""
+SELECT product_id, customer_state, units, weeks_sold, mean AS avg_weekly_units,
+  sqrt((list_sum(list_transform(solds, lambda x: (x - mean) ** 2)) + (units / mean - weeks_sold) * mean ** 2) / (units / mean)) AS weekly_deviation, peak_units,
+  (SELECT min(week) FROM weekly w WHERE w.product_id = d.product_id AND w.customer_state IS NOT DISTINCT FROM d.customer_state AND sold = peak_units) AS peak_week
+FROM demand d""")
+
+_WORDS = "coalesce(regexp_extract_all(lower(nfc_normalize({})), '\\p{{L}}[\\p{{L}}\\p{{M}}]*'), [])"
+
+ORACLE_SQL["review_terms"] = f"""
+SELECT word, count(*) AS reviews, avg(review_score) AS avg_score, count(*) FILTER (review_score >= 4) AS satisfied_reviews, count(*) FILTER (review_score <= 2) AS dissatisfied_reviews
+FROM (SELECT review_score, unnest(list_distinct(list_concat({_WORDS.format('review_comment_title')}, {_WORDS.format('review_comment_message')}))) AS word
+      FROM (SELECT DISTINCT review_id, order_id, review_score, review_comment_title, review_comment_message FROM order_reviews WHERE review_score BETWEEN 1 AND 5))
+GROUP BY word"""
+
+ORACLE_SQL["product_recommendations"] = with_ctes(*STAGING, """
+baskets AS (SELECT DISTINCT order_id, product_id FROM stg_order_items WHERE trim(product_id, ' ') <> ''),
+sold AS (SELECT product_id, count(*) AS n FROM baskets GROUP BY 1),
+pairs AS (SELECT a.product_id AS a, b.product_id AS b, count(*) AS n FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL),
+has AS (
+  SELECT DISTINCT c.customer_unique_id, b.product_id FROM baskets b JOIN (SELECT order_id, min(customer_id) AS customer_id FROM order_headers GROUP BY 1) o USING (order_id)
+  JOIN stg_customers c ON c.customer_id = o.customer_id AND c.customer_unique_id IS NOT NULL),
+scored AS (
+  SELECT h.customer_unique_id, p.b AS product_id, max(p.n / s.n) AS score FROM has h JOIN pairs p ON p.a = h.product_id JOIN sold s ON s.product_id = p.a GROUP BY ALL)""", body="""
+SELECT customer_unique_id, row_number() OVER (PARTITION BY customer_unique_id ORDER BY score DESC, n DESC, product_id) AS rank, product_id, score
+FROM scored JOIN sold USING (product_id) ANTI JOIN has USING (customer_unique_id, product_id) QUALIFY rank <= 5""")

@@ -22,6 +22,7 @@ from marketlake.operators import locations as LOC
 from marketlake.operators import market_analysis as A
 from marketlake.operators import marts as M
 from marketlake.operators import extracts as X
+from marketlake.operators import planning as N
 from marketlake.operators import profiling as P
 from marketlake.operators import reports as R
 from marketlake.operators.staging import published
@@ -425,6 +426,26 @@ def invalid_state_origins(spark, root):
     return A.invalid_state_origins(layers(spark, root).raw["geolocation"], missing_postal_locations(spark, root), STAGING_VALID_STATES)
 
 
+# Planning --------------------------------------------------------------------
+
+
+def seller_progression(spark, root):
+    return N.seller_progression(layers(spark, root).sales)
+
+
+def regional_stock_demand(spark, root):
+    return N.regional_stock_demand(layers(spark, root).fact_detail)
+
+
+def review_terms(spark, root):
+    return N.review_terms(layers(spark, root).raw["order_reviews"])
+
+
+def product_recommendations(spark, root, k: int = 5):
+    L = layers(spark, root)
+    return N.product_recommendations(L.stg_order_items, L.raw["order_headers"], L.stg_customers, k)
+
+
 def clean_by_flags(spark, root, as_of=None):
     L = layers(spark, root, as_of)
     return D.clean_by_flags(L.stg_order_items, L.stg_orders, L.stg_customers, L.as_of)
