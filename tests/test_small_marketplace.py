@@ -139,3 +139,15 @@ def test_rules_flag_values_and_keep_repeats(spark):
     staged = stage_with_rules(items, {"price": [("is_null", None), ("is_zero", None), ("above_max", 60)]}, ts_lit(LIMIT))
     rows = sorted((r.price_raw is None, r.price_raw, r.price_is_null, bool(r.price_is_zero), bool(r.price_above_max)) for r in staged.collect())
     assert rows == [(False, 0.0, False, True, False)] * 2 + [(False, 70.0, False, False, True), (True, None, True, False, False)]
+
+
+def test_cardinality_of_one_column_counts_missing_values(spark):
+    rows = [(1, 0.0, 0.0, "a", "SP"), (1, 0.0, 0.0, None, "SP"), (1, 0.0, 0.0, "a", "SP"), (2, 0.0, 0.0, "b", None)]
+    found = P.cardinality_detail(spark.createDataFrame(rows, RAW_SCHEMAS["geolocation"]))
+    assert {tuple(r) for r in found.collect()} == {("zip_code_prefix", "1", 3, 2, 1), ("zip_code_prefix", "2", 1, 1, 1)}
+
+
+def test_summary_of_people_in_several_states(spark):
+    people = spark.createDataFrame([("ann", 2), ("bob", 4)], "customer_unique_id string, states_count long")
+    assert tuple(R.multi_state_summary(people).first()) == (2, 6, 4)
+    assert tuple(R.multi_state_summary(people.where("states_count > 9")).first()) == (0, 0, 0)
