@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.staging import stage_order_items, stage_orders
 from marketlake.session import DEFAULT_AS_OF
-from marketlake.streaming.sources import table_stream
+from marketlake.streaming.sources import process_arrived, table_stream
 
 FIGURES = "order_id string, purchase_date date, items long, revenue decimal(38,6), freight decimal(38,6), rows_seen long"
 
@@ -53,7 +53,7 @@ def daily_totals(figures: DataFrame) -> DataFrame:
     return orders.groupBy("purchase_date").agg(F.count("*").alias("orders"), F.sum("items").alias("items"), *money)
 
 
-def run_daily_sales(spark: SparkSession, headers: str, items: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def run_daily_sales(spark: SparkSession, headers: str, items: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every file of both sources that has arrived; return the sales per day.
 
     A call processes what is there and stops. ``folder`` belongs to one pair of
@@ -69,6 +69,5 @@ def run_daily_sales(spark: SparkSession, headers: str, items: str, folder: str,
         batch.unpersist()
 
     arriving = order_rows(table_stream(spark, headers, "order_headers", files_per_batch), table_stream(spark, items, "order_items", files_per_batch))
-    query = arriving.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", f"{folder.rstrip('/')}/progress").trigger(availableNow=True).start()
-    query.awaitTermination()
+    process_arrived(arriving, append, folder)
     return daily_totals(spark.read.schema(FIGURES).parquet(figures))

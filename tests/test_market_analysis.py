@@ -92,10 +92,18 @@ def test_daily_sales_stream_equals_a_batch_run_in_any_order(spark, data_dir, scr
     expected = [tuple(r) for r in q.stream_daily_sales(spark, root).collect()]
     # The first files alone, then, from the same progress, all of them; a third call finds nothing new.
     sources = [f"{scratch_dir}/{table}/part*" for table in ("order_headers", "order_items")]
-    found = run_daily_sales(spark, *sources, f"{scratch_dir}/kept")
+    found = run_daily_sales(spark, *sources, f"{scratch_dir}/kept", files_per_batch=1)
     assert not diff([tuple(r) for r in found.collect()], expected)
     raw["order_items"].limit(50).coalesce(1).write.parquet(f"{scratch_dir}/order_items/part9")  # sent again
-    assert not diff([tuple(r) for r in run_daily_sales(spark, *sources, f"{scratch_dir}/kept").collect()], expected)
+    assert not diff([tuple(r) for r in run_daily_sales(spark, *sources, f"{scratch_dir}/kept", files_per_batch=1).collect()], expected)
+
+
+def test_small_files_of_both_streams_share_a_batch(spark, data_dir, scratch_dir):
+    raw = load_raw_tables(spark, os.path.join(data_dir, "odd"))
+    for table in ("order_headers", "order_items"):
+        raw[table].repartition(4).write.parquet(f"{scratch_dir}/{table}")
+    assert run_daily_sales(spark, f"{scratch_dir}/order_headers", f"{scratch_dir}/order_items", f"{scratch_dir}/kept").count()
+    assert [name for name in os.listdir(f"{scratch_dir}/kept/progress/commits") if name.isdigit()] == ["0"]
 
 
 def test_broken_fact_keys_fail_the_run(spark, data_dir, scratch_dir, monkeypatch):
