@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.columns import parse_time_text
-from marketlake.streaming.sources import table_stream
+from marketlake.streaming.sources import process_arrived, table_stream
 
 ORDER_STATE_COLUMNS = ["order_id", "customer_id", "purchase_ts", "order_status", "delivered_ts", "had_duplicates"]
 
@@ -52,7 +52,7 @@ def order_state(agg: DataFrame) -> DataFrame:
     )
 
 
-def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_batch: int = 1) -> DataFrame:
+def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Process every header file of ``source`` that has arrived and return
     the current staged orders.
 
@@ -67,15 +67,7 @@ def run_order_updates(spark: SparkSession, source: str, folder: str, files_per_b
     def append(batch: DataFrame, batch_id: int) -> None:
         order_state(batch).write.mode("append").parquet(states)
 
-    query = (
-        best_version_aggregate(table_stream(spark, source, "order_headers", files_per_batch))
-        .writeStream.outputMode("update")
-        .foreachBatch(append)
-        .option("checkpointLocation", f"{folder.rstrip('/')}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    process_arrived(best_version_aggregate(table_stream(spark, source, "order_headers", files_per_batch)), append, folder)
     # An order's state has seen more rows each time it changes.
     latest = F.max_by(F.struct(*ORDER_STATE_COLUMNS), "rows_seen").alias("latest")
     return spark.read.parquet(states).groupBy("order_id").agg(latest).select("latest.*")

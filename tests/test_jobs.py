@@ -66,18 +66,26 @@ def test_stream_matches_batch_staging_in_any_arrival_order(spark, data_dir, scra
     for i, b in enumerate((2, 1, 0)):
         headers.where(bucket == b).coalesce(1).write.parquet(os.path.join(landing, f"part{i}"))
     kept = os.path.join(scratch_dir, "all")
-    first = run_order_updates(spark, os.path.join(landing, "part0"), os.path.join(scratch_dir, "first"))
+    first = run_order_updates(spark, os.path.join(landing, "part0"), os.path.join(scratch_dir, "first"), files_per_batch=1)
     assert first.count() > 0
-    streamed = run_order_updates(spark, landing + "/part*", kept)
+    streamed = run_order_updates(spark, landing + "/part*", kept, files_per_batch=1)
     batch = published("stg_orders", Layers.from_path(spark, root).stg_orders).select(
         "order_id", "customer_id", "purchase_ts", "order_status", "delivered_ts", "had_duplicates")
     assert streamed.columns == ORDER_STATE_COLUMNS
     assert not diff([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
     # A rerun over the same progress adds nothing.
-    again = run_order_updates(spark, landing + "/part*", kept)
+    again = run_order_updates(spark, landing + "/part*", kept, files_per_batch=1)
     assert again.count() == streamed.count()
 
 
+def test_small_order_files_share_a_batch(spark, data_dir, scratch_dir):
+    headers = load_raw_tables(spark, os.path.join(data_dir, "odd"))["order_headers"]
+    headers.repartition(4).write.parquet(f"{scratch_dir}/arrived")
+    found = run_order_updates(spark, f"{scratch_dir}/arrived", f"{scratch_dir}/kept")
+    assert found.count() == headers.select("order_id").distinct().count()
+    assert [name for name in os.listdir(f"{scratch_dir}/kept/progress/commits") if name.isdigit()] == ["0"]
+
+
 def test_order_streams_of_two_sources_stay_apart(spark, data_dir, scratch_dir):
     counts = {}
     for name in ("odd", "sf0.001"):
