@@ -57,6 +57,16 @@ def test_data_test_statuses(spark):
     assert got == {("k", "unique"): (1, "fail"), ("v", "not_null"): (1, "warn"), ("k", "accepted_range"): (0, "pass")}
 
 
+def test_places_made_equal_by_the_repair_are_one_row(spark):
+    rows = [("20007", -22.5, -43.5, "rio de janeiro", "RJ"), ("200071", -22.9, -43.2, "rio de janeiro", "RJ"), ("20008", -22.1, -43.1, "rio de janeiro", "RJ")]
+    kinds = RAW_SCHEMAS["geolocation"]
+    names = ["geolocation_zip_code_prefix", "geolocation_lat", "geolocation_lng", "geolocation_city", "geolocation_state"]
+    geo = spark.createDataFrame(rows, names).select(*[F.col(n).cast(kinds[n].dataType).alias(n) for n in names])
+    none = {t: spark.createDataFrame([], RAW_SCHEMAS[t]) for t in ("customers", "sellers")}
+    staged = Layers(spark, {"geolocation": geo, **none}).stg_geolocation
+    assert sorted((r.geolocation_zip_code_prefix, r.geolocation_lat, r.had_duplicates) for r in staged.collect()) == [("20007", -22.9, True), ("20008", -22.1, False)]
+
+
 def test_stream_matches_batch_staging_in_any_arrival_order(spark, data_dir, scratch_dir):
     root = os.path.join(data_dir, "odd")
     headers = load_raw_tables(spark, root)["order_headers"]
