@@ -57,6 +57,15 @@ def test_data_test_statuses(spark):
     assert got == {("k", "unique"): (1, "fail"), ("v", "not_null"): (1, "warn"), ("k", "accepted_range"): (0, "pass")}
 
 
+def test_report_is_settled_table_by_table(spark):
+    t = spark.range(6).selectExpr("id % 5 AS k", "id AS v")
+    checks = [Check(name, (c,), kind) for name in ("a", "b") for c in "kv" for kind in ("unique", "not_null")]
+    report = quality_report({"a": t, "b": t}, checks)
+    assert {(r.table_name, r.column_name) for r in report.where("status = 'fail'").collect()} == {("a", "k"), ("b", "k")}
+    # Nothing of the tables is left to compute, whatever the number of checks.
+    assert "Exchange" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_places_made_equal_by_the_repair_are_one_row(spark):
     rows = [("20007", -22.5, -43.5, "rio de janeiro", "RJ"), ("200071", -22.9, -43.2, "rio de janeiro", "RJ"), ("20008", -22.1, -43.1, "rio de janeiro", "RJ")]
     kinds = RAW_SCHEMAS["geolocation"]
