@@ -212,11 +212,12 @@ def fact_order_items_detail(
 ) -> DataFrame:
     """The fact with its natural keys kept beside the hashed ones.
 
-    Joins on ``order_id`` come first: the order-level rollups are all
-    grouped by ``order_id``, so they share the items' partitioning and need
-    no further exchange. The dimension joins follow; the adaptive planner
-    broadcasts a dimension once its measured size is under the threshold
-    and otherwise keeps a sort-merge join, splitting skewed partitions.
+    Items meet their product and seller while their rows are still narrow, and
+    buyers join the orders, not the items. Joins on ``order_id`` come last: the
+    order-level rollups are grouped by it, so they share one partitioning, which
+    the marts go on using. The adaptive planner broadcasts a dimension once its
+    measured size is under the threshold and otherwise keeps a sort-merge join,
+    splitting skewed partitions.
     """
     orders = stg_orders.where(F.col("purchase_ts").isNotNull()).select(
         "order_id",
@@ -231,19 +232,19 @@ def fact_order_items_detail(
     staged = stg_items.select(
         "order_id", "order_item_id", "product_id", "seller_id", "shipping_limit_date", "price", "freight_value"
     ).where(F.col("order_id").isNotNull())
-    # The totals read the same filtered rows as the items, so both share
-    # one deduplication exchange instead of deduplicating the items twice.
-    items = (
-        staged.join(orders, on="order_id", how="inner")
-        .join(order_item_totals(staged), on="order_id", how="left")
-        .join(order_payment_rollup(stg_payments), on="order_id", how="left")
-        .join(order_review_rollup(stg_reviews), on="order_id", how="left")
-    )
-    cust = dim_customer_df.select(
-        "customer_sk", "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"
+    # The hashed keys follow from the natural ones, so they are made last and
+    # no shuffle carries them. ``dim_geo`` needs only its prefix column.
+    prefixes = dim_geo.select("geolocation_zip_code_prefix")
+
+    def located(parties: DataFrame, prefix: str, found: str) -> DataFrame:
+        known = prefixes.select(F.col("geolocation_zip_code_prefix").alias(prefix), F.lit(True).alias(found))
+        return parties.join(known, on=prefix, how="left")
+
+    cust = located(
+        dim_customer_df.select("customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"),
+        "customer_zip_code_prefix", "_customer_located",
     )
     prod = dim_product_df.select(
-        "product_sk",
         "product_id",
         "product_category_name",
         "product_category_name_english",
@@ -252,23 +253,18 @@ def fact_order_items_detail(
         "product_height_cm",
         "product_width_cm",
     )
-    sell = dim_seller_df.select("seller_sk", "seller_id", "seller_zip_code_prefix", "seller_city", "seller_state")
-    # ``dim_geo`` needs only its prefix column: the key is the prefix's hash.
-    prefixes = dim_geo.select("geolocation_zip_code_prefix")
-    geo_c = prefixes.select(
-        F.col("geolocation_zip_code_prefix").alias("customer_zip_code_prefix"),
-        md5_key("geolocation_zip_code_prefix").alias("customer_geography_sk"),
-    )
-    geo_s = prefixes.select(
-        F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix"),
-        md5_key("geolocation_zip_code_prefix").alias("seller_geography_sk"),
+    sell = located(
+        dim_seller_df.select("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+        "seller_zip_code_prefix", "_seller_located",
     )
     joined = (
-        items.join(cust, on="customer_id", how="inner")
-        .join(prod, on="product_id", how="inner")
+        staged.join(prod, on="product_id", how="inner")
         .join(sell, on="seller_id", how="inner")
-        .join(geo_c, on="customer_zip_code_prefix", how="left")
-        .join(geo_s, on="seller_zip_code_prefix", how="left")
+        .join(orders.join(cust, on="customer_id", how="inner"), on="order_id", how="inner")
+        # The totals count every staged item, also those without a known product or seller.
+        .join(order_item_totals(staged), on="order_id", how="left")
+        .join(order_payment_rollup(stg_payments), on="order_id", how="left")
+        .join(order_review_rollup(stg_reviews), on="order_id", how="left")
     )
     allocated = allocate_payments(joined)
     return allocated.select(
@@ -276,15 +272,15 @@ def fact_order_items_detail(
         "order_id",
         "order_item_id",
         md5_key("order_id").alias("order_sk"),
-        "customer_sk",
-        "product_sk",
-        "seller_sk",
+        md5_key("customer_id").alias("customer_sk"),
+        md5_key("product_id").alias("product_sk"),
+        md5_key("seller_id").alias("seller_sk"),
         "payment_sk",
         "review_sk",
         date_key("purchase_ts").alias("order_date_sk"),
         F.when(F.col("shipping_limit_date").isNotNull(), date_key("shipping_limit_date")).alias("shipping_limit_date_sk"),
-        "customer_geography_sk",
-        "seller_geography_sk",
+        F.when(F.col("_customer_located"), md5_key("customer_zip_code_prefix")).alias("customer_geography_sk"),
+        F.when(F.col("_seller_located"), md5_key("seller_zip_code_prefix")).alias("seller_geography_sk"),
         "price",
         "freight_value",
         "payment_value",
