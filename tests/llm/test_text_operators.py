@@ -6,15 +6,17 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from marketlake.llm import page_text
 from marketlake.llm.components import connected_components
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.language_id import count_phrases, identify_languages, suffix_automaton
 from marketlake.llm.line_templates import drop_recurring_lines
 from marketlake.llm.packing import pack_documents, token_pieces
-from marketlake.llm.page_text import extract_text, page_blocks
+from marketlake.llm.page_text import extract_text, page_blocks, suffix_ranks
 from marketlake.llm.quality_rules import ablation, learn_toxic_forms, passes, quality_ledger
 from marketlake.llm.secrets import scan_secrets
 from marketlake.llm.similar_texts import group_similar
@@ -262,6 +264,29 @@ def test_runs_shared_by_few_pages_of_a_host_stay(spark):
     assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+@pytest.mark.parametrize("part_bytes", [page_text.PART_BYTES, 4000])
+def test_notices_that_articles_of_a_host_repeat(spark, monkeypatch, part_bytes):
+    monkeypatch.setattr(page_text, "PART_BYTES", part_bytes)
+    rng = random.Random(8)
+    notice, quote = prose(rng, 12), prose(rng, 20)
+    own = {i: prose(rng, 60) for i in range(12)}
+    rows = [(i, f"http://h.org/{i}", f"<article><p>{own[i]}</p><p>{notice}</p>{f'<p>{quote}</p>' * (i < 5)}</article>") for i in own]
+    # Versions of one article that differ in a word keep their text.
+    versions = {i: f"{prose(rng, 1)}{i} {own[0]}" for i in range(20, 28)}
+    rows += [(i, f"http://one.org/{i}", f"<main>{text}</main>") for i, text in versions.items()]
+    found = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: f"{text}\n\n{quote}" if i < 5 else text for i, text in (own | versions).items()}
+
+
+def test_suffixes_are_ranked_by_their_first_words():
+    rng = random.Random(9)
+    words = [rng.randrange(3) for _ in range(300)]
+    ranks = suffix_ranks(np.array(words, np.uint64), 8)
+    first = [words[at : at + 8] for at in range(300)]
+    assert ranks.tolist() == [sorted({tuple(f) for f in first}).index(tuple(f)) + 1 for f in first]
+    assert suffix_ranks(np.zeros(0, np.uint64), 8).tolist() == []
+
+
 def test_secrets_among_long_strings(spark):
     rng = random.Random(2)
     # Made-up credentials and long words.
