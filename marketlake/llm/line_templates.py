@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from marketlake.llm.bittable import bit_table, maybe_present
-from marketlake.llm.common import pinned, read_table
+from marketlake.llm.common import free_worker, pinned, read_table
 
 LEADING_WORDS = 3
 MIN_DOCUMENTS = 5
@@ -96,6 +96,7 @@ def _is_short(words: list[str]) -> bool:
 
 def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every distinct line of each text: its leaf, hash, share of the text's words, and whether it is short."""
+    free_worker()
     for batch in batches:
         rows, columns = [], ([], [], [], [])
         for row, text in enumerate(batch.column(1).to_pylist()):

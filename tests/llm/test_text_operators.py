@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm import page_text
+from marketlake.llm import common, page_text
 from marketlake.llm.components import connected_components
 from marketlake.llm.decontamination import find_contamination
 from marketlake.llm.language_id import count_phrases, identify_languages, suffix_automaton
-from marketlake.llm.line_templates import drop_recurring_lines
+from marketlake.llm.line_templates import _lines, drop_recurring_lines
 from marketlake.llm.packing import pack_documents, token_pieces
 from marketlake.llm.page_text import extract_text, page_blocks, suffix_ranks
 from marketlake.llm.quality_rules import ablation, learn_toxic_forms, passes, quality_ledger
@@ -202,6 +202,12 @@ def test_lines_recur_beside_copies_and_beside_each_other(spark):
     assert found == {i: "\n".join(t.split("\n")[1:-1]) for i, t in rows}
 
 
+def test_parsing_lines_frees_what_an_earlier_job_left():
+    common.worker_value("earlier job", lambda: bytearray(10))
+    assert list(_lines(iter([]))) == []
+    assert not common._held
+
+
 def test_short_lines_recur_in_more_documents(spark):
     rng = random.Random(8)
     # A menu entry and a line without spaces recur; "Yes." stands in few documents.
