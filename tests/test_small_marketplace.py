@@ -10,7 +10,9 @@ from marketlake.operators import documented as D
 from marketlake.operators import profiling as P
 from marketlake.operators import reports as R
 from marketlake.operators.cleaning import stage_with_rules
+from marketlake.operators.warehouse import HASHED_KEYS
 from marketlake.plans.layers import Layers
+from marketlake.plans.pipeline import Pipeline
 from marketlake.sources.schemas import RAW_SCHEMAS
 
 LIMIT = dt.datetime(2018, 1, 20)
@@ -151,3 +153,15 @@ def test_summary_of_people_in_several_states(spark):
     people = spark.createDataFrame([("ann", 2), ("bob", 4)], "customer_unique_id string, states_count long")
     assert tuple(R.multi_state_summary(people).first()) == (2, 6, 4)
     assert tuple(R.multi_state_summary(people.where("states_count > 9")).first()) == (0, 0, 0)
+
+
+def test_stored_fact_is_built_from_rows_without_its_hashed_keys(spark, tables, scratch_dir):
+    for name, df in tables.raw.items():
+        df.write.parquet(f"{scratch_dir}/raw/{name}.parquet")
+    built = Pipeline(spark, f"{scratch_dir}/raw", f"{scratch_dir}/built")
+    built.build_staging()
+    built.build_warehouse()
+    assert not set(HASHED_KEYS) & set(built.store.read("dwh", "fact_detail").columns)
+    expected = tables.fact_order_items
+    stored = built.store.read("dwh", "fact_order_items").select(*expected.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
