@@ -190,8 +190,9 @@ def flag_measures(df: DataFrame) -> DataFrame:
 
 
 def revenue_base(sales: DataFrame) -> DataFrame:
-    """Revenue mart rows before the per-order and per-group context."""
-    base = with_calendar_parts(sales).select(
+    """The columns that the rest of the revenue mart follows from. Only these
+    are shuffled for the per-order and per-group context."""
+    return with_calendar_parts(sales).select(
         F.concat_ws("-", "order_id", F.col("order_item_id").cast("string")).alias("revenue_sk"),
         "order_id",
         "order_item_id",
@@ -204,7 +205,6 @@ def revenue_base(sales: DataFrame) -> DataFrame:
         "order_quarter",
         "order_month",
         "order_day_of_week",
-        F.col("order_day_of_week").isin(1, 7).alias("is_weekend_order"),
         "customer_city",
         "customer_state",
         "customer_zip_code_prefix",
@@ -214,7 +214,6 @@ def revenue_base(sales: DataFrame) -> DataFrame:
         "product_length_cm",
         "product_height_cm",
         "product_width_cm",
-        R.product_weight_category("product_weight_g").alias("product_weight_category"),
         "seller_city",
         "seller_state",
         "seller_zip_code_prefix",
@@ -222,20 +221,31 @@ def revenue_base(sales: DataFrame) -> DataFrame:
         "payment_sequential",
         "payment_installments",
         "order_status",
-        F.coalesce("keyed_review_score", F.lit(0)).cast("long").alias("review_score"),
-        R.item_satisfaction_level("keyed_review_score").alias("satisfaction_level"),
+        "keyed_review_score",
         F.col("price").alias("item_price"),
         F.col("freight_value").alias("freight_cost"),
         F.col("payment_value").alias("allocated_payment"),
     )
-    return flag_measures(classify_geography(item_economics(calendar_periods(base))))
+
+
+def revenue_measures(base: DataFrame) -> DataFrame:
+    """Money measures, labels, classes and flags of each row by itself."""
+    labelled = base.withColumns(
+        {
+            "is_weekend_order": F.col("order_day_of_week").isin(1, 7),
+            "product_weight_category": R.product_weight_category("product_weight_g"),
+            "review_score": F.coalesce("keyed_review_score", F.lit(0)).cast("long"),
+            "satisfaction_level": R.item_satisfaction_level("keyed_review_score"),
+        }
+    )
+    return flag_measures(classify_geography(item_economics(calendar_periods(labelled))))
 
 
 def revenue_mart(layers) -> DataFrame:
     """Item-grain revenue mart: every sale with its buyer, product, seller,
     payment, status and review, money measures, calendar labels, order and
     seller context and 0/1 quality flags."""
-    return item_context(revenue_base(layers.sales)).withColumn(
+    return revenue_measures(item_context(revenue_base(layers.sales))).withColumn(
         "last_updated_timestamp", ts_lit(layers.as_of)
     ).select(*REVENUE_COLUMNS)
 

@@ -10,6 +10,7 @@ from marketlake.operators import documented as D
 from marketlake.operators import profiling as P
 from marketlake.operators import reports as R
 from marketlake.operators.cleaning import stage_with_rules
+from marketlake.operators.marts import revenue_base
 from marketlake.operators.warehouse import HASHED_KEYS
 from marketlake.plans.layers import Layers
 from marketlake.plans.pipeline import Pipeline
@@ -165,3 +166,9 @@ def test_stored_fact_is_built_from_rows_without_its_hashed_keys(spark, tables, s
     expected = tables.fact_order_items
     stored = built.store.read("dwh", "fact_order_items").select(*expected.columns)
     assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_labels_of_single_sales_are_not_shuffled(tables):
+    derived = {"year_week", "satisfaction_level", "shipping_complexity", "total_item_cost", "flag_invalid_price"}
+    assert not derived & set(revenue_base(tables.sales).columns)
+    assert derived <= set(tables.revenue_mart.columns)
