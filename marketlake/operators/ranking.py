@@ -27,14 +27,15 @@ def number_in_steps(
     ``descending`` or not, as ``order`` is; NULLs come last or first.
     ``size`` names a column for the number of rows in the group.
     """
-    by_step = (F.desc_nulls_last if descending else F.asc_nulls_first)("_step")
-    whole = Window.partitionBy("_group")
+    by_step = (F.desc_nulls_last if descending else F.asc_nulls_first)("_at.step")
+    whole = Window.partitionBy("_at.group")
     earlier = whole.orderBy(by_step).rowsBetween(Window.unboundedPreceding, -1)
-    stepped = df.withColumn("_own_step", step)
-    counts = stepped.groupBy(F.col(group).alias("_group"), F.col("_own_step").alias("_step")).agg(F.count("*").alias("_n"))
+    # Structs are equal where the same fields are NULL, so the numbering and the
+    # join with the counts use one key, and the rows are shuffled once for both.
+    placed = df.withColumn("_place", F.struct(F.col(group).alias("group"), step.alias("step")))
+    counts = placed.groupBy(F.col("_place").alias("_at")).agg(F.count("*").alias("_n"))
     counts = counts.withColumns({"_before": F.coalesce(F.sum("_n").over(earlier), F.lit(0)), "_size": F.sum("_n").over(whole)})
-    within = (F.rank() if ties else F.row_number()).over(Window.partitionBy(group, "_own_step").orderBy(*order))
-    same = F.col(group).eqNullSafe(F.col("_group")) & F.col("_own_step").eqNullSafe(F.col("_step"))
-    numbered = stepped.withColumn("_within", within).join(counts, same)
+    within = (F.rank() if ties else F.row_number()).over(Window.partitionBy("_place").orderBy(*order))
+    numbered = placed.withColumn("_within", within).join(counts, F.col("_place") == F.col("_at"))
     sizes = [F.col("_size").alias(size)] if size else []
     return numbered.select(*df.columns, (F.col("_before") + F.col("_within")).cast("long").alias(name), *sizes)

@@ -150,6 +150,20 @@ def test_numbers_in_steps_spread_a_group_of_most_rows(spark):
     assert {r.id: r.n for r in numbered.collect()} == expected
 
 
+def test_numbered_rows_are_shuffled_once(spark):
+    df = spark.createDataFrame([("a", 1, "x"), (None, 1, "y")], "person string, day int, wide string")
+    numbered = number_in_steps(df, "person", F.col("day"), [F.asc("wide")], "n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the rows, three for the counts: by step, by group, and by step for the join.
+    assert plan.count("Exchange hashpartitioning") == 4
+    assert {r.wide: r.n for r in numbered.collect()} == {"x": 1, "y": 1}
+
+
 def test_sketched_counts_include_empty_text(spark):
     df = spark.createDataFrame([("",), ("a",), ("b",), (None,)], "v string")
     (row,) = approx_cardinality({"t": df}, {"t": ["v"]}).collect()
