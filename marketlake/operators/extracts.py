@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from marketlake.functions.columns import money_sum
 from marketlake.sources.store import TableStore
 
-EXTRACT_SCHEMA = (
-    "order_id string, order_item_id long, product_id string, purchase_date date, price double, freight_value double, "
-    "review_score long, buyer_state string, buyer_token string, seller_id string"
-)
-
 
 def keyed_token(key: bytes, *parts: str) -> Column:
     """A keyed hash of text columns, NULL when the last one is.
@@ -61,10 +56,14 @@ def publish_seller_extracts(store: TableStore, fact_detail: DataFrame, key: byte
     seller's rows are spread over several tasks and files. Without a ``key``
     of 16 to 64 bytes a new one is drawn, and tokens differ from run to run.
     """
-    rows = seller_extracts(fact_detail, key or secrets.token_bytes(32))
-    path = store.write(rows, "analytics", "seller_extracts", partition_by="seller_id", cluster_by=("purchase_date", "order_id"))
-    # The schema keeps seller ids of digits alone from being read as numbers.
-    written = store.spark.read.schema(EXTRACT_SCHEMA).parquet(path)
-    return written.groupBy("seller_id").agg(
-        F.count("*").alias("row_count"), F.countDistinct("buyer_token").alias("buyers"), money_sum("price").alias("revenue")
-    )
+    rows = seller_extracts(fact_detail, key or secrets.token_bytes(32)).persist()
+    try:
+        store.write(rows, "analytics", "seller_extracts", partition_by="seller_id", cluster_by=("purchase_date", "order_id"))
+        # Counted from the rows at hand: with a folder per seller, listing and opening them all takes long.
+        totals = rows.groupBy("seller_id").agg(
+            F.count("*").alias("row_count"), F.countDistinct("buyer_token").alias("buyers"), money_sum("price").alias("revenue")
+        )
+        store.write(totals, "analytics", "seller_extract_totals")
+    finally:
+        rows.unpersist()
+    return store.read("analytics", "seller_extract_totals")

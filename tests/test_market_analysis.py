@@ -69,6 +69,14 @@ def test_extracts_hold_one_seller_and_no_person(spark, fact, scratch_dir):
     assert tokens["o1"] not in {r.buyer_token for r in spark.read.parquet(path).collect()}
 
 
+def test_extract_totals_open_no_seller_folder(spark, scratch_dir):
+    row = ("o", 1, "p", "s", dt.date(2018, 1, 2), 5.0, 1.0, 4, "SP", "made-up person")
+    schema = "order_id string, order_item_id long, product_id string, seller_id string, order_date date, price double, freight_value double, review_score long, customer_state string, customer_unique_id string"
+    totals = publish_seller_extracts(TableStore(spark, scratch_dir), spark.createDataFrame([row], schema))
+    assert [tuple(r) for r in totals.collect()] == [("s", 1, 1, 5.0)]
+    assert totals.inputFiles() and not any("seller_id=" in file for file in totals.inputFiles())
+
+
 def test_only_own_old_versions_expire(spark, scratch_dir):
     TableStore(spark, scratch_dir).write(spark.range(1), "stg", "t")
     store = TableStore(spark, scratch_dir)
